@@ -444,6 +444,297 @@ PAYMENT_EVENT_TIME_SQL = "WITH " + _ORDER_CTES + """
 SELECT id AS payment_id, order_id, pay_ts AS event_ms, used_fallback FROM payments
 """
 
+
+# Order-wide and payment-wide rows with their dimension lookups.
+_AS_OF_MS = 1775779200000  # 2026-04-10 00:00:00 UTC
+_WIDE_CTES = _ORDER_CTES + f""",
+dim_user AS ({DIM_USER_CURRENT_SQL}),
+dim_province AS ({DIM_PROVINCE_CURRENT_SQL}),
+dim_sku AS ({DIM_SKU_CURRENT_SQL}),
+dim_spu AS ({DIM_SPU_CURRENT_SQL}),
+dim_tm AS ({DIM_TRADEMARK_CURRENT_SQL}),
+dim_cat AS ({DIM_CATEGORY3_CURRENT_SQL}),
+wide AS (
+  SELECT l.id AS detail_id, l.order_id, l.sku_id, l.order_price, l.sku_num,
+    coalesce(s.sku_name, l.sku_name) AS sku_name, o.province_id, o.order_status, o.user_id, o.total_amount,
+    o.activity_reduce_amount, o.coupon_reduce_amount, o.original_total_amount, o.feight_fee,
+    CAST(NULL AS DECIMAL(16,2)) AS split_feight_fee, l.split_activity_amount, l.split_coupon_amount,
+    l.split_total_amount, o.expire_time, o.create_time, o.operate_time,
+    strftime(make_timestamp(o.create_ts * 1000), '%Y-%m-%d') AS create_date,
+    strftime(make_timestamp(o.create_ts * 1000), '%H') AS create_hour,
+    p.name AS province_name, p.area_code AS province_area_code, p.iso_code AS province_iso_code,
+    p.iso_3166_2 AS province_3166_2_code,
+    CAST(floor(({_AS_OF_MS} - epoch_ms(try_strptime(u.birthday, '%Y-%m-%d'))) / 31536000000) AS INTEGER)
+      AS user_age,
+    u.gender AS user_gender, s.spu_id, s.tm_id, s.category3_id, sp.spu_name, t.tm_name,
+    c.name AS category3_name, o.create_ts
+  FROM lines l JOIN orders o ON l.order_id = o.id
+   AND l.create_ts BETWEEN o.create_ts - 5000 AND o.create_ts + 5000
+  LEFT JOIN dim_user u ON u.id = o.user_id
+  LEFT JOIN dim_province p ON p.id = o.province_id
+  LEFT JOIN dim_sku s ON s.id = l.sku_id
+  LEFT JOIN dim_spu sp ON sp.id = s.spu_id
+  LEFT JOIN dim_tm t ON t.id = s.tm_id
+  LEFT JOIN dim_cat c ON c.id = s.category3_id
+),
+pw AS (
+  SELECT p.id AS payment_id, p.subject, p.payment_type, p.create_time AS payment_create_time, p.callback_time,
+    w.create_time AS order_create_time, w.detail_id, w.order_id, w.sku_id, w.order_price, w.sku_num,
+    w.sku_name, w.province_id, w.order_status, p.user_id, p.total_amount, w.activity_reduce_amount,
+    w.coupon_reduce_amount, w.original_total_amount, w.feight_fee, w.split_feight_fee,
+    w.split_activity_amount, w.split_coupon_amount, w.split_total_amount, w.province_name,
+    w.province_area_code, w.province_iso_code, w.province_3166_2_code, w.user_age, w.user_gender,
+    w.spu_id, w.tm_id, w.category3_id, w.spu_name, w.tm_name, w.category3_name, p.pay_ts
+  FROM payments p JOIN wide w ON w.order_id = p.order_id
+   AND w.create_ts BETWEEN p.pay_ts - 900000 AND p.pay_ts + 5000
+)
+"""
+
+_WIDE = "WITH " + _WIDE_CTES
+
+ORDER_WIDE_JOB_SQL = _WIDE + "SELECT * EXCLUDE (create_ts) FROM wide"
+
+PAYMENT_WIDE_JOB_SQL = _WIDE + "SELECT * EXCLUDE (pay_ts) FROM pw"
+
+UNMATCHED_PAYMENTS_SQL = _WIDE + """
+SELECT p.id AS payment_id, p.order_id,
+  CASE WHEN p.order_id IN (SELECT order_id FROM wide WHERE order_id IS NOT NULL)
+       THEN 'out_of_range' ELSE 'no_order' END AS reason
+FROM payments p WHERE NOT EXISTS (
+  SELECT 1 FROM wide w WHERE w.order_id = p.order_id
+   AND w.create_ts BETWEEN p.pay_ts - 900000 AND p.pay_ts + 5000)
+"""
+
+USER_AGE_AT_ORDER_SQL = _WIDE + f"""
+SELECT o.id AS order_id, o.user_id, u.birthday,
+  CAST(floor(({_AS_OF_MS} - epoch_ms(try_strptime(u.birthday, '%Y-%m-%d'))) / 31536000000) AS INTEGER) AS user_age
+FROM orders o LEFT JOIN dim_user u ON u.id = o.user_id
+"""
+
+PAYMENT_LATENCY_DAY_SQL = _WIDE + """
+SELECT CAST(make_timestamp(o.create_ts * 1000) AS DATE) AS dt, count(DISTINCT p.order_id)::BIGINT AS paid_orders,
+  avg((p.pay_ts - o.create_ts) / 1000.0) AS avg_latency_s,
+  CAST(trunc(max((p.pay_ts - o.create_ts) / 1000.0)) AS BIGINT) AS max_latency_s
+FROM payments p JOIN orders o ON o.id = p.order_id WHERE o.create_ts IS NOT NULL
+GROUP BY ALL
+"""
+
+_WSTT = "strftime(make_timestamp(({t} - {t} % 10000) * 1000), '%Y-%m-%d %H:%M:%S')"
+_WEDT = "strftime(make_timestamp(({t} - {t} % 10000 + 10000) * 1000), '%Y-%m-%d %H:%M:%S')"
+
+PROVINCE_STATS_JOB_SQL = _WIDE + f"""
+, province_stats AS (
+  SELECT {_WSTT.format(t='create_ts')} AS stt, {_WEDT.format(t='create_ts')} AS edt,
+    province_id, province_name, province_area_code, province_iso_code, province_3166_2_code,
+    CAST(sum(split_total_amount) AS DECIMAL(16,2)) AS order_amount, count(DISTINCT order_id)::BIGINT AS order_count
+  FROM wide WHERE create_ts IS NOT NULL GROUP BY ALL)
+SELECT * FROM province_stats
+"""
+
+PROVINCE_SALES_DAY_SQL = PROVINCE_STATS_JOB_SQL.replace("SELECT * FROM province_stats", """
+SELECT CAST(substr(stt, 1, 10) AS DATE) AS dt, province_id, province_name,
+  CAST(sum(order_amount) AS DECIMAL(16,2)) AS order_amount, sum(order_count)::BIGINT AS order_count
+FROM province_stats GROUP BY ALL
+""")
+
+PROVINCE_PAYMENT_DAY_SQL = _WIDE + """
+SELECT dt, province_id, count(DISTINCT order_id)::BIGINT AS paid_orders,
+  CAST(sum(total_amount) AS DECIMAL(16,2)) AS paid_amount
+FROM (SELECT DISTINCT CAST(make_timestamp(pay_ts * 1000) AS DATE) AS dt, province_id, payment_id, order_id,
+        total_amount FROM pw)
+GROUP BY ALL
+"""
+
+# Product measures from the log and the facts, and the product statistics.
+_PRODUCT_CTES = _LOG_CTES + "," + _WIDE_CTES + f""",
+impressions AS (
+  SELECT seq, CAST(u.pos AS INTEGER) AS pos, ts, json_extract_string(u.d, '$.item') AS item,
+    json_extract_string(u.d, '$.item_type') AS item_type
+  FROM pages, LATERAL (
+    SELECT unnest(range(1, CAST(json_array_length(displays) AS BIGINT) + 1)) AS pos,
+           unnest(CAST(displays AS JSON[])) AS d) u
+  WHERE json_type(displays) = 'ARRAY'
+),
+page_measures AS (
+  SELECT * FROM (
+    SELECT 'click' AS kind, seq, 0 AS pos, TRY_CAST(item AS BIGINT) AS sku_id, ts FROM pages
+    WHERE page_id = 'good_detail' AND item_type = 'sku_id'
+    UNION ALL
+    SELECT 'display', seq, pos, TRY_CAST(item AS BIGINT), ts FROM impressions WHERE item_type = 'sku_id')
+  WHERE sku_id IS NOT NULL
+),
+fact_measures AS (
+  SELECT 'favour' AS source, sku_id, NULL::BIGINT AS order_id,
+    epoch_ms(try_strptime(create_time, '%Y-%m-%d %H:%M:%S')) AS event_ms,
+    1 AS favor_ct, 0 AS cart_ct, 0 AS order_sku_num, 0::DECIMAL(16,2) AS order_amount,
+    0::DECIMAL(16,2) AS payment_amount, 0::DECIMAL(16,2) AS refund_amount, 0 AS comment_ct, 0 AS good_comment_ct
+  FROM ({_facts('favor_info', [('sku_id', 'BIGINT'), ('create_time', 'VARCHAR')])})
+  UNION ALL
+  SELECT 'cart', sku_id, NULL, epoch_ms(try_strptime(create_time, '%Y-%m-%d %H:%M:%S')), 0, 1, 0, 0, 0, 0, 0, 0
+  FROM ({_facts('cart_info', [('sku_id', 'BIGINT'), ('create_time', 'VARCHAR')])})
+  UNION ALL
+  SELECT 'order', sku_id, order_id, create_ts, 0, 0, coalesce(sku_num, 0), coalesce(order_price, 0), 0, 0, 0, 0
+  FROM wide
+  UNION ALL
+  SELECT 'payment', sku_id, order_id, pay_ts, 0, 0, 0, 0, coalesce(order_price, 0), 0, 0, 0 FROM pw
+  UNION ALL
+  SELECT 'refund', sku_id, order_id, epoch_ms(try_strptime(create_time, '%Y-%m-%d %H:%M:%S')), 0, 0, 0, 0, 0,
+    coalesce(refund_amount, 0), 0, 0
+  FROM ({_facts('order_refund_info', [('sku_id', 'BIGINT'), ('order_id', 'BIGINT'),
+                                      ('refund_amount', 'DECIMAL(16,2)'), ('create_time', 'VARCHAR')])})
+  UNION ALL
+  SELECT 'comment', sku_id, NULL, epoch_ms(try_strptime(create_time, '%Y-%m-%d %H:%M:%S')), 0, 0, 0, 0, 0, 0, 1,
+    CASE WHEN appraise = '1201' THEN 1 ELSE 0 END
+  FROM ({_facts('comment_info', [('sku_id', 'BIGINT'), ('appraise', 'VARCHAR'), ('create_time', 'VARCHAR')])})
+),
+all_measures AS (
+  SELECT sku_id, ts, CASE WHEN kind = 'display' THEN 1 ELSE 0 END AS display_ct,
+    CASE WHEN kind = 'click' THEN 1 ELSE 0 END AS click_ct, 0 AS favor_ct, 0 AS cart_ct, 0 AS order_sku_num,
+    0::DECIMAL(16,2) AS order_amount, 0::DECIMAL(16,2) AS payment_amount, 0::DECIMAL(16,2) AS refund_amount,
+    0 AS comment_ct, 0 AS good_comment_ct, NULL::BIGINT AS ordered_id, NULL::BIGINT AS paid_id,
+    NULL::BIGINT AS refunded_id
+  FROM page_measures
+  UNION ALL
+  SELECT sku_id, event_ms, 0, 0, favor_ct, cart_ct, order_sku_num, order_amount, payment_amount, refund_amount,
+    comment_ct, good_comment_ct, CASE WHEN source = 'order' THEN order_id END,
+    CASE WHEN source = 'payment' THEN order_id END, CASE WHEN source = 'refund' THEN order_id END
+  FROM fact_measures
+),
+product_agg AS (
+  SELECT {_WSTT.format(t='ts')} AS stt, {_WEDT.format(t='ts')} AS edt, sku_id,
+    sum(display_ct)::BIGINT AS display_ct, sum(click_ct)::BIGINT AS click_ct, sum(favor_ct)::BIGINT AS favor_ct,
+    sum(cart_ct)::BIGINT AS cart_ct, sum(order_sku_num)::BIGINT AS order_sku_num,
+    CAST(sum(order_amount) AS DECIMAL(16,2)) AS order_amount, count(DISTINCT ordered_id)::BIGINT AS order_ct,
+    CAST(sum(payment_amount) AS DECIMAL(16,2)) AS payment_amount, count(DISTINCT paid_id)::BIGINT AS paid_order_ct,
+    count(DISTINCT refunded_id)::BIGINT AS refund_order_ct,
+    CAST(sum(refund_amount) AS DECIMAL(16,2)) AS refund_amount, sum(comment_ct)::BIGINT AS comment_ct,
+    sum(good_comment_ct)::BIGINT AS good_comment_ct, min(ts) AS ts
+  FROM all_measures WHERE ts IS NOT NULL GROUP BY ALL
+),
+product_stats AS (
+  SELECT a.stt, a.edt, a.sku_id, s.sku_name, s.price AS sku_price, s.spu_id, sp.spu_name, s.tm_id, t.tm_name,
+    s.category3_id, c.name AS category3_name, a.display_ct, a.click_ct, a.favor_ct, a.cart_ct, a.order_sku_num,
+    a.order_amount, a.order_ct, a.payment_amount, a.paid_order_ct, a.refund_order_ct, a.refund_amount,
+    a.comment_ct, a.good_comment_ct, a.ts
+  FROM product_agg a
+  LEFT JOIN dim_sku s ON s.id = a.sku_id
+  LEFT JOIN dim_spu sp ON sp.id = s.spu_id
+  LEFT JOIN dim_tm t ON t.id = s.tm_id
+  LEFT JOIN dim_cat c ON c.id = s.category3_id
+)
+"""
+
+_PRODUCT = "WITH " + _PRODUCT_CTES
+
+PRODUCT_PAGE_MEASURES_SQL = _PRODUCT + "SELECT * FROM page_measures"
+
+PRODUCT_FACT_MEASURES_SQL = _PRODUCT + "SELECT * FROM fact_measures"
+
+PRODUCT_STATS_JOB_SQL = _PRODUCT + "SELECT * FROM product_stats"
+
+DISTINCT_ORDERS_PER_SKU_WINDOW_SQL = _WIDE + f"""
+SELECT {_WSTT.format(t='create_ts')} AS stt, {_WEDT.format(t='create_ts')} AS edt, sku_id,
+  count(DISTINCT order_id)::BIGINT AS order_ct
+FROM wide WHERE create_ts IS NOT NULL GROUP BY ALL
+"""
+
+GMV_DAY_SQL = _PRODUCT + """
+SELECT CAST(substr(stt, 1, 10) AS DATE) AS dt, CAST(coalesce(sum(order_amount), 0) AS DECIMAL(16,2)) AS gmv
+FROM product_stats GROUP BY ALL
+"""
+
+TOP_BRANDS_DAY_SQL = _PRODUCT + """
+SELECT dt, CAST(rank AS INTEGER) AS rank, tm_name, order_amount FROM (
+  SELECT dt, tm_name, order_amount,
+    row_number() OVER (PARTITION BY dt ORDER BY order_amount DESC, tm_name ASC NULLS LAST) AS rank
+  FROM (SELECT CAST(substr(stt, 1, 10) AS DATE) AS dt, tm_name,
+          CAST(sum(order_amount) AS DECIMAL(16,2)) AS order_amount FROM product_stats GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+SKU_FUNNEL_DAY_SQL = _PRODUCT + """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS dt, sku_id, sum(display_ct)::BIGINT AS display_ct,
+  sum(click_ct)::BIGINT AS click_ct, sum(cart_ct)::BIGINT AS cart_ct,
+  count(ordered_id)::BIGINT AS order_lines, count(DISTINCT ordered_id)::BIGINT AS order_ct
+FROM (
+  SELECT sku_id, ts, display_ct, click_ct, cart_ct, ordered_id FROM all_measures)
+WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+BRAND_REFUND_DAY_SQL = _PRODUCT + """
+SELECT dt, tm_id, order_amount, refund_amount, refund_order_ct,
+  CAST(CASE WHEN order_amount = 0 THEN NULL
+            ELSE round(CAST(refund_amount AS DECIMAL(38,10)) / order_amount, 4) END AS DECIMAL(20,4)) AS refund_ratio
+FROM (SELECT CAST(substr(stt, 1, 10) AS DATE) AS dt, tm_id, CAST(sum(order_amount) AS DECIMAL(16,2)) AS order_amount,
+        CAST(sum(refund_amount) AS DECIMAL(16,2)) AS refund_amount, sum(refund_order_ct)::BIGINT AS refund_order_ct
+      FROM product_stats GROUP BY ALL)
+"""
+
+# Keyword tokens: character classes, runs, dictionary occurrences, uncovered Han characters.
+_KEYWORD_CTES = _LOG_CTES + r""",
+search_rows AS (SELECT seq, item AS full_word, ts FROM pages WHERE last_page_id = 'search' AND item IS NOT NULL),
+phr AS (SELECT DISTINCT full_word AS phrase FROM search_rows),
+chars AS (
+  SELECT phrase, i, substr(phrase, i + 1, 1) AS ch,
+    CASE WHEN regexp_matches(substr(phrase, i + 1, 1), '^[\p{Latin}\p{Nd}]$') THEN 'L'
+         WHEN regexp_matches(substr(phrase, i + 1, 1), '^\p{Han}$') THEN 'H' ELSE 'O' END AS cls
+  FROM phr, range(CAST(length(phrase) AS BIGINT)) t(i)
+),
+marked AS (
+  SELECT *, sum(CASE WHEN cls <> 'O' AND cls IS DISTINCT FROM prev THEN 1 ELSE 0 END)
+              OVER (PARTITION BY phrase ORDER BY i) AS run_id
+  FROM (SELECT *, lag(cls) OVER (PARTITION BY phrase ORDER BY i) AS prev FROM chars)
+),
+runs AS (
+  SELECT phrase, run_id, cls, min(i) AS start, max(i) + 1 AS stop, string_agg(ch, '' ORDER BY i) AS text
+  FROM marked WHERE cls <> 'O' GROUP BY ALL
+),
+dict AS (SELECT word, lower(word) AS lw, length(word) AS wlen FROM word_dict WHERE word IS NOT NULL AND word <> ''),
+occ AS (
+  SELECT m.phrase, m.i AS start, d.wlen AS len, d.word
+  FROM marked m JOIN runs r ON m.phrase = r.phrase AND m.run_id = r.run_id AND r.cls = 'H' AND m.cls = 'H'
+  JOIN dict d ON substr(lower(m.phrase), m.i + 1, d.wlen) = d.lw AND m.i + d.wlen <= r.stop
+),
+tokens AS (
+  SELECT phrase, start, stop - start AS len, lower(text) AS word FROM runs WHERE cls = 'L'
+  UNION ALL SELECT phrase, start, len, lower(word) FROM occ
+  UNION ALL
+  SELECT c.phrase, c.i, 1, c.ch FROM chars c WHERE c.cls = 'H' AND NOT EXISTS (
+    SELECT 1 FROM occ o WHERE o.phrase = c.phrase AND o.start <= c.i AND c.i < o.start + o.len)
+),
+ranked AS (
+  SELECT phrase, CAST(row_number() OVER (PARTITION BY phrase ORDER BY start, len) AS INTEGER) AS pos, word
+  FROM tokens
+),
+keyword_tokens AS (
+  SELECT s.seq, r.pos, r.word, s.ts FROM search_rows s JOIN ranked r ON r.phrase = s.full_word
+),
+keyword_stats AS (
+  SELECT word AS keyword, count(*)::BIGINT AS ct, 'SEARCH' AS source,
+    strftime(make_timestamp((ts - ts % 10000) * 1000), '%Y-%m-%d %H:%M:%S') AS stt,
+    strftime(make_timestamp((ts - ts % 10000 + 10000) * 1000), '%Y-%m-%d %H:%M:%S') AS edt
+  FROM keyword_tokens GROUP BY ALL
+)
+"""
+
+_KEYWORD = "WITH " + _KEYWORD_CTES
+
+KEYWORD_TOKENS_SQL = _KEYWORD + "SELECT seq, pos, word FROM keyword_tokens"
+
+KEYWORD_SEGMENTS_SQL = _KEYWORD + "SELECT phrase, CAST(start AS INTEGER) AS start_pos, word FROM occ"
+
+KEYWORD_STATS_JOB_SQL = _KEYWORD + "SELECT * FROM keyword_stats"
+
+TOP_KEYWORDS_DAY_SQL = _KEYWORD + """
+SELECT dt, CAST(rank AS INTEGER) AS rank, keyword, score FROM (
+  SELECT dt, keyword, score, row_number() OVER (PARTITION BY dt ORDER BY total DESC, keyword ASC) AS rank
+  FROM (SELECT CAST(substr(stt, 1, 10) AS DATE) AS dt, keyword, sum(ct) AS total,
+          sum(ct * CASE source WHEN 'SEARCH' THEN 10 WHEN 'ORDER' THEN 3 WHEN 'CART' THEN 2
+                               WHEN 'CLICK' THEN 1 ELSE 0 END)::BIGINT AS score
+        FROM keyword_stats GROUP BY ALL))
+WHERE rank <= 20
+"""
+
 # All queries that have reference SQL, by query name.
 REFERENCE_SQL: dict[str, str] = {
     "page_logs": PAGE_LOGS_SQL,
@@ -492,4 +783,24 @@ REFERENCE_SQL: dict[str, str] = {
     "order_line_join_exclusive": ORDER_LINE_JOIN_EXCLUSIVE_SQL,
     "unmatched_order_lines": UNMATCHED_ORDER_LINES_SQL,
     "payment_event_time": PAYMENT_EVENT_TIME_SQL,
+    "order_wide_job": ORDER_WIDE_JOB_SQL,
+    "payment_wide_job": PAYMENT_WIDE_JOB_SQL,
+    "unmatched_payments": UNMATCHED_PAYMENTS_SQL,
+    "user_age_at_order": USER_AGE_AT_ORDER_SQL,
+    "payment_latency_day": PAYMENT_LATENCY_DAY_SQL,
+    "province_stats_job": PROVINCE_STATS_JOB_SQL,
+    "province_sales_day": PROVINCE_SALES_DAY_SQL,
+    "province_payment_day": PROVINCE_PAYMENT_DAY_SQL,
+    "product_page_measures": PRODUCT_PAGE_MEASURES_SQL,
+    "product_fact_measures": PRODUCT_FACT_MEASURES_SQL,
+    "product_stats_job": PRODUCT_STATS_JOB_SQL,
+    "distinct_orders_per_sku_window": DISTINCT_ORDERS_PER_SKU_WINDOW_SQL,
+    "gmv_day": GMV_DAY_SQL,
+    "top_brands_day": TOP_BRANDS_DAY_SQL,
+    "sku_funnel_day": SKU_FUNNEL_DAY_SQL,
+    "brand_refund_day": BRAND_REFUND_DAY_SQL,
+    "keyword_tokens": KEYWORD_TOKENS_SQL,
+    "keyword_segments": KEYWORD_SEGMENTS_SQL,
+    "keyword_stats_job": KEYWORD_STATS_JOB_SQL,
+    "top_keywords_day": TOP_KEYWORDS_DAY_SQL,
 }
