@@ -120,3 +120,14 @@ def snapshot_then_changes(changes: DataFrame, bucket_rows: int = 1 << 20) -> Dat
     phased = changes.withColumn("_phase", F.when(F.col("op") == F.lit("r"), 0).otherwise(1))
     return (with_global_position(phased, "_phase", "seq", "position", bucket_rows=bucket_rows)
             .select(F.col("position").cast("bigint").alias("position"), "seq", "type", "before", "after"))
+
+
+def replicated_rows(changes: DataFrame, table: str, names: list[str]) -> DataFrame:
+    """Rows loaded into an analytic copy from after images: per id the latest image wins
+    whole (nulls included); empty images (deletes) load nothing."""
+    spec = fields(table, ["id", *names])
+    images = (changes.where(F.col("after") != F.lit(EMPTY_IMAGE))
+                     .select("seq", F.struct(*typed_image(F.col("after"), spec)).alias("img"))
+                     .where(F.col("img.id").isNotNull()))
+    latest = images.groupBy(F.col("img.id").alias("id")).agg(F.max_by("img", F.col("seq")).alias("img"))
+    return latest.select("id", *[F.col(f"img.{n}").alias(n) for n in names])

@@ -36,10 +36,16 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, columns: dict[str, s
 
 
 def interval_condition(left_ts: Column, right_ts: Column, lower_ms: int, upper_ms: int,
-                       lower_open: bool = False, upper_open: bool = False) -> Column:
-    """``left_ts + lower <= right_ts <= left_ts + upper``; either bound may be exclusive."""
-    lo = left_ts + F.lit(lower_ms)
-    hi = left_ts + F.lit(upper_ms)
+                       lower_open: bool = False, upper_open: bool = False, timestamps: bool = False) -> Column:
+    """``left_ts + lower <= right_ts <= left_ts + upper``; either bound may be exclusive.
+
+    Times are epoch milliseconds, or timestamps when ``timestamps`` is set.
+    """
+    def offset(ms):
+        return F.expr(f"INTERVAL {ms} MILLISECONDS") if timestamps else F.lit(ms)
+
+    lo = left_ts + offset(lower_ms)
+    hi = left_ts + offset(upper_ms)
     lower = right_ts > lo if lower_open else right_ts >= lo
     upper = right_ts < hi if upper_open else right_ts <= hi
     return lower & upper

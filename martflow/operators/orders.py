@@ -93,9 +93,18 @@ def join_lines_to_orders(orders: DataFrame, lines: DataFrame,
     ln = ln.select(*[F.col(c).alias(f"l_{c}") for c in ln.columns])
     cond = (F.col("l_order_id") == F.col("o_id")) & interval_condition(
         F.col("o_create_ts"), F.col("l_create_ts"), lower_ms, upper_ms, lower_open, upper_open)
+    if "o_rowtime" in o.columns and "l_rowtime" in ln.columns:
+        # On streams the same range on the watermarked event times bounds the join state.
+        cond = cond & event_time_range(F.col("o_rowtime"), F.col("l_rowtime"), lower_ms, upper_ms)
     return ln.join(o, cond, "inner")
 
 
+def event_time_range(left, right, lower_ms: int, upper_ms: int):
+    """``left + lower <= right <= left + upper`` on timestamps."""
+    return ((right >= left + F.expr(f"INTERVAL {lower_ms} MILLISECONDS"))
+            & (right <= left + F.expr(f"INTERVAL {upper_ms} MILLISECONDS")))
+
+
 def line_order_pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.col("l_id").alias("detail_id"), F.col("l_order_id").alias("order_id"),
                          F.col("l_sku_id").alias("sku_id"),
@@ -175,14 +184,18 @@ def payment_wide(payments: DataFrame, wide: DataFrame,
     The payment's user and total amount replace the order's.  ``pay_ts`` is kept
     for windowing and daily reports.
     """
+    timed = "rowtime" in payments.columns and "rowtime" in wide.columns
     p = payment_rows(payments).select(
         F.col("id").alias("payment_id"), F.col("order_id").alias("p_order_id"),
         F.col("user_id").alias("p_user_id"), F.col("total_amount").alias("p_total_amount"),
         "subject", "payment_type", F.col("create_time").alias("payment_create_time"),
-        "callback_time", "pay_ts")
+        "callback_time", "pay_ts", *([F.col("rowtime").alias("p_rowtime")] if timed else []))
     w = wide.withColumnRenamed("create_time", "order_create_time")
     cond = (F.col("p_order_id") == F.col("order_id")) & interval_condition(
         F.col("pay_ts"), F.col("create_ts"), lower_ms, upper_ms)
+    if timed:
+        # On streams the same range on the watermarked event times bounds the join state.
+        cond = cond & event_time_range(F.col("p_rowtime"), F.col("rowtime"), lower_ms, upper_ms)
     j = p.join(w, cond, "inner")
     j = (j.withColumn("user_id", F.col("p_user_id"))
           .withColumn("total_amount", F.col("p_total_amount")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martflow.functions.timefmt import format_ts, ms_to_date, parse_time_ms, rowtime
 from martflow.operators.catalog import APPRAISE_GOOD
 from martflow.operators.joins import bounded_broadcast, lookup
+from martflow.operators.visits import with_rowtime
 
 COUNTS = ["display_ct", "click_ct", "favor_ct", "cart_ct", "order_sku_num", "comment_ct", "good_comment_ct"]
 AMOUNTS = ["order_amount", "payment_amount", "refund_amount"]
@@ -28,6 +29,11 @@ PRODUCT_STATS_COLUMNS = [
 ]
 
 
+def _timed(df: DataFrame) -> list[str]:
+    """A stream's watermarked event-time column, carried through unions."""
+    return ["rowtime"] if "rowtime" in df.columns else []
+
+
 def page_measures(pages: DataFrame, impressions: DataFrame) -> DataFrame:
     """Clicks (product detail pages on a SKU) and SKU impressions, one row each.
 
@@ -35,10 +41,10 @@ def page_measures(pages: DataFrame, impressions: DataFrame) -> DataFrame:
     """
     clicks = (pages.where((F.col("page_id") == F.lit("good_detail")) & (F.col("item_type") == F.lit("sku_id")))
                    .select(F.lit("click").alias("kind"), "seq", F.lit(0).alias("pos"),
-                           F.col("item").try_cast("bigint").alias("sku_id"), "ts"))
+                           F.col("item").try_cast("bigint").alias("sku_id"), "ts", *_timed(pages)))
     shows = (impressions.where(F.col("item_type") == F.lit("sku_id"))
                         .select(F.lit("display").alias("kind"), "seq", "pos",
-                                F.col("item").try_cast("bigint").alias("sku_id"), "ts"))
+                                F.col("item").try_cast("bigint").alias("sku_id"), "ts", *_timed(impressions)))
     return clicks.unionByName(shows).where(F.col("sku_id").isNotNull())
 
 
@@ -60,7 +66,7 @@ def fact_measures(favors: DataFrame, carts: DataFrame, order_wide: DataFrame, pa
             default = money0 if m in AMOUNTS else zero
             value = measures.get(m, default)
             cols.append(value.cast("decimal(16,2)" if m in AMOUNTS else "bigint").alias(m))
-        return df.select(*cols)
+        return df.select(*cols, *_timed(df))
 
     created = parse_time_ms(F.col("create_time"))
     one = F.lit(1).cast("bigint")
@@ -88,24 +94,24 @@ def measure_rows(page: DataFrame, facts: DataFrame) -> DataFrame:
                     F.when(F.col("kind") == "display", 1).otherwise(0).cast("bigint").alias("display_ct"),
                     F.when(F.col("kind") == "click", 1).otherwise(0).cast("bigint").alias("click_ct"),
                     *[(money0 if m in AMOUNTS else zero).alias(m) for m in FACT_MEASURES],
-                    no_order.alias("ordered_id"), no_order.alias("paid_id"), no_order.alias("refunded_id"))
+                    no_order.alias("ordered_id"), no_order.alias("paid_id"), no_order.alias("refunded_id"),
+                    *_timed(page))
     f = facts.select("sku_id", F.col("event_ms").alias("ts"), zero.alias("display_ct"), zero.alias("click_ct"),
                      *FACT_MEASURES,
                      F.when(F.col("source") == "order", F.col("order_id")).alias("ordered_id"),
                      F.when(F.col("source") == "payment", F.col("order_id")).alias("paid_id"),
-                     F.when(F.col("source") == "refund", F.col("order_id")).alias("refunded_id"))
+                     F.when(F.col("source") == "refund", F.col("order_id")).alias("refunded_id"),
+                     *_timed(facts))
     return p.unionByName(f)
 
 
-def product_stats(measures: DataFrame, window: str = "10 seconds") -> DataFrame:
+def product_stats(measures: DataFrame, window: str = "10 seconds", delay: str = "2 seconds") -> DataFrame:
     """Ten-second product sums per SKU, with exact distinct ordered, paid and refunded orders.
 
     Distinct orders are counted by set union per window and SKU, which works in
     streaming and cannot be added across SKUs or windows.
     """
-    timed = measures.where(F.col("ts").isNotNull())
-    if "rowtime" not in timed.columns:
-        timed = timed.withColumn("rowtime", rowtime(F.col("ts")))
+    timed = with_rowtime(measures.where(F.col("ts").isNotNull()), "ts", delay)
     agg = (timed.groupBy(F.window("rowtime", window).alias("w"), "sku_id")
                 .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS],
                      *[F.sum(c).cast("decimal(16,2)").alias(c) for c in AMOUNTS],

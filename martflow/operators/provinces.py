@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.timefmt import emit_time_ms, format_ts, ms_to_date, rowtime
+from martflow.functions.timefmt import emit_time_ms, format_ts, ms_to_date
+from martflow.operators.visits import with_rowtime
 
 PROVINCE_KEYS = ["province_id", "province_name", "province_area_code", "province_iso_code",
                  "province_3166_2_code"]
 
 
-def province_stats(order_wide: DataFrame, window: str = "10 seconds") -> DataFrame:
+def province_stats(order_wide: DataFrame, window: str = "10 seconds", delay: str = "1 second") -> DataFrame:
     """Per ten-second window of the order time and province: distinct orders and the
     sum of ``split_total_amount`` (cents kept).  ``ts`` is the emit time."""
-    timed = order_wide.where(F.col("create_ts").isNotNull())
-    if "rowtime" not in timed.columns:
-        timed = timed.withColumn("rowtime", rowtime(F.col("create_ts")))
+    timed = with_rowtime(order_wide.where(F.col("create_ts").isNotNull()), "create_ts", delay)
     agg = (timed.groupBy(F.window("rowtime", window).alias("w"), *PROVINCE_KEYS)
                 .agg(F.sum("split_total_amount").cast("decimal(16,2)").alias("order_amount"),
                      F.size(F.collect_set("order_id")).cast("bigint").alias("order_count")))

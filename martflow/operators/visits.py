@@ -61,9 +61,11 @@ def visitor_measures(pages: DataFrame, visits: DataFrame, bounced: DataFrame) ->
     one = F.lit(1).cast("bigint")
 
     def shape(df, source, uv, pv, sv, uj, dur):
+        # A stream keeps its watermarked event-time column through the union.
+        timed = ["rowtime"] if "rowtime" in df.columns else []
         return df.select(F.lit(source).alias("source"), "seq", *VISITOR_KEYS,
                          uv.alias("uv_ct"), pv.alias("pv_ct"), sv.alias("sv_ct"),
-                         uj.alias("uj_ct"), dur.alias("dur_sum"), "ts")
+                         uj.alias("uj_ct"), dur.alias("dur_sum"), "ts", *timed)
 
     page = shape(pages, "page", zero, one, F.when(is_entry(), one).otherwise(zero), zero,
                  F.coalesce(F.col("during_time"), zero))
@@ -72,14 +74,22 @@ def visitor_measures(pages: DataFrame, visits: DataFrame, bounced: DataFrame) ->
     return page.unionByName(visit).unionByName(bounce)
 
 
-def visitor_stats(measures: DataFrame, window: str = "10 seconds") -> DataFrame:
+def with_rowtime(df: DataFrame, ts_col: str = "ts", delay: str | None = None) -> DataFrame:
+    """Add the event-time column ``rowtime``; on a stream, also a watermark ``delay`` behind it."""
+    out = df if "rowtime" in df.columns else df.withColumn("rowtime", rowtime(F.col(ts_col)))
+    if df.isStreaming and delay is not None and "rowtime" not in df.columns:
+        out = out.withWatermark("rowtime", delay)
+    return out
+
+
+def visitor_stats(measures: DataFrame, window: str = "10 seconds", delay: str = "1 second") -> DataFrame:
     """Ten-second visitor statistics per ``(vc, ch, ar, is_new)``.
 
     Windows are tumbling and epoch-aligned; nulls form their own group and text
     is compared verbatim.  ``ts`` is the smallest event time of the group.
     A streaming input must carry a watermark on ``rowtime``.
     """
-    timed = measures if "rowtime" in measures.columns else measures.withColumn("rowtime", rowtime(F.col("ts")))
+    timed = with_rowtime(measures, "ts", delay)
     agg = (timed.groupBy(F.window("rowtime", window).alias("w"), *VISITOR_KEYS)
                 .agg(*[F.sum(m).cast("bigint").alias(m) for m in VISITOR_MEASURES],
                      F.min("ts").alias("ts")))
