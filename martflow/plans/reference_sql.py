@@ -735,6 +735,29 @@ SELECT dt, CAST(rank AS INTEGER) AS rank, keyword, score FROM (
 WHERE rank <= 20
 """
 
+# Streams that keep a table: after all input, the table equals these.
+LOG_SPLIT_STREAM_SQL = PAGE_LOGS_SQL.replace(
+    "PARTITION BY mid, is_new_raw = '1' ORDER BY ts, seq", "PARTITION BY mid, is_new_raw = '1' ORDER BY seq")
+
+UNIQUE_VISIT_STREAM_SQL = UNIQUE_VISIT_JOB_SQL
+
+DIM_UPSERT_STREAM_SQL = DIM_USER_CURRENT_SQL
+
+CDC_REPLICATE_JOB_SQL = """
+SELECT id, spu_id, price, sku_name, tm_id, category3_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM (
+    SELECT seq, TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
+      TRY_CAST(json_extract_string(after, '$.spu_id') AS BIGINT) AS spu_id,
+      TRY_CAST(json_extract_string(after, '$.price') AS DECIMAL(16,2)) AS price,
+      json_extract_string(after, '$.sku_name') AS sku_name,
+      TRY_CAST(json_extract_string(after, '$.tm_id') AS BIGINT) AS tm_id,
+      TRY_CAST(json_extract_string(after, '$.category3_id') AS BIGINT) AS category3_id
+    FROM (SELECT DISTINCT * FROM db_changes)
+    WHERE split_part(topic, '.', 3) = 'sku_info' AND after IS NOT NULL AND after <> '{}')
+  WHERE id IS NOT NULL)
+WHERE rn = 1
+"""
+
 # All queries that have reference SQL, by query name.
 REFERENCE_SQL: dict[str, str] = {
     "page_logs": PAGE_LOGS_SQL,
@@ -803,4 +826,8 @@ REFERENCE_SQL: dict[str, str] = {
     "keyword_segments": KEYWORD_SEGMENTS_SQL,
     "keyword_stats_job": KEYWORD_STATS_JOB_SQL,
     "top_keywords_day": TOP_KEYWORDS_DAY_SQL,
+    "log_split_stream": LOG_SPLIT_STREAM_SQL,
+    "unique_visit_stream": UNIQUE_VISIT_STREAM_SQL,
+    "dim_upsert_stream": DIM_UPSERT_STREAM_SQL,
+    "cdc_replicate_job": CDC_REPLICATE_JOB_SQL,
 }
