@@ -214,3 +214,31 @@ def product_stats_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
     p = run._once("product_stats", start)
     return spark.read.parquet(p["out"]).drop("dt", "batch")
+
+
+def start_raw_log_landing(spark: SparkSession, source_dir: str, archive_dir: str, topic_dir: str,
+                          checkpoint: str, trigger: dict | None = None):
+    """Land every received line verbatim as text files partitioned by arrival day, and
+    forward the same lines to the raw log topic.  Each sink has its own checkpoint, so
+    both resume after a restart without loss or repeats."""
+    lines = log_ops.landing_rows(table_stream(spark, source_dir, "log_lines"))
+    archive = (lines.select("dt", "line").writeStream.format("text").option("path", archive_dir)
+               .option("checkpointLocation", f"{checkpoint}/archive").partitionBy("dt")
+               .trigger(**(trigger or AVAILABLE_NOW)).start())
+    forward = topic_sink(lines, topic_dir, f"{checkpoint}/topic", trigger=trigger)
+    return archive, forward
+
+
+def start_cdc_ingest(spark: SparkSession, source_dir: str, topic_dir: str, checkpoint: str,
+                     database: str | None = "shop_db", tables=None, from_seq: int | None = None,
+                     trigger: dict | None = None):
+    """Publish normalised change envelopes to the raw change topic, checkpointing progress."""
+    changes = cdc_jobs.ingest_stream(table_stream(spark, source_dir, "db_changes"), database, tables, from_seq)
+    return topic_sink(changes, topic_dir, checkpoint, trigger=trigger or {"processingTime": "5 seconds"})
+
+
+def start_db_routing(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                     trigger: dict | None = None):
+    """Route changes by the rules in force per batch (see :func:`martflow.streaming.cdc.start_routing`)."""
+    return cdc_jobs.start_routing(table_stream(spark, source_dir, "db_changes"), source_dir, out_dir, checkpoint,
+                                  trigger or AVAILABLE_NOW)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators import (cdc, dims, keywords, logs, orders, products, provinces, rules, visits)
 from martflow.session import use_utc
-from martflow.sources.tables import read_table
+from martflow.sources.tables import read_table, spread
 
 # Reference instant for user ages in the order-wide rows.
 DEFAULT_AS_OF = datetime(2026, 4, 10, tzinfo=timezone.utc)
@@ -40,18 +40,23 @@ class Warehouse:
         self.as_of_ms = epoch_ms(as_of)
         self.window = window
         self.bounce_timeout_ms = bounce_timeout_ms
+        self._dims: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
+    def layer(self, name: str, df: DataFrame) -> DataFrame:
+        """Hook for heavy intermediates; a layered run writes them once as tables."""
+        return df
+
     # raw
     @cached_property
     def log_lines(self) -> DataFrame:
-        return self.table("log_lines")
+        return spread(self.table("log_lines"))
 
     @cached_property
     def db_changes(self) -> DataFrame:
-        return self.table("db_changes")
+        return spread(self.table("db_changes"))
 
     @cached_property
     def rule_changes(self) -> DataFrame:
@@ -64,11 +69,11 @@ class Warehouse:
     # logs
     @cached_property
     def parsed_logs(self) -> DataFrame:
-        return logs.parse_logs(self.log_lines)
+        return self.layer("ods_parsed_log", logs.parse_logs(self.log_lines))
 
     @cached_property
     def repaired_logs(self) -> DataFrame:
-        return logs.repair_new_flags(logs.clean_logs(self.parsed_logs))
+        return self.layer("dwd_repaired_log", logs.repair_new_flags(logs.clean_logs(self.parsed_logs)))
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -94,11 +99,11 @@ class Warehouse:
     # visits
     @cached_property
     def unique_visits(self) -> DataFrame:
-        return visits.unique_visits(self.pages)
+        return self.layer("dwm_unique_visit", visits.unique_visits(self.pages))
 
     @cached_property
     def bounces(self) -> DataFrame:
-        return visits.bounces(self.pages, timeout_ms=self.bounce_timeout_ms)
+        return self.layer("dwm_user_jump_detail", visits.bounces(self.pages, timeout_ms=self.bounce_timeout_ms))
 
     @cached_property
     def visitor_measures(self) -> DataFrame:
@@ -106,12 +111,12 @@ class Warehouse:
 
     @cached_property
     def visitor_stats(self) -> DataFrame:
-        return visits.visitor_stats(self.visitor_measures, self.window)
+        return self.layer("dws_visitor_stats", visits.visitor_stats(self.visitor_measures, self.window))
 
     # changes and rules
     @cached_property
     def changes(self) -> DataFrame:
-        return cdc.normalize_changes(self.db_changes)
+        return self.layer("ods_base_db", cdc.normalize_changes(self.db_changes))
 
     def table_changes(self, table: str) -> DataFrame:
         return cdc.normalize_changes(cdc.of_table(self.db_changes, table))
@@ -126,7 +131,12 @@ class Warehouse:
 
     # dimensions
     def dimension(self, table: str) -> DataFrame:
-        return dims.current_dimension(self.db_changes, table)
+        if table not in self._dims:
+            self._dims[table] = self._dimension(table)
+        return self._dims[table]
+
+    def _dimension(self, table: str) -> DataFrame:
+        return self.layer(f"dim_{table}", dims.current_dimension(self.db_changes, table))
 
     @cached_property
     def users(self) -> DataFrame:
@@ -174,12 +184,13 @@ class Warehouse:
 
     @cached_property
     def order_wide(self) -> DataFrame:
-        return orders.order_wide(self.line_order_join, self.users, self.provinces, self.skus, self.spus,
-                                 self.trademarks, self.categories, self.as_of_ms)
+        return self.layer("dwm_order_wide", orders.order_wide(
+            self.line_order_join, self.users, self.provinces, self.skus, self.spus, self.trademarks,
+            self.categories, self.as_of_ms))
 
     @cached_property
     def payment_wide(self) -> DataFrame:
-        return orders.payment_wide(self.payments, self.order_wide)
+        return self.layer("dwm_payment_wide", orders.payment_wide(self.payments, self.order_wide))
 
     # products
     @cached_property
@@ -195,25 +206,23 @@ class Warehouse:
     @cached_property
     def product_stats(self) -> DataFrame:
         measures = products.measure_rows(self.product_page_measures, self.product_fact_measures)
-        return products.enrich_product_stats(products.product_stats(measures, self.window), self.skus,
-                                             self.spus, self.trademarks, self.categories)
+        return self.layer("dws_product_stats", products.enrich_product_stats(
+            products.product_stats(measures, self.window), self.skus, self.spus, self.trademarks,
+            self.categories))
 
     # provinces
     @cached_property
     def province_stats(self) -> DataFrame:
-        return provinces.province_stats(self.order_wide, self.window)
+        return self.layer("dws_province_stats", provinces.province_stats(self.order_wide, self.window))
 
     # keywords
     @cached_property
     def keyword_tokens(self) -> DataFrame:
-        return keywords.keyword_tokens(self.search, self.word_dict)
+        return self.layer("dwd_keyword_tokens", keywords.keyword_tokens(self.search, self.word_dict))
 
     @cached_property
     def keyword_stats(self) -> DataFrame:
-        return keywords.keyword_stats(self.keyword_tokens, self.window)
-
-    def page_date(self, df: DataFrame, ts_col: str = "ts"):
-        return logs.event_date(ts_col)
+        return self.layer("dws_keyword_stats", keywords.keyword_stats(self.keyword_tokens, self.window))
 
 
 def shape(df: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:

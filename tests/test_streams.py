@@ -11,6 +11,10 @@ from martflow.plans import queries as q
 from martflow.plans import streams as st
 from martflow.plans.reference_sql import REFERENCE_SQL
 from martflow.plans.streams import StreamRun
+from martflow.sources.topics import read_topic
+from martflow.streaming.cdc import latest_version
+from martflow.streaming.logs import read_output
+from martflow.streaming.runner import finish
 from tests.compare import diff
 
 JSON_COLUMNS = {"before", "after", "after_json", "payload"}
@@ -53,8 +57,6 @@ def test_restart_resumes_without_loss_or_repeats(spark, small, tmp_path):
     parts[2].coalesce(1).write.mode("append").parquet(f"{source}/log_lines.parquet")
     second = StreamRun(spark, source, root=root, max_files_per_trigger=1)
     topic = second.split_topic()
-    from martflow.sources.topics import read_topic
-    from martflow.streaming.logs import read_output
     pages = read_output(read_topic(spark, topic), "page")
     only_spark, only_sql, cols = diff(pages, REFERENCE_SQL["log_split_stream"], small)
     assert not only_spark and not only_sql, (cols, only_spark[:5], only_sql[:5])
@@ -69,3 +71,22 @@ def test_unfixed_streams_agree_with_batch_on_closed_windows(spark, small):
     assert wide == {r.detail_id for r in q.order_wide_job(spark, small).collect()}
     bounce = {r.seq for r in st.bounce_stream(spark, small).collect()}
     assert bounce and bounce <= {r.seq for r in q.user_jump_job(spark, small).collect()}
+
+
+def test_ingest_landing_and_routing_jobs(spark, small, tmp_path):
+    root = str(tmp_path)
+    finish(st.start_cdc_ingest(spark, small, f"{root}/changes", f"{root}/ck_ingest",
+                                   trigger={"availableNow": True}))
+    only_spark, only_sql, cols = diff(read_topic(spark, f"{root}/changes").select(
+        "seq", "table_name", "type", "before", "after"), REFERENCE_SQL["cdc_ingest_job"], small,
+        json_cols=JSON_COLUMNS)
+    assert not only_spark and not only_sql
+    finish(*st.start_raw_log_landing(spark, small, f"{root}/archive", f"{root}/raw", f"{root}/ck_land"))
+    archived = spark.read.text(f"{root}/archive").count()
+    assert archived == q.raw_log_landing(spark, small).count() == read_topic(spark, f"{root}/raw").count()
+    finish(st.start_db_routing(spark, small, f"{root}/routed", f"{root}/ck_route"))
+    facts = spark.read.text(f"{root}/routed/topics").count()
+    expected = q.db_route_job(spark, small).where("sink_type = 'kafka'").count()
+    assert facts == expected
+    users = spark.read.parquet(latest_version(spark, f"{root}/routed/dims/dim_user_info"))
+    assert users.count() == q.dim_user_current(spark, small).count()
