@@ -125,3 +125,14 @@ def late_page_views(pages: DataFrame, window_ms: int = 10_000, delay_ms: int = 1
     watermark = F.col("_max_before") - F.lit(delay_ms)
     window_end = F.col("ts") - F.pmod(F.col("ts"), F.lit(window_ms)) + F.lit(window_ms)
     return x.where(window_end <= watermark).select("seq", "mid", "ts", watermark.alias("watermark_ms"))
+
+
+def page_flow(pages: DataFrame) -> DataFrame:
+    """Per UTC day, how many page views went from each page to each next page.
+
+    Entry pages count under an empty ``from_page``.
+    """
+    return (pages.groupBy(ms_to_date(F.col("ts")).alias("dt"),
+                          F.coalesce(F.col("last_page_id"), F.lit("")).alias("from_page"),
+                          F.col("page_id").alias("to_page"))
+                 .agg(F.count(F.lit(1)).alias("views")))

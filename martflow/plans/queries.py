@@ -185,6 +185,12 @@ def channel_bounce_day(spark: SparkSession, source_dir: str) -> DataFrame:
                  [("dt", DT), ("ch", S), ("sv_ct", B), ("uj_ct", B), ("bounce_rate", "decimal(10,2)")])
 
 
+def page_flow_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, page views by previous page and page: the page-flow report."""
+    return shape(visits.page_flow(_wh(spark, source_dir).pages_unrepaired),
+                 [("dt", DT), ("from_page", S), ("to_page", S), ("views", B)])
+
+
 def approx_daily_uv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct devices with page views per day."""
     pages = _wh(spark, source_dir).pages_unrepaired.withColumn("dt", logs.event_date())

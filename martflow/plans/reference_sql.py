@@ -162,6 +162,12 @@ SELECT seq, mid, ts, wm AS watermark_ms FROM (
 WHERE ts - ts % 10000 + 10000 <= wm
 """
 
+PAGE_FLOW_DAY_SQL = _LOG + """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS dt, coalesce(last_page_id, '') AS from_page, page_id AS to_page,
+  count(*)::BIGINT AS views
+FROM pages GROUP BY ALL
+"""
+
 _DAY = "CAST(substr(stt, 1, 10) AS DATE)"
 
 VISITORS_BY_NEW_FLAG_DAY_SQL = _LOG + f"""
@@ -826,6 +832,7 @@ REFERENCE_SQL: dict[str, str] = {
     "keyword_segments": KEYWORD_SEGMENTS_SQL,
     "keyword_stats_job": KEYWORD_STATS_JOB_SQL,
     "top_keywords_day": TOP_KEYWORDS_DAY_SQL,
+    "page_flow_day": PAGE_FLOW_DAY_SQL,
     "log_split_stream": LOG_SPLIT_STREAM_SQL,
     "unique_visit_stream": UNIQUE_VISIT_STREAM_SQL,
     "dim_upsert_stream": DIM_UPSERT_STREAM_SQL,

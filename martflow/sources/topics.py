@@ -96,3 +96,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def json_table_source(lines: DataFrame, schema, time_expr, view: str, delay: str = "1 second") -> DataFrame:
+    """Declare a stream of JSON text (``value``) as a SQL view: typed columns, an event-time
+    column ``rowtime`` computed by ``time_expr`` (a Column over the typed columns) and a
+    watermark ``delay`` behind it.  ``spark.sql`` can then aggregate it by window."""
+    typed = lines.select(F.from_json(F.col("value"), schema).alias("r")).select("r.*")
+    table = typed.withColumn("rowtime", time_expr).withWatermark("rowtime", delay)
+    table.createOrReplaceTempView(view)
+    return table
