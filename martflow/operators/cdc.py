@@ -30,10 +30,21 @@ def topic_part(index: int):
 
 
 def of_table(db_changes: DataFrame, table: str) -> DataFrame:
-    """Records of one table (the last part of the topic); the filter reaches the scan."""
+    """Records of one table (the last part of the topic); the filter reaches the scan.
+
+    When the records are stored partitioned by ``table_name``, only that
+    partition is read.
+    """
+    if "table_name" in db_changes.columns:
+        return db_changes.where(F.col("table_name") == F.lit(table))
     return db_changes.where(F.col("topic").endswith("." + table))
 
 
+def by_table(db_changes: DataFrame) -> DataFrame:
+    """Raw records with ``table_name``, to be stored partitioned by table."""
+    return db_changes.withColumn("table_name", topic_part(3))
+
+
 def normalize_changes(db_changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """The change envelope: one row per distinct ``seq``.
 

@@ -69,17 +69,20 @@ def repair_new_flags(clean: DataFrame) -> DataFrame:
 
     The first claim per device comes from a grouped minimum, which combines
     map-side, so a device with a third of all lines costs no single task more
-    than its share.  Marking joins on ``seq`` alone, a unique key, so the join
-    is evenly spread too.
+    than its share.  Only claiming lines are joined back, on ``seq`` (a unique
+    key, so the join is evenly spread); all other lines are never shuffled.
     """
-    first_claims = (clean.where(F.col("is_new_raw") == F.lit("1"))
-                         .groupBy("mid")
-                         .agg(F.min(F.struct("ts", "seq")).alias("first"))
-                         .select(F.col("first.seq").alias("_first_claim_seq")))
-    marked = clean.join(first_claims, clean["seq"] == first_claims["_first_claim_seq"], "left")
-    is_new = (F.when((F.col("is_new_raw") == F.lit("1")) & F.col("_first_claim_seq").isNull(), F.lit("0"))
-               .otherwise(F.col("is_new_raw")))
-    return marked.withColumn("is_new", is_new).drop("_first_claim_seq")
+    claiming = F.col("is_new_raw") == F.lit("1")
+    claims = clean.where(claiming)
+    first_claims = (claims.groupBy("mid")
+                          .agg(F.min(F.struct("ts", "seq")).alias("first"))
+                          .select(F.col("first.seq").alias("_first_claim_seq")))
+    marked = (claims.join(first_claims, claims["seq"] == first_claims["_first_claim_seq"], "left")
+                    .withColumn("is_new", F.when(F.col("_first_claim_seq").isNull(), F.lit("0"))
+                                           .otherwise(F.lit("1")))
+                    .drop("_first_claim_seq"))
+    others = clean.where(~F.coalesce(claiming, F.lit(False))).withColumn("is_new", F.col("is_new_raw"))
+    return others.unionByName(marked)
 
 
 def new_flag_repair(repaired: DataFrame) -> DataFrame:

@@ -96,3 +96,28 @@ def with_global_position(df: DataFrame, phase_col: str, seq_col: str, out_col: s
                 .withColumn(out_col, F.row_number().over(ordered) - F.lit(1) + F.col("_off"))
                 .where(~F.col(_PROBE))
                 .drop(_BUCKET, _PROBE, "_off", "_offset"))
+
+
+def with_running_count(df: DataFrame, group_cols: Sequence[str], ts_col: str, seq_col: str, flag_col: str,
+                       out_col: str, bucket_ms: int = 60_000) -> DataFrame:
+    """Add ``out_col``: how many rows of the same group up to and including this one, in
+    ``(ts, seq)`` order, have ``flag_col`` set.
+
+    Counts per ``(group, ts // bucket_ms)`` are summed over earlier buckets (one
+    summary row per bucket) and handed to each bucket's window by a probe row.
+    """
+    group_cols = list(group_cols)
+    flag = F.when(F.col(flag_col), 1).otherwise(0)
+    base = (df.withColumn(_BUCKET, F.floor(F.col(ts_col) / F.lit(bucket_ms)))
+              .withColumn(_PROBE, F.lit(False)))
+    per_bucket = base.groupBy(*group_cols, _BUCKET).agg(F.sum(flag).alias("_n"))
+    earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    probes = per_bucket.select(*group_cols, _BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+                               F.lit(True).alias(_PROBE))
+    rows = base.unionByName(probes, allowMissingColumns=True)
+    bucket = Window.partitionBy(*group_cols, _BUCKET)
+    upto = bucket.orderBy(F.col(_PROBE).desc(), ts_col, seq_col).rowsBetween(Window.unboundedPreceding, 0)
+    counted = F.sum(F.when(F.col(_PROBE), 0).otherwise(flag)).over(upto)
+    return (rows.withColumn(out_col, (F.max("_offset").over(bucket) + counted).cast("bigint"))
+                .where(~F.col(_PROBE))
+                .drop(_BUCKET, _PROBE, "_offset"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.timefmt import format_ts, ms_to_date, rowtime
 from martflow.operators.logs import is_entry
-from martflow.operators.ordered import with_next_row, with_running_max_before
+from martflow.operators.ordered import with_next_row, with_running_count, with_running_max_before
 
 VISITOR_KEYS = ["vc", "ch", "ar", "is_new"]
 VISITOR_MEASURES = ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]
@@ -136,3 +136,30 @@ def page_flow(pages: DataFrame) -> DataFrame:
                           F.coalesce(F.col("last_page_id"), F.lit("")).alias("from_page"),
                           F.col("page_id").alias("to_page"))
                  .agg(F.count(F.lit(1)).alias("views")))
+
+
+def sessions(pages: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
+    """Sessions: a device's pages from an entry page up to its next entry, in ``(ts, seq)`` order.
+
+    One row per session: mid, session_no, ch (of the entry), start_ts, pages, dur_ms.  Pages seen
+    before a device's first entry belong to no session.  Session numbers come from a running
+    count of entries per device, split into time buckets (:func:`with_running_count`).
+    """
+    flagged = pages.select("seq", "mid", "ts", "ch", "during_time", is_entry().alias("is_entry"))
+    numbered = with_running_count(flagged, ["mid"], "ts", "seq", "is_entry", "session_no", bucket_ms)
+    return (numbered.where(F.col("session_no") > 0)
+                    .groupBy("mid", "session_no")
+                    .agg(F.min_by("ch", F.struct("ts", "seq")).alias("ch"),
+                         F.min("ts").alias("start_ts"),
+                         F.count(F.lit(1)).alias("pages"),
+                         F.sum(F.coalesce(F.col("during_time"), F.lit(0))).alias("dur_ms")))
+
+
+def session_pages_day(session_rows: DataFrame) -> DataFrame:
+    """Per UTC day of the session start and channel: sessions, pages, pages per session
+    (half-up, two places) and time on page."""
+    t = (session_rows.groupBy(ms_to_date(F.col("start_ts")).alias("dt"), "ch")
+                     .agg(F.count(F.lit(1)).alias("sessions"), F.sum("pages").cast("bigint").alias("pages"),
+                          F.sum("dur_ms").cast("bigint").alias("dur_ms")))
+    per = F.round(F.col("pages").cast("decimal(20,0)") / F.col("sessions").cast("decimal(20,0)"), 2)
+    return t.select("dt", "ch", "sessions", "pages", per.cast("decimal(20,2)").alias("pages_per_session"), "dur_ms")

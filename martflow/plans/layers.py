@@ -12,9 +12,14 @@ already complete (``_SUCCESS`` present) is reused.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martflow.operators import cdc
 from martflow.plans.warehouse import Warehouse
+from martflow.sources.tables import spread
 from martflow.sources.topics import path_exists
 
 # Layers partitioned by UTC day when written; the rest are small or keyed otherwise.
@@ -26,15 +31,22 @@ class LayeredWarehouse(Warehouse):
         super().__init__(spark, source_dir, **kwargs)
         self.layer_dir = layer_dir.rstrip("/")
 
-    def layer(self, name: str, df: DataFrame) -> DataFrame:
+    @cached_property
+    def db_changes(self) -> DataFrame:
+        """Raw change records stored once partitioned by table, so every fact and dimension
+        read scans only its own table's partition."""
+        return self.layer("ods_db_changes", cdc.by_table(spread(self.table("db_changes"))),
+                          partition_by="table_name")
+
+    def layer(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         path = f"{self.layer_dir}/{name}"
+        if name in DAY_PARTITIONED:
+            df, partition_by = df.withColumn("dt", F.to_date(F.substring("stt", 1, 10))), "dt"
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            if name in DAY_PARTITIONED:
-                from pyspark.sql import functions as F
-                (df.withColumn("dt", F.to_date(F.substring("stt", 1, 10)))
-                   .write.mode("overwrite").partitionBy("dt").parquet(path))
-            else:
-                df.write.mode("overwrite").parquet(path)
+            writer = df.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
+            writer.parquet(path)
         out = self.spark.read.parquet(path)
         return out.drop("dt") if name in DAY_PARTITIONED else out
 

@@ -191,6 +191,14 @@ def page_flow_day(spark: SparkSession, source_dir: str) -> DataFrame:
                  [("dt", DT), ("from_page", S), ("to_page", S), ("views", B)])
 
 
+def session_pages_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and channel: sessions (entry page to next entry), pages, pages per session, time on page."""
+    rows = visits.sessions(_wh(spark, source_dir).pages_unrepaired)
+    return shape(visits.session_pages_day(rows),
+                 [("dt", DT), ("ch", S), ("sessions", B), ("pages", B), ("pages_per_session", "decimal(20,2)"),
+                  ("dur_ms", B)])
+
+
 def approx_daily_uv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct devices with page views per day."""
     pages = _wh(spark, source_dir).pages_unrepaired.withColumn("dt", logs.event_date())

@@ -168,6 +168,21 @@ SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS dt, coalesce(last_page_id, '')
 FROM pages GROUP BY ALL
 """
 
+SESSION_PAGES_DAY_SQL = _LOG + """
+, numbered AS (
+  SELECT *, sum(CASE WHEN coalesce(last_page_id, '') = '' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY mid ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM pages),
+sessions AS (
+  SELECT mid, session_no, arg_min(ch, (ts, seq)) AS ch, min(ts) AS start_ts, count(*) AS pages,
+    sum(coalesce(during_time, 0)) AS dur_ms
+  FROM numbered WHERE session_no > 0 GROUP BY ALL)
+SELECT CAST(make_timestamp(start_ts * 1000) AS DATE) AS dt, ch, count(*)::BIGINT AS sessions,
+  sum(pages)::BIGINT AS pages, CAST(round(CAST(sum(pages) AS DECIMAL(38,10)) / count(*), 2) AS DECIMAL(20,2))
+    AS pages_per_session, sum(dur_ms)::BIGINT AS dur_ms
+FROM sessions GROUP BY ALL
+"""
+
 _DAY = "CAST(substr(stt, 1, 10) AS DATE)"
 
 VISITORS_BY_NEW_FLAG_DAY_SQL = _LOG + f"""
@@ -330,6 +345,15 @@ SELECT CASE sink_type WHEN 'kafka' THEN 'fact' WHEN 'hbase' THEN 'dim' ELSE 'unr
 FROM matched GROUP BY ALL
 """
 
+DB_ROUTE_JOB_SQL = _CDC + """
+SELECT seq, table_name, sink_type, sink_table,
+  coalesce((SELECT json_group_object(k, json_extract(after, '$."' || k || '"'))
+            FROM unnest(list_filter(json_keys(after),
+                                    lambda k: list_contains(string_split(sink_columns, ','), k))) t(k)),
+           '{}') AS payload
+FROM matched WHERE sink_type IN ('kafka', 'hbase')
+"""
+
 DIM_TABLE_DDL_SQL = _CDC + """
 SELECT sink_table AS table_name, string_split(sink_columns, ',') AS columns, sink_pk AS pk, sink_extend AS extend
 FROM (SELECT *, row_number() OVER (PARTITION BY sink_table ORDER BY seq) AS rn FROM rules WHERE sink_type = 'hbase')
@@ -799,6 +823,7 @@ REFERENCE_SQL: dict[str, str] = {
     "rule_matched_changes": RULE_MATCHED_CHANGES_SQL,
     "rule_projection": RULE_PROJECTION_SQL,
     "route_split": ROUTE_SPLIT_SQL,
+    "db_route_job": DB_ROUTE_JOB_SQL,
     "dim_table_ddl": DIM_TABLE_DDL_SQL,
     "dim_user_current": DIM_USER_CURRENT_SQL,
     "dim_sku_current": DIM_SKU_CURRENT_SQL,
@@ -833,6 +858,7 @@ REFERENCE_SQL: dict[str, str] = {
     "keyword_stats_job": KEYWORD_STATS_JOB_SQL,
     "top_keywords_day": TOP_KEYWORDS_DAY_SQL,
     "page_flow_day": PAGE_FLOW_DAY_SQL,
+    "session_pages_day": SESSION_PAGES_DAY_SQL,
     "log_split_stream": LOG_SPLIT_STREAM_SQL,
     "unique_visit_stream": UNIQUE_VISIT_STREAM_SQL,
     "dim_upsert_stream": DIM_UPSERT_STREAM_SQL,

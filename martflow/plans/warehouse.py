@@ -45,7 +45,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
-    def layer(self, name: str, df: DataFrame) -> DataFrame:
+    def layer(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Hook for heavy intermediates; a layered run writes them once as tables."""
         return df
 
