@@ -60,7 +60,7 @@ def clean_logs(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("is_clean")).drop("line", "is_clean")
 
 
-def repair_new_flags(clean: DataFrame) -> DataFrame:
+def repair_new_flags(clean: DataFrame, join_claims_only: bool = False) -> DataFrame:
     """Keep ``is_new = '1'`` only on each device's first claim in ``(ts, seq)`` order.
 
     Adds ``is_new``; ``is_new_raw`` keeps the claim as sent.  Lines without a
@@ -69,14 +69,24 @@ def repair_new_flags(clean: DataFrame) -> DataFrame:
 
     The first claim per device comes from a grouped minimum, which combines
     map-side, so a device with a third of all lines costs no single task more
-    than its share.  Only claiming lines are joined back, on ``seq`` (a unique
-    key, so the join is evenly spread); all other lines are never shuffled.
+    than its share.  Lines are marked by a join on ``seq`` (a unique key, so
+    the join is evenly spread), never on the device.
+
+    ``join_claims_only`` joins just the claiming lines and passes the rest
+    through unshuffled.  That reads ``clean`` once more, so it pays off when
+    ``clean`` is a stored table (a cheap columnar scan) rather than raw JSON
+    that would be parsed again.
     """
     claiming = F.col("is_new_raw") == F.lit("1")
     claims = clean.where(claiming)
     first_claims = (claims.groupBy("mid")
                           .agg(F.min(F.struct("ts", "seq")).alias("first"))
                           .select(F.col("first.seq").alias("_first_claim_seq")))
+    if not join_claims_only:
+        marked = clean.join(first_claims, clean["seq"] == first_claims["_first_claim_seq"], "left")
+        is_new = (F.when(claiming & F.col("_first_claim_seq").isNull(), F.lit("0"))
+                   .otherwise(F.col("is_new_raw")))
+        return marked.withColumn("is_new", is_new).drop("_first_claim_seq")
     marked = (claims.join(first_claims, claims["seq"] == first_claims["_first_claim_seq"], "left")
                     .withColumn("is_new", F.when(F.col("_first_claim_seq").isNull(), F.lit("0"))
                                            .otherwise(F.lit("1")))

@@ -27,6 +27,8 @@ DAY_PARTITIONED = {"dws_visitor_stats", "dws_product_stats", "dws_province_stats
 
 
 class LayeredWarehouse(Warehouse):
+    parsed_logs_stored = True
+
     def __init__(self, spark: SparkSession, source_dir: str, layer_dir: str, **kwargs):
         super().__init__(spark, source_dir, **kwargs)
         self.layer_dir = layer_dir.rstrip("/")

@@ -45,6 +45,9 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
+    # Whether parsed logs are read from a stored table (cheap to scan twice) rather than raw JSON.
+    parsed_logs_stored = False
+
     def layer(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Hook for heavy intermediates; a layered run writes them once as tables."""
         return df
@@ -73,7 +76,8 @@ class Warehouse:
 
     @cached_property
     def repaired_logs(self) -> DataFrame:
-        return self.layer("dwd_repaired_log", logs.repair_new_flags(logs.clean_logs(self.parsed_logs)))
+        return self.layer("dwd_repaired_log", logs.repair_new_flags(
+            logs.clean_logs(self.parsed_logs), join_claims_only=self.parsed_logs_stored))
 
     @cached_property
     def pages(self) -> DataFrame:

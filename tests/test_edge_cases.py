@@ -210,3 +210,15 @@ def test_late_rows_under_watermark(spark, folder):
     write(log_lines(spark, lines), folder, "log_lines")
     got = sorted((r.seq, r.watermark_ms - BASE_MS) for r in q.late_page_views(spark, folder).collect())
     assert got == [(2, 24000), (4, 24000)]
+
+
+def test_both_repair_plans_agree(spark, data_dir):
+    import os
+
+    from martflow.operators import logs
+    from martflow.plans.warehouse import Warehouse
+    wh = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    clean = logs.clean_logs(wh.parsed_logs)
+    a = sorted(tuple(r) for r in logs.repair_new_flags(clean).select("seq", "is_new").collect())
+    b = sorted(tuple(r) for r in logs.repair_new_flags(clean, join_claims_only=True).select("seq", "is_new").collect())
+    assert a == b and len(a) > 0

@@ -90,3 +90,28 @@ def test_ingest_landing_and_routing_jobs(spark, small, tmp_path):
     assert facts == expected
     users = spark.read.parquet(latest_version(spark, f"{root}/routed/dims/dim_user_info"))
     assert users.count() == q.dim_user_current(spark, small).count()
+
+
+def test_json_view_window_counts_and_late_rows(spark, tmp_path):
+    from martflow.sources.topics import json_table_source
+    from martflow.streaming.runner import rows_dropped_by_watermark
+    src = tmp_path / "keywords"
+    src.mkdir()
+    # Three arrivals: words at 100 s, then 200 s (the watermark moves to 199 s), then one at 50 s, now late.
+    arrivals = [[("a", 100_000), ("b", 101_000)], [("a", 200_000)], [("c", 201_000)], [("late", 50_000)],
+                [("d", 300_000)]]
+    for i, rows in enumerate(arrivals):
+        path = src / f"part-{i}.json"
+        path.write_text("".join(f'{{"word": "{w}", "ts": {t}}}\n' for w, t in rows))
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))  # files are read in arrival order
+    lines = spark.readStream.format("text").option("maxFilesPerTrigger", 1).load(str(src))
+    json_table_source(lines, "word string, ts bigint", F.timestamp_millis(F.col("ts")), "searched", "1 second")
+    counts = spark.sql("SELECT window(rowtime, '10 seconds').start AS stt, word, count(*) AS ct "
+                       "FROM searched GROUP BY window(rowtime, '10 seconds'), word")
+    query = (counts.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+             .option("checkpointLocation", str(tmp_path / "ck")).outputMode("append")
+             .trigger(availableNow=True).start())
+    finish(query)
+    words = {r.word for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert {"a", "b"} <= words and "late" not in words
+    assert rows_dropped_by_watermark(query) >= 1
