@@ -420,14 +420,14 @@ def unmatched_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_latency_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order day: paid orders and the order-to-payment latency."""
     wh = _wh(spark, source_dir)
-    return shape(orders.payment_latency_day(orders.payment_latency_pairs(wh.payments, wh.facts("order_info"))),
+    return shape(orders.payment_latency_day(orders.payment_latency_pairs(wh.payments, wh.orders)),
                  [("dt", DT), ("paid_orders", B), ("avg_latency_s", DBL), ("max_latency_s", B)])
 
 
 def payment_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the order-to-payment latency per day."""
     wh = _wh(spark, source_dir)
-    pairs = orders.payment_latency_pairs(wh.payments, wh.facts("order_info"))
+    pairs = orders.payment_latency_pairs(wh.payments, wh.orders)
     return shape(approx.approx_quantiles(pairs, ["dt"], "latency_s", {"p50_s": 0.5, "p90_s": 0.9}),
                  [("dt", DT), ("p50_s", DBL), ("p90_s", DBL)])
 

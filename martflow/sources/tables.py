@@ -34,7 +34,11 @@ def spread(df: DataFrame, key: str = "seq") -> DataFrame:
     scan already has enough splits and nothing is added.  Every branch of a plan
     spreads the same scan the same way, so Spark reuses that one exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a client session that cannot report splits: leave the scan as it is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, key)

@@ -181,3 +181,43 @@ def start_routing(db_changes: DataFrame, rules_source_dir: str, out_dir: str, ch
 
     return (db_changes.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
+
+
+# ------------------------------------------------------------------ snapshot, then changes
+
+def start_snapshot_then_changes(db_changes: DataFrame, table: str, out_dir: str, checkpoint: str, trigger: dict):
+    """One table's snapshot reads, then its later changes, as one ordered change stream with positions.
+
+    The snapshot is landed as the first files of the change folder, so the file
+    source hands it over before any change, and the checkpoint keeps it from
+    being read twice.  Each micro-batch numbers its rows in ``(snapshot first,
+    seq)`` order after the running total of the batches before it; that total is
+    stored per batch id next to the rows, so a replayed batch gets the same
+    positions.
+    """
+    spark = db_changes.sparkSession
+    totals_dir = f"{out_dir}/_totals"
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        done = sorted(n for n in list_children(spark, totals_dir) if n.startswith("batch="))
+        done = [n for n in done if int(n.split("=")[1]) < batch_id]
+        offset = 0
+        if done:
+            offset = spark.read.parquet(f"{totals_dir}/{done[-1]}").first()["total"]
+        changes = cdc.normalize_changes(batch)
+        rows = cdc.snapshot_then_changes(changes).withColumn("position", F.col("position") + F.lit(offset))
+        rows = rows.persist()
+        try:
+            rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
+            total = offset + rows.count()
+            spark.createDataFrame([(total,)], "total bigint").write.mode("overwrite").parquet(
+                f"{totals_dir}/batch={batch_id:012d}")
+        finally:
+            rows.unpersist()
+
+    return (cdc.of_table(db_changes, table).writeStream.foreachBatch(number)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
+def read_snapshot_then_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/batch=*").drop("batch")

@@ -12,7 +12,7 @@ from martflow.plans import streams as st
 from martflow.plans.reference_sql import REFERENCE_SQL
 from martflow.plans.streams import StreamRun
 from martflow.sources.topics import read_topic
-from martflow.streaming.cdc import latest_version
+from martflow.streaming.cdc import latest_version, read_snapshot_then_changes, start_snapshot_then_changes
 from martflow.streaming.logs import read_output
 from martflow.streaming.runner import finish
 from tests.compare import diff
@@ -115,3 +115,24 @@ def test_json_view_window_counts_and_late_rows(spark, tmp_path):
     words = {r.word for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert {"a", "b"} <= words and "late" not in words
     assert rows_dropped_by_watermark(query) >= 1
+
+
+def test_snapshot_then_changes_stream_restarts_without_repeating(spark, small, tmp_path):
+    source = str(tmp_path / "source")
+    changes = spark.read.parquet(f"{small}/db_changes.parquet")
+    snapshot = changes.where("op = 'r'")
+    later = changes.where("op <> 'r'")
+    cut = later.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    root = str(tmp_path / "run")
+    # The snapshot lands first, then changes arrive in two parts with a restart between them.
+    snapshot.coalesce(1).write.mode("append").parquet(f"{source}/db_changes.parquet")
+    later.where(F.col("seq") < cut).coalesce(1).write.mode("append").parquet(f"{source}/db_changes.parquet")
+    run = StreamRun(spark, source, root=root, max_files_per_trigger=1)
+    out, ck = f"{root}/snap/out", f"{root}/snap/ck"
+    finish(start_snapshot_then_changes(run.stream("db_changes"), "base_trademark", out, ck, {"availableNow": True}))
+    later.where(F.col("seq") >= cut).coalesce(1).write.mode("append").parquet(f"{source}/db_changes.parquet")
+    run = StreamRun(spark, source, root=root, max_files_per_trigger=1)
+    finish(start_snapshot_then_changes(run.stream("db_changes"), "base_trademark", out, ck, {"availableNow": True}))
+    got = read_snapshot_then_changes(spark, out).select("position", "seq", "type", "before", "after")
+    only_spark, only_sql, cols = diff(got, REFERENCE_SQL["cdc_snapshot_changes_job"], small, json_cols=JSON_COLUMNS)
+    assert not only_spark and not only_sql, (cols, only_spark[:5], only_sql[:5])
