@@ -60,37 +60,44 @@ def clean_logs(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("is_clean")).drop("line", "is_clean")
 
 
+def first_claims(clean: DataFrame) -> DataFrame:
+    """Each device's first ``is_new = '1'`` claim in ``(ts, seq)`` order, as ``_first_claim_seq``.
+
+    A grouped minimum, which combines map-side, so a device with a third of all
+    lines costs no single task more than its share.  One row per device.
+    """
+    return (clean.where(F.col("is_new_raw") == F.lit("1"))
+                 .groupBy("mid")
+                 .agg(F.min(F.struct("ts", "seq")).alias("first"))
+                 .select(F.col("first.seq").alias("_first_claim_seq")))
+
+
+def mark_new_flags(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add ``is_new`` to any subset of clean lines: a claim keeps '1' only if it is its device's
+    first.  The join is on ``seq``, a unique key, so it is evenly spread."""
+    marked = rows.join(firsts, rows["seq"] == firsts["_first_claim_seq"], "left")
+    claiming = F.col("is_new_raw") == F.lit("1")
+    is_new = F.when(claiming & F.col("_first_claim_seq").isNull(), F.lit("0")).otherwise(F.col("is_new_raw"))
+    return marked.withColumn("is_new", is_new).drop("_first_claim_seq")
+
+
 def repair_new_flags(clean: DataFrame, join_claims_only: bool = False) -> DataFrame:
     """Keep ``is_new = '1'`` only on each device's first claim in ``(ts, seq)`` order.
 
     Adds ``is_new``; ``is_new_raw`` keeps the claim as sent.  Lines without a
     claim pass unchanged and do not affect later lines.  A null ``mid`` is one
-    device.
-
-    The first claim per device comes from a grouped minimum, which combines
-    map-side, so a device with a third of all lines costs no single task more
-    than its share.  Lines are marked by a join on ``seq`` (a unique key, so
-    the join is evenly spread), never on the device.
+    device.  Lines are marked by a join on ``seq``, never on the device.
 
     ``join_claims_only`` joins just the claiming lines and passes the rest
     through unshuffled.  That reads ``clean`` once more, so it pays off when
     ``clean`` is a stored table (a cheap columnar scan) rather than raw JSON
     that would be parsed again.
     """
-    claiming = F.col("is_new_raw") == F.lit("1")
-    claims = clean.where(claiming)
-    first_claims = (claims.groupBy("mid")
-                          .agg(F.min(F.struct("ts", "seq")).alias("first"))
-                          .select(F.col("first.seq").alias("_first_claim_seq")))
+    firsts = first_claims(clean)
     if not join_claims_only:
-        marked = clean.join(first_claims, clean["seq"] == first_claims["_first_claim_seq"], "left")
-        is_new = (F.when(claiming & F.col("_first_claim_seq").isNull(), F.lit("0"))
-                   .otherwise(F.col("is_new_raw")))
-        return marked.withColumn("is_new", is_new).drop("_first_claim_seq")
-    marked = (claims.join(first_claims, claims["seq"] == first_claims["_first_claim_seq"], "left")
-                    .withColumn("is_new", F.when(F.col("_first_claim_seq").isNull(), F.lit("0"))
-                                           .otherwise(F.lit("1")))
-                    .drop("_first_claim_seq"))
+        return mark_new_flags(clean, firsts)
+    claiming = F.col("is_new_raw") == F.lit("1")
+    marked = mark_new_flags(clean.where(claiming), firsts)
     others = clean.where(~F.coalesce(claiming, F.lit(False))).withColumn("is_new", F.col("is_new_raw"))
     return others.unionByName(marked)
 

@@ -17,9 +17,15 @@ from martflow.operators.logs import is_entry
 from martflow.operators.ordered import with_next_row, with_running_count, with_running_max_before
 
 VISITOR_KEYS = ["vc", "ch", "ar", "is_new"]
+# Device fields a detected visit or bounce carries; the new flag is marked afterwards.
+RAW_KEYS = ["vc", "ch", "ar", "is_new_raw"]
 VISITOR_MEASURES = ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]
 
 
+def _keys(pages: DataFrame) -> list[str]:
+    return VISITOR_KEYS if "is_new" in pages.columns else RAW_KEYS
+
+
 def unique_visits(pages: DataFrame) -> DataFrame:
     """Each device's first entry page per UTC day, smallest ``(ts, seq)`` winning.
 
@@ -27,11 +33,12 @@ def unique_visits(pages: DataFrame) -> DataFrame:
     device from landing in one task.  The winning row's device fields ride in
     the minimum, so no join back is needed.
     """
+    keys = _keys(pages)
     first = (pages.where(is_entry())
                   .groupBy("mid", ms_to_date(F.col("ts")).alias("visit_date"))
-                  .agg(F.min(F.struct("ts", "seq", *VISITOR_KEYS)).alias("f")))
+                  .agg(F.min(F.struct("ts", "seq", *keys)).alias("f")))
     return first.select(F.col("f.seq").alias("seq"), "mid", "visit_date", F.col("f.ts").alias("ts"),
-                        *[F.col(f"f.{k}").alias(k) for k in VISITOR_KEYS])
+                        *[F.col(f"f.{k}").alias(k) for k in keys])
 
 
 def bounces(pages: DataFrame, timeout_ms: int = 10_000, bucket_ms: int = 60_000) -> DataFrame:
@@ -42,13 +49,14 @@ def bounces(pages: DataFrame, timeout_ms: int = 10_000, bucket_ms: int = 60_000)
     an entry.  The successor search is split into time buckets per device
     (see :func:`with_next_row`), so a hot device spreads over many tasks.
     """
-    flagged = pages.select("seq", "mid", "ts", *VISITOR_KEYS, is_entry().alias("is_entry"))
+    keys = _keys(pages)
+    flagged = pages.select("seq", "mid", "ts", *keys, is_entry().alias("is_entry"))
     nxt = with_next_row(flagged, ["mid"], "ts", "seq", carry=["is_entry"], bucket_ms=bucket_ms)
     bounced = F.col("is_entry") & (
         F.col("next_ts").isNull()
         | (F.col("next_ts") - F.col("ts") >= F.lit(timeout_ms))
         | F.col("next_is_entry"))
-    return nxt.where(bounced).select("seq", "mid", "ts", *VISITOR_KEYS)
+    return nxt.where(bounced).select("seq", "mid", "ts", *keys)
 
 
 def visitor_measures(pages: DataFrame, visits: DataFrame, bounced: DataFrame) -> DataFrame:

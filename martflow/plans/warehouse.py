@@ -74,10 +74,17 @@ class Warehouse:
     def parsed_logs(self) -> DataFrame:
         return self.layer("ods_parsed_log", logs.parse_logs(self.log_lines))
 
+    @cached_property
+    def first_claims(self) -> DataFrame:
+        """Each device's first new-visitor claim (one row per device)."""
+        return logs.first_claims(logs.clean_logs(self.parsed_logs))
+
     @cached_property
     def repaired_logs(self) -> DataFrame:
-        return self.layer("dwd_repaired_log", logs.repair_new_flags(
-            logs.clean_logs(self.parsed_logs), join_claims_only=self.parsed_logs_stored))
+        clean = logs.clean_logs(self.parsed_logs)
+        if self.parsed_logs_stored:
+            return self.layer("dwd_repaired_log", logs.repair_new_flags(clean, join_claims_only=True))
+        return self.layer("dwd_repaired_log", logs.mark_new_flags(clean, self.first_claims))
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -101,13 +108,23 @@ class Warehouse:
         return logs.search_phrases(self.pages_unrepaired)
 
     # visits
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        """Visits or bounces found on unrepaired pages, with the repaired new flag of their line."""
+        return logs.mark_new_flags(rows, self.first_claims).drop("is_new_raw")
+
     @cached_property
     def unique_visits(self) -> DataFrame:
-        return self.layer("dwm_unique_visit", visits.unique_visits(self.pages))
+        # Found on the unrepaired pages (the flag plays no part in finding them), then marked:
+        # the raw JSON is not parsed again for the repair of every page.
+        source = self.pages if self.parsed_logs_stored else self.pages_unrepaired
+        found = visits.unique_visits(source)
+        return self.layer("dwm_unique_visit", found if self.parsed_logs_stored else self._marked(found))
 
     @cached_property
     def bounces(self) -> DataFrame:
-        return self.layer("dwm_user_jump_detail", visits.bounces(self.pages, timeout_ms=self.bounce_timeout_ms))
+        source = self.pages if self.parsed_logs_stored else self.pages_unrepaired
+        found = visits.bounces(source, timeout_ms=self.bounce_timeout_ms)
+        return self.layer("dwm_user_jump_detail", found if self.parsed_logs_stored else self._marked(found))
 
     @cached_property
     def visitor_measures(self) -> DataFrame:
