@@ -132,6 +132,22 @@ def unmatched_lines(orders: DataFrame, lines: DataFrame,
                              .alias("reason")))
 
 
+def matched_lines(joined: DataFrame) -> DataFrame:
+    """One row per matched line with the order's and the line's own columns, before any
+    dimension lookup.  The lookups are left joins on unique keys, so order-wide rows are
+    exactly these rows with more columns; jobs that need no dimension read these."""
+    return joined.select(
+        F.col("l_id").alias("detail_id"), F.col("l_order_id").alias("order_id"),
+        F.col("l_sku_id").alias("sku_id"), F.col("l_sku_name").alias("line_sku_name"),
+        *[F.col(f"l_{c}").alias(c) for c in LINE_COLUMNS],
+        *[F.col(f"o_{c}").alias(c) for c in ORDER_COLUMNS],
+        F.lit(None).cast("decimal(16,2)").alias("split_feight_fee"),
+        F.col("o_expire_time").alias("expire_time"), F.col("o_create_time").alias("create_time"),
+        F.col("o_operate_time").alias("operate_time"), F.col("o_create_date").alias("create_date"),
+        F.col("o_create_hour").alias("create_hour"), F.col("o_create_ts").alias("create_ts"),
+        *([F.col("o_rowtime").alias("rowtime")] if "o_rowtime" in joined.columns else []))
+
+
 def order_wide(joined: DataFrame, users: DataFrame, provinces: DataFrame, skus: DataFrame,
                spus: DataFrame, trademarks: DataFrame, categories: DataFrame,
                as_of_ms: int) -> DataFrame:
@@ -141,15 +157,7 @@ def order_wide(joined: DataFrame, users: DataFrame, provinces: DataFrame, skus:
     three times are the order's.  The SKU's name replaces the line's when it is
     not null.  ``create_ts`` (the order's event time) is kept for windowing.
     """
-    base = joined.select(
-        F.col("l_id").alias("detail_id"), F.col("l_order_id").alias("order_id"),
-        F.col("l_sku_id").alias("sku_id"), F.col("l_sku_name").alias("line_sku_name"),
-        *[F.col(f"l_{c}").alias(c) for c in LINE_COLUMNS],
-        *[F.col(f"o_{c}").alias(c) for c in ORDER_COLUMNS],
-        F.lit(None).cast("decimal(16,2)").alias("split_feight_fee"),
-        F.col("o_expire_time").alias("expire_time"), F.col("o_create_time").alias("create_time"),
-        F.col("o_operate_time").alias("operate_time"), F.col("o_create_date").alias("create_date"),
-        F.col("o_create_hour").alias("create_hour"), F.col("o_create_ts").alias("create_ts"))
+    base = matched_lines(joined).drop("rowtime")
     x = lookup(base, users.select("id", "gender",
                                   age_in_365_day_years(F.col("birthday"), as_of_ms).alias("age")),
                "user_id", {"gender": "user_gender", "age": "user_age"})
@@ -202,6 +210,18 @@ def payment_wide(payments: DataFrame, wide: DataFrame,
     return j.select(*PAYMENT_WIDE_COLUMNS, "pay_ts")
 
 
+def paid_lines(payments: DataFrame, lines: DataFrame,
+               lower_ms: int = PAYMENT_JOIN_LOWER_MS, upper_ms: int = PAYMENT_JOIN_UPPER_MS) -> DataFrame:
+    """The (payment, line) pairs of the payment join with only what product measures need:
+    payment_id, order_id, sku_id, order_price and the payment time ``pay_ts``."""
+    p = payment_rows(payments).select(F.col("id").alias("payment_id"), F.col("order_id").alias("p_order_id"),
+                                      "pay_ts")
+    w = lines.select("order_id", "sku_id", "order_price", "create_ts")
+    cond = (F.col("p_order_id") == F.col("order_id")) & interval_condition(
+        F.col("pay_ts"), F.col("create_ts"), lower_ms, upper_ms)
+    return p.join(w, cond, "inner").select("payment_id", "order_id", "sku_id", "order_price", "pay_ts")
+
+
 def unmatched_payments(payments: DataFrame, wide: DataFrame,
                        lower_ms: int = PAYMENT_JOIN_LOWER_MS, upper_ms: int = PAYMENT_JOIN_UPPER_MS) -> DataFrame:
     """Payments joining no order-wide row: ``no_order`` when no row has the order id, else ``out_of_range``."""

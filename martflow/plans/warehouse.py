@@ -209,6 +209,15 @@ class Warehouse:
             self.line_order_join, self.users, self.provinces, self.skus, self.spus, self.trademarks,
             self.categories, self.as_of_ms))
 
+    @cached_property
+    def matched_lines(self) -> DataFrame:
+        """Matched order lines without dimension columns (same rows as the order-wide rows)."""
+        return orders.matched_lines(self.line_order_join)
+
+    @cached_property
+    def paid_lines(self) -> DataFrame:
+        return orders.paid_lines(self.payments, self.matched_lines)
+
     @cached_property
     def payment_wide(self) -> DataFrame:
         return self.layer("dwm_payment_wide", orders.payment_wide(self.payments, self.order_wide))
@@ -220,8 +229,9 @@ class Warehouse:
 
     @cached_property
     def product_fact_measures(self) -> DataFrame:
-        return products.fact_measures(self.facts("favor_info"), self.facts("cart_info"), self.order_wide,
-                                      self.payment_wide, self.facts("order_refund_info"),
+        # Measures need no dimension columns, so they read the matched lines, not order-wide rows.
+        return products.fact_measures(self.facts("favor_info"), self.facts("cart_info"), self.matched_lines,
+                                      self.paid_lines, self.facts("order_refund_info"),
                                       self.facts("comment_info"))
 
     @cached_property
