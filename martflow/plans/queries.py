@@ -413,7 +413,7 @@ def payment_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments that join no order-wide row, with the reason."""
     wh = _wh(spark, source_dir)
-    return shape(orders.unmatched_payments(wh.payments, wh.order_wide),
+    return shape(orders.unmatched_payments(wh.payments, wh.matched_lines),
                  [("payment_id", B), ("order_id", B), ("reason", S)])
 
 
@@ -453,14 +453,14 @@ def province_payment_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_province_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct orders per province and day."""
-    wide = _wh(spark, source_dir).order_wide.withColumn("dt", logs.event_date("create_ts"))
+    wide = _wh(spark, source_dir).matched_lines.withColumn("dt", logs.event_date("create_ts"))
     return shape(approx.approx_distinct(wide, ["dt", "province_id"], "order_id", "orders_est"),
                  [("dt", DT), ("province_id", B), ("orders_est", DBL)])
 
 
 def approx_sku_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct buying users per SKU over the whole period."""
-    wide = _wh(spark, source_dir).order_wide
+    wide = _wh(spark, source_dir).matched_lines
     return shape(approx.approx_distinct(wide, ["sku_id"], "user_id", "buyers_est"),
                  [("sku_id", B), ("buyers_est", DBL)])
 
@@ -483,7 +483,7 @@ def product_fact_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_orders_per_sku_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct orders per SKU and ten-second window."""
-    return shape(products.distinct_orders_per_sku_window(_wh(spark, source_dir).order_wide),
+    return shape(products.distinct_orders_per_sku_window(_wh(spark, source_dir).matched_lines),
                  [("stt", S), ("edt", S), ("sku_id", B), ("order_ct", B)])
 
 
