@@ -381,14 +381,15 @@ def order_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_wide_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order-wide rows rebuilt by merging an order-side and a line-side partial row per line."""
-    wide = _wh(spark, source_dir).order_wide
+    wh = _wh(spark, source_dir)
+    wide = wh.order_wide
     order_side = [c for c in ORDER_WIDE_COLUMNS if c not in ("order_price", "sku_num", "split_activity_amount",
                                                              "split_coupon_amount", "split_total_amount")]
     line_side = ["detail_id", "order_id", "sku_id", "order_price", "sku_num", "split_activity_amount",
                  "split_coupon_amount", "split_total_amount"]
     primary = wide.select(*[F.col(c) if c in order_side else F.lit(None).cast(_WIDE_TYPES[c]).alias(c)
                             for c in ORDER_WIDE_COLUMNS])
-    secondary = wide.select(*line_side)
+    secondary = wh.matched_lines.select(*line_side)
     return shape(orders.merge_wide_rows(primary, secondary, "detail_id"), ORDER_WIDE_SPEC)
 
 

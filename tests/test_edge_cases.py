@@ -222,3 +222,11 @@ def test_both_repair_plans_agree(spark, data_dir):
     a = sorted(tuple(r) for r in logs.repair_new_flags(clean).select("seq", "is_new").collect())
     b = sorted(tuple(r) for r in logs.repair_new_flags(clean, join_claims_only=True).select("seq", "is_new").collect())
     assert a == b and len(a) > 0
+
+
+def test_merged_partial_rows_rebuild_order_wide_rows(spark, data_dir):
+    import os
+    source = os.path.join(data_dir, "sf0.001")
+    merged = sorted(tuple(str(v) for v in r) for r in q.order_wide_merge(spark, source).collect())
+    wide = sorted(tuple(str(v) for v in r) for r in q.order_wide_job(spark, source).collect())
+    assert merged == wide and merged
