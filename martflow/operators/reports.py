@@ -95,12 +95,14 @@ def hourly_visitors(stats: DataFrame) -> DataFrame:
                         F.sum("uj_ct").cast("bigint").alias("uj_ct"),
                         F.sum(F.when(F.col("is_new") == F.lit("1"), F.col("uv_ct")).otherwise(F.lit(0)))
                          .cast("bigint").alias("new_uv")))
-    days = per_hour.select("dt").distinct()
-    hours = days.select("dt", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")).select(
-        "dt", F.lpad(F.col("h").cast("string"), 2, "0").alias("hr"))
-    j = hours.join(per_hour, ["dt", "hr"], "left")
-    return j.select("dt", "hr", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                  for c in ("uv_ct", "pv_ct", "uj_ct", "new_uv")])
+    # At most 24 hours per day: a per-day map fills the missing hours without a join.
+    per_day = per_hour.groupBy("dt").agg(F.map_from_entries(F.collect_list(
+        F.struct("hr", F.struct("uv_ct", "pv_ct", "uj_ct", "new_uv")))).alias("m"))
+    hours = per_day.select("dt", "m", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")).select(
+        "dt", F.lpad(F.col("h").cast("string"), 2, "0").alias("hr"), "m")
+    value = F.col("m")[F.col("hr")]
+    return hours.select("dt", "hr", *[F.coalesce(value[c], F.lit(0)).cast("bigint").alias(c)
+                                      for c in ("uv_ct", "pv_ct", "uj_ct", "new_uv")])
 
 
 def day_sum(stats: DataFrame, measure: str) -> DataFrame:
