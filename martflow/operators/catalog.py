@@ -35,6 +35,10 @@ IMAGE_FIELDS: dict[str, list[tuple[str, str]]] = {
         ("id", "bigint"), ("user_id", "bigint"), ("sku_id", "bigint"), ("order_id", "bigint"),
         ("appraise", "string"), ("create_time", "string"),
     ],
+    "order_status_log": [("id", "bigint"), ("order_id", "bigint"), ("order_status", "string"),
+                         ("operate_time", "string")],
+    "coupon_use": [("id", "bigint"), ("coupon_id", "bigint"), ("user_id", "bigint"), ("order_id", "bigint"),
+                   ("coupon_status", "string"), ("get_time", "string")],
     "user_info": [
         ("id", "bigint"), ("login_name", "string"), ("nick_name", "string"), ("name", "string"),
         ("user_level", "string"), ("birthday", "string"), ("gender", "string"),

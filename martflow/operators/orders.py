@@ -270,3 +270,18 @@ def merge_wide_rows(primary: DataFrame, secondary: DataFrame, key: str = "detail
     j = primary.join(s, primary[key] == s["_k"], "left")
     return j.select(key, *[(F.coalesce(F.col(c), F.col(f"_s_{c}")) if c in secondary.columns else F.col(c)).alias(c)
                            for c in cols])
+
+
+def status_changes_day(status_log: DataFrame) -> DataFrame:
+    """Per UTC day of the change and new status: status changes and distinct orders reaching it."""
+    return (status_log.where(parse_time_ms(F.col("operate_time")).isNotNull())
+                      .groupBy(ms_to_date(parse_time_ms(F.col("operate_time"))).alias("dt"), "order_status")
+                      .agg(F.count(F.lit(1)).alias("changes"), F.countDistinct("order_id").alias("orders")))
+
+
+def coupon_use_day(coupon_use: DataFrame) -> DataFrame:
+    """Per UTC day the coupon was taken and coupon status: uses, distinct users and distinct orders."""
+    return (coupon_use.where(parse_time_ms(F.col("get_time")).isNotNull())
+                      .groupBy(ms_to_date(parse_time_ms(F.col("get_time"))).alias("dt"), "coupon_status")
+                      .agg(F.count(F.lit(1)).alias("uses"), F.countDistinct("user_id").alias("users"),
+                           F.countDistinct("order_id").alias("orders")))

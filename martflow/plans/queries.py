@@ -418,6 +418,18 @@ def unmatched_payments(spark: SparkSession, source_dir: str) -> DataFrame:
                  [("payment_id", B), ("order_id", B), ("reason", S)])
 
 
+def order_status_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and order status: status changes logged and distinct orders reaching the status."""
+    return shape(orders.status_changes_day(_wh(spark, source_dir).facts("order_status_log")),
+                 [("dt", DT), ("order_status", S), ("changes", B), ("orders", B)])
+
+
+def coupon_use_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and coupon status: coupon uses, distinct users and distinct orders."""
+    return shape(orders.coupon_use_day(_wh(spark, source_dir).facts("coupon_use")),
+                 [("dt", DT), ("coupon_status", S), ("uses", B), ("users", B), ("orders", B)])
+
+
 def payment_latency_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order day: paid orders and the order-to-payment latency."""
     wh = _wh(spark, source_dir)

@@ -475,6 +475,23 @@ SELECT id AS payment_id, order_id, pay_ts AS event_ms, used_fallback FROM paymen
 """
 
 
+ORDER_STATUS_DAY_SQL = f"""
+SELECT CAST(try_strptime(operate_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS dt, order_status,
+  count(*)::BIGINT AS changes, count(DISTINCT order_id)::BIGINT AS orders
+FROM ({_facts('order_status_log', [('order_id', 'BIGINT'), ('order_status', 'VARCHAR'), ('operate_time', 'VARCHAR')])})
+WHERE try_strptime(operate_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY ALL
+"""
+
+COUPON_USE_DAY_SQL = f"""
+SELECT CAST(try_strptime(get_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS dt, coupon_status,
+  count(*)::BIGINT AS uses, count(DISTINCT user_id)::BIGINT AS users, count(DISTINCT order_id)::BIGINT AS orders
+FROM ({_facts('coupon_use', [('user_id', 'BIGINT'), ('order_id', 'BIGINT'), ('coupon_status', 'VARCHAR'),
+                             ('get_time', 'VARCHAR')])})
+WHERE try_strptime(get_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY ALL
+"""
+
 # Order-wide and payment-wide rows with their dimension lookups.
 _AS_OF_MS = 1775779200000  # 2026-04-10 00:00:00 UTC
 _WIDE_CTES = _ORDER_CTES + f""",
@@ -837,6 +854,8 @@ REFERENCE_SQL: dict[str, str] = {
     "order_line_join_exclusive": ORDER_LINE_JOIN_EXCLUSIVE_SQL,
     "unmatched_order_lines": UNMATCHED_ORDER_LINES_SQL,
     "payment_event_time": PAYMENT_EVENT_TIME_SQL,
+    "order_status_day": ORDER_STATUS_DAY_SQL,
+    "coupon_use_day": COUPON_USE_DAY_SQL,
     "order_wide_job": ORDER_WIDE_JOB_SQL,
     "payment_wide_job": PAYMENT_WIDE_JOB_SQL,
     "unmatched_payments": UNMATCHED_PAYMENTS_SQL,
