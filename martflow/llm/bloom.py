@@ -95,3 +95,16 @@ def maybe_member(hashes: DataFrame) -> Callable[[Column], Column]:
 def maybe_repeated(hashes: DataFrame) -> Callable[[Column], Column]:
     """A test that is true for every hash that occurs more than once, and for few others."""
     return _test(hashes, repeated=True)
+
+
+def drop_ids(docs: DataFrame, dropped: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose id is in the one column of ``dropped``.
+
+    Only rows that the filter can't clear are shuffled to be compared.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("key"))
+    ids = dropped.toDF("dropped")
+    test = maybe_member(ids.select(F.xxhash64("dropped")))
+    suspect = test(F.xxhash64("key"))
+    kept = rows.where(suspect).join(ids, F.col("key") == F.col("dropped"), "left_anti")
+    return rows.where(~suspect).union(kept).select("row.*")

@@ -10,9 +10,10 @@ from martflow.session import run_folder, ship_package
 def prepare(spark: SparkSession) -> None:
     """Make the package importable by Python workers and keep their batches small.
 
-    Texts can be very long, so a batch holds at most 2,048 rows.
+    Texts can be very long, so a batch holds at most 2,048 rows and about 16 MB.
     """
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2048")
 
 

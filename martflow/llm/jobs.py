@@ -6,10 +6,12 @@ per document, page, piece or match, with digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import copies, lexicon, packing, passages, simhash
+from martflow.llm import (copies, language, lexicon, licenses, metric_tree, packing, pagetext, passages, quality,
+                          simhash)
+from martflow.llm.frames import stored
 from martflow.llm.tokens import default_tokenizer
 from martflow.sources.tables import read_table
 
@@ -49,3 +51,51 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return passages.remove_repeats(documents).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pagetext.main_text(read_table(spark, source_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every vector whose id is divisible by 20."""
+    return metric_tree.top_k(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def _fold(parts: int) -> Column:
+    """A fixed part of the documents, by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability that a document is good; a fifth of the labels is held out from training."""
+    held_out = _fold(5) == 0
+    stats = stored(quality.document_statistics(read_table(spark, source_dir, "documents")), "statistics")
+    labels = read_table(spark, source_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    score = quality.score(F.col("stats"), quality.fit(stats.join(labels, "doc_id")))
+    return stats.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def identify_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` with the struct ``language``, learned from two thirds of them."""
+    return language.predict(docs, language.fit(docs.where(_fold(3) != 1)))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document; a third of the documents is held out from training."""
+    return identify_languages(read_table(spark, source_dir, "documents")).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the licences that its paragraphs name, and the probability of the surest."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = licenses.find_notices(documents).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("license")).alias("licenses"), F.max("score").alias("score"),
+        F.count("*").alias("n_notices"))
+    return documents.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"), "score",
+        F.coalesce("n_notices", F.lit(0)).alias("n_notices"))
