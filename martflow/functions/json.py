@@ -1,19 +1,16 @@
 """JSON schemas of the raw inputs and helpers to read them.
 
-Log lines are parsed once with ``from_json``; a line that is not one JSON
-object lands in the corrupt-record column, which is how dirty lines are found
-without a second parse.  Change images are parsed per table with only the
+Log lines are parsed once with ``from_json``, numbers as text, so that a field of
+an unexpected type never makes a whole line count as dirty.  Change images are parsed per table with only the
 fields a job needs, so Catalyst can prune the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
-
 COMMON = T.StructType([
     T.StructField("ar", T.StringType()),
     T.StructField("ba", T.StringType()),
@@ -27,7 +24,7 @@ COMMON = T.StructType([
 ])
 
 PAGE = T.StructType([
-    T.StructField("during_time", T.LongType()),
+    T.StructField("during_time", T.StringType()),
     T.StructField("item", T.StringType()),
     T.StructField("item_type", T.StringType()),
     T.StructField("last_page_id", T.StringType()),
@@ -39,16 +36,16 @@ DISPLAY = T.StructType([
     T.StructField("display_type", T.StringType()),
     T.StructField("item", T.StringType()),
     T.StructField("item_type", T.StringType()),
-    T.StructField("order", T.LongType()),
-    T.StructField("pos_id", T.LongType()),
+    T.StructField("order", T.StringType()),
+    T.StructField("pos_id", T.StringType()),
 ])
 
 START = T.StructType([
     T.StructField("entry", T.StringType()),
-    T.StructField("loading_time", T.LongType()),
-    T.StructField("open_ad_id", T.LongType()),
-    T.StructField("open_ad_ms", T.LongType()),
-    T.StructField("open_ad_skip_ms", T.LongType()),
+    T.StructField("loading_time", T.StringType()),
+    T.StructField("open_ad_id", T.StringType()),
+    T.StructField("open_ad_ms", T.StringType()),
+    T.StructField("open_ad_skip_ms", T.StringType()),
 ])
 
 # ``start`` is kept as its JSON text: a launch is any line whose start is
@@ -59,19 +56,42 @@ LOG_LINE = T.StructType([
     T.StructField("page", PAGE),
     T.StructField("displays", T.ArrayType(DISPLAY)),
     T.StructField("display", T.ArrayType(DISPLAY)),
-    T.StructField("ts", T.LongType()),
-    T.StructField(CORRUPT, T.StringType()),
+    T.StructField("ts", T.StringType()),
 ])
 
+# Closes the list that a line is read in; it is only found if the line was one whole JSON value.
+_END = T.StructField("end_of_line", T.StringType())
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
-def parse_log_line(line: Column) -> Column:
-    """Parse a log line; malformed text, arrays and scalars fill the corrupt column."""
-    return F.from_json(line, LOG_LINE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
+def read_log_lines(lines: DataFrame) -> DataFrame:
+    """Add ``j``, the fields of each ``line`` that is one JSON object, and null for any other.
 
-def is_json_object(parsed: Column, line: Column) -> Column:
-    """True when ``line`` is non-null and parsed as exactly one JSON object."""
-    return line.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    ``from_json`` ignores what follows a value, so a line is read as the first
+    of two list elements, the second being a known mark.  Objects whose fields
+    have other shapes than expected are rare; they are read again field by
+    field, and only the misshapen ones are null.
+    """
+    listed = F.from_json(F.concat(F.lit("["), "line", F.lit(',{"end_of_line":"1"}]')),
+                         T.ArrayType(T.StructType([*LOG_LINE, _END])), _STRICT)
+    texts = F.from_json(F.concat(F.lit("["), "line", F.lit(",0]")), T.ArrayType(T.StringType()), _STRICT)
+    whole = (F.size("listed") == 2) & F.col("listed")[0].isNotNull() & (F.col("listed")[1]["end_of_line"] == "1")
+    an_object = (F.size("texts") == 2) & F.col("texts")[0].startswith("{") & (F.col("texts")[1] == "0")
+    by_field = F.from_json("line", T.StructType([T.StructField(field.name, T.StringType()) for field in LOG_LINE]))
+    fields = [F.from_json(F.col("fields")[field.name], field.dataType) if isinstance(
+        field.dataType, (T.StructType, T.ArrayType)) else F.col("fields")[field.name] for field in LOG_LINE]
+    return (lines.withColumn("listed", listed).withColumn("whole", F.coalesce(whole, F.lit(False)))
+            .withColumn("texts", F.when(~F.col("whole"), texts))
+            .withColumn("fields", F.when(F.coalesce(an_object, F.lit(False)), by_field))
+            .withColumn("j", F.when(F.col("whole"), F.struct(*(F.col("listed")[0][f.name].alias(f.name) for f in LOG_LINE)))
+                        .when(F.col("fields").isNotNull(),
+                              F.struct(*(value.alias(f.name) for value, f in zip(fields, LOG_LINE)))))
+            .drop("listed", "whole", "texts", "fields"))
+
+
+def whole_number(value: Column) -> Column:
+    """A number that may have come quoted or with a fraction, which is cut off; null if it is none."""
+    return value.try_cast("decimal(38,6)").try_cast("bigint")
 
 
 def image_struct(fields: list[tuple[str, str]]) -> T.StructType:

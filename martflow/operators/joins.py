@@ -1,26 +1,9 @@
-"""Join helpers: checked broadcasts, lookups and the interval join."""
+"""Join helpers: lookups and the interval join."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
-
-# Largest row count a lookup side may have to be broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``small`` only after checking its size; otherwise leave it to a shuffle join.
-
-    The side is persisted first so that the count and the join read it once.
-    Growing tables should not come here: adaptive execution already turns a
-    shuffle join into a broadcast when the runtime size is small.
-    """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
 
 
 def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, columns: dict[str, str],

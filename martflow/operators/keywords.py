@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from martflow.functions.text import HAN_RUN, SEARCH_SOURCE, TOKEN_RUN
 from martflow.functions.timefmt import emit_time_ms, format_ts, rowtime
-from martflow.operators.joins import bounded_broadcast
 
 _RUN_SPLIT = TOKEN_RUN[1:-1]  # the same alternation, without the capture group
 
@@ -44,11 +43,11 @@ def phrase_runs(phrases: DataFrame, text_col: str = "phrase") -> DataFrame:
 def dictionary_index(word_dict: DataFrame) -> DataFrame:
     """Dictionary words keyed by their first character, for occurrence search."""
     words = word_dict.where(F.col("word").isNotNull() & (F.length("word") > 0)).select("word")
-    return bounded_broadcast(words.select(
+    return words.select(
         F.col("word").alias("dict_word"),
         F.lower(F.col("word")).alias("_match"),
         F.substring(F.lower(F.col("word")), 1, 1).alias("_first"),
-        F.length(F.col("word")).alias("wlen")))
+        F.length(F.col("word")).alias("wlen"))
 
 
 def han_positions(runs: DataFrame, text_col: str = "phrase") -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.json import START, is_json_object, parse_log_line
+from martflow.functions.json import START, read_log_lines, whole_number
 from martflow.functions.timefmt import ms_to_date
 
 # Columns of the typed page-view log, the input of the visitor and product jobs.
@@ -25,10 +25,10 @@ PAGE_LOG_COLUMNS = ["seq", "mid", "uid", "is_new", "vc", "ch", "ar", "page_id",
 def parse_logs(log_lines: DataFrame) -> DataFrame:
     """One row per received line: ``seq``, ``line``, ``is_clean`` and the typed fields.
 
-    The line is parsed once.  Fields of dirty lines are null.
+    Fields of dirty lines are null.
     """
-    parsed = log_lines.select("seq", "line", parse_log_line(F.col("line")).alias("j"))
-    clean = is_json_object(F.col("j"), F.col("line"))
+    parsed = read_log_lines(log_lines.select("seq", "line"))
+    clean = F.col("j").isNotNull()
     start = F.col("j.start")
     return parsed.select(
         "seq", "line",
@@ -45,9 +45,9 @@ def parse_logs(log_lines: DataFrame) -> DataFrame:
         F.col("j.page.last_page_id").alias("last_page_id"),
         F.col("j.page.item").alias("item"),
         F.col("j.page.item_type").alias("item_type"),
-        F.col("j.page.during_time").alias("during_time"),
+        whole_number(F.col("j.page.during_time")).alias("during_time"),
         F.coalesce(F.col("j.displays"), F.col("j.display")).alias("displays"),
-        F.col("j.ts").alias("ts"),
+        whole_number(F.col("j.ts")).alias("ts"),
     )
 
 
@@ -126,8 +126,8 @@ def start_logs(launches: DataFrame) -> DataFrame:
     return launches.select(
         "seq", "mid", "is_new", "vc", "ch", "ar",
         start["entry"].alias("entry"),
-        start["loading_time"].alias("loading_time"),
-        start["open_ad_id"].alias("open_ad_id"),
+        whole_number(start["loading_time"]).alias("loading_time"),
+        whole_number(start["open_ad_id"]).alias("open_ad_id"),
         "ts")
 
 
@@ -139,8 +139,8 @@ def display_impressions(pages: DataFrame) -> DataFrame:
                          F.col("d.display_type").alias("display_type"),
                          F.col("d.item").alias("item"),
                          F.col("d.item_type").alias("item_type"),
-                         F.col("d.order").alias("display_order"),
-                         F.col("d.pos_id").alias("pos_id")))
+                         whole_number(F.col("d.order")).alias("display_order"),
+                         whole_number(F.col("d.pos_id")).alias("pos_id")))
 
 
 def is_entry(last_page_id=None):

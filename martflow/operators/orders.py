@@ -18,7 +18,7 @@ from martflow.functions.timefmt import (age_in_365_day_years, event_time_ms, for
                                         ms_to_date, parse_time_ms)
 from martflow.operators.catalog import fields
 from martflow.operators.cdc import of_table
-from martflow.operators.joins import bounded_broadcast, interval_condition, lookup
+from martflow.operators.joins import interval_condition, lookup
 
 LINE_JOIN_LOWER_MS = -5_000
 LINE_JOIN_UPPER_MS = 5_000
@@ -161,15 +161,15 @@ def order_wide(joined: DataFrame, users: DataFrame, provinces: DataFrame, skus:
     x = lookup(base, users.select("id", "gender",
                                   age_in_365_day_years(F.col("birthday"), as_of_ms).alias("age")),
                "user_id", {"gender": "user_gender", "age": "user_age"})
-    x = lookup(x, bounded_broadcast(provinces), "province_id",
+    x = lookup(x, provinces, "province_id",
                {"name": "province_name", "area_code": "province_area_code",
                 "iso_code": "province_iso_code", "iso_3166_2": "province_3166_2_code"})
     x = lookup(x, skus, "sku_id", {"sku_name": "dim_sku_name", "spu_id": "spu_id", "tm_id": "tm_id",
                                    "category3_id": "category3_id"})
     x = x.withColumn("sku_name", F.coalesce(F.col("dim_sku_name"), F.col("line_sku_name")))
     x = lookup(x, spus, "spu_id", {"spu_name": "spu_name"})
-    x = lookup(x, bounded_broadcast(trademarks), "tm_id", {"tm_name": "tm_name"})
-    x = lookup(x, bounded_broadcast(categories), "category3_id", {"name": "category3_name"})
+    x = lookup(x, trademarks, "tm_id", {"tm_name": "tm_name"})
+    x = lookup(x, categories, "category3_id", {"name": "category3_name"})
     return x.select(*ORDER_WIDE_COLUMNS, "create_ts")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.timefmt import format_ts, ms_to_date, parse_time_ms, rowtime
 from martflow.operators.catalog import APPRAISE_GOOD
-from martflow.operators.joins import bounded_broadcast, lookup
+from martflow.operators.joins import lookup
 from martflow.operators.visits import with_rowtime
 
 COUNTS = ["display_ct", "click_ct", "favor_ct", "cart_ct", "order_sku_num", "comment_ct", "good_comment_ct"]
@@ -129,8 +129,8 @@ def enrich_product_stats(stats: DataFrame, skus: DataFrame, spus: DataFrame, tra
     x = lookup(stats, skus, "sku_id", {"sku_name": "sku_name", "price": "sku_price", "spu_id": "spu_id",
                                        "tm_id": "tm_id", "category3_id": "category3_id"})
     x = lookup(x, spus, "spu_id", {"spu_name": "spu_name"})
-    x = lookup(x, bounded_broadcast(trademarks), "tm_id", {"tm_name": "tm_name"})
-    x = lookup(x, bounded_broadcast(categories), "category3_id", {"name": "category3_name"})
+    x = lookup(x, trademarks, "tm_id", {"tm_name": "tm_name"})
+    x = lookup(x, categories, "category3_id", {"name": "category3_name"})
     return x.select(*PRODUCT_STATS_COLUMNS)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.json import image_keys, project_image
-from martflow.operators.joins import bounded_broadcast
 
 FACT_SINK = "kafka"
 DIM_SINK = "hbase"
@@ -45,12 +44,11 @@ def drop_deletes(changes: DataFrame) -> DataFrame:
 def match_rules(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Attach the rule keyed by ``(table_name, type)``; the rule columns are null without one.
 
-    The rule table is small and does not grow with traffic; it is broadcast
-    after a size check.
+    The rules are read anew by every query, so a change takes effect at once.
     """
-    r = bounded_broadcast(rules.select(
+    r = rules.select(
         F.col("source_table").alias("_rt"), F.col("operate_type").alias("_ro"),
-        "sink_type", "sink_table", "sink_columns", "sink_pk", "sink_extend"))
+        "sink_type", "sink_table", "sink_columns", "sink_pk", "sink_extend")
     cond = (F.col("table_name") == F.col("_rt")) & (F.col("type") == F.col("_ro"))
     return changes.join(r, cond, "left").drop("_rt", "_ro")
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from martflow.operators import cdc
 from martflow.plans.warehouse import Warehouse
-from martflow.sources.tables import spread
 from martflow.sources.topics import path_exists
 
 # Layers partitioned by UTC day when written; the rest are small or keyed otherwise.
@@ -37,7 +36,7 @@ class LayeredWarehouse(Warehouse):
     def db_changes(self) -> DataFrame:
         """Raw change records stored once partitioned by table, so every fact and dimension
         read scans only its own table's partition."""
-        return self.layer("ods_db_changes", cdc.by_table(spread(self.table("db_changes"))),
+        return self.layer("ods_db_changes", cdc.by_table(self.table("db_changes")),
                           partition_by="table_name")
 
     def layer(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:

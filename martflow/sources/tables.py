@@ -24,21 +24,3 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table of ``source_dir``."""
     return spark.read.parquet(table_path(source_dir, name))
-
-
-def spread(df: DataFrame, key: str = "seq") -> DataFrame:
-    """Hash-partition ``df`` by ``key`` across the session's cores when it arrives in fewer splits.
-
-    A raw table stored as one large row group is read by one task, so its JSON
-    would be parsed on one core.  With many input files (the cluster case) the
-    scan already has enough splits and nothing is added.  Every branch of a plan
-    spreads the same scan the same way, so Spark reuses that one exchange.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a client session that cannot report splits: leave the scan as it is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, key)
