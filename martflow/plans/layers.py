@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators import cdc
 from martflow.plans.warehouse import Warehouse
+from martflow.session import run_folder
 from martflow.sources.topics import path_exists
 
 # Layers partitioned by UTC day when written; the rest are small or keyed otherwise.
@@ -48,10 +49,25 @@ class LayeredWarehouse(Warehouse):
             if partition_by:
                 writer = writer.partitionBy(partition_by)
             writer.parquet(path)
-        out = self.spark.read.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
         return out.drop("dt") if name in DAY_PARTITIONED else out
 
 
+class OncePerRun(LayeredWarehouse):
+    """Reads the raw JSON once: parsed logs and changes by table are stored when first used.
+
+    Each instance has a fresh folder, so its results follow the input as it is.
+    """
+
+    STORED = frozenset({"ods_parsed_log", "dwd_repaired_log", "ods_db_changes"})
+
+    def __init__(self, spark: SparkSession, source_dir: str, **kwargs):
+        super().__init__(spark, source_dir, run_folder(spark, "raw_once"), **kwargs)
+
+    def layer(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        return super().layer(name, df, partition_by) if name in self.STORED else df
+
+
 def build_layers(spark: SparkSession, source_dir: str, layer_dir: str) -> LayeredWarehouse:
     """Write every layer of the warehouse for the raw tables of ``source_dir``."""
     wh = LayeredWarehouse(spark, source_dir, layer_dir)

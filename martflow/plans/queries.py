@@ -15,6 +15,7 @@ from martflow.operators import (approx, cdc, dims, keywords, logs, orders, produ
                                 rules, visits)
 from martflow.operators.orders import ORDER_WIDE_COLUMNS, PAYMENT_WIDE_COLUMNS
 from martflow.operators.products import PRODUCT_STATS_COLUMNS
+from martflow.plans.layers import OncePerRun
 from martflow.plans.warehouse import Warehouse, shape
 
 B, I, S, D, DT, BOOL, DBL = "bigint", "int", "string", "decimal(16,2)", "date", "boolean", "double"
@@ -50,6 +51,11 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, source_dir)
 
 
+def _stored(spark: SparkSession, source_dir: str) -> Warehouse:
+    """For jobs that combine several parts of the raw logs or changes."""
+    return OncePerRun(spark, source_dir)
+
+
 # ---------------------------------------------------------------- app logs
 
 def raw_log_landing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,18 +75,18 @@ def log_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_flag_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every clean line's new-visitor claim, and the claim after the repair."""
-    return shape(logs.new_flag_repair(_wh(spark, source_dir).repaired_logs),
+    return shape(logs.new_flag_repair(_stored(spark, source_dir).repaired_logs),
                  [("seq", B), ("mid", S), ("is_new_raw", S), ("is_new", S)])
 
 
 def page_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed page-view log with repaired new-visitor flags."""
-    return shape(logs.page_logs(_wh(spark, source_dir).pages), PAGE_LOG_SPEC)
+    return shape(logs.page_logs(_stored(spark, source_dir).pages), PAGE_LOG_SPEC)
 
 
 def start_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     """App launch logs with device fields and launch details."""
-    return shape(logs.start_logs(_wh(spark, source_dir).launches),
+    return shape(logs.start_logs(_stored(spark, source_dir).launches),
                  [("seq", B), ("mid", S), ("is_new", S), ("vc", S), ("ch", S), ("ar", S), ("entry", S),
                   ("loading_time", B), ("open_ad_id", B), ("ts", B)])
 
@@ -107,29 +113,29 @@ def search_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unique_visit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each device's first entry page per UTC day."""
-    return shape(_wh(spark, source_dir).unique_visits, [("seq", B), ("mid", S), ("visit_date", DT), ("ts", B)])
+    return shape(_stored(spark, source_dir).unique_visits, [("seq", B), ("mid", S), ("visit_date", DT), ("ts", B)])
 
 
 def user_jump_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bounces: entry pages without another page of the device within 10 s."""
-    return shape(_wh(spark, source_dir).bounces, [("seq", B), ("mid", S), ("ts", B)])
+    return shape(_stored(spark, source_dir).bounces, [("seq", B), ("mid", S), ("ts", B)])
 
 
 def visitor_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Page views, daily visits and bounces in one measure shape."""
-    return shape(_wh(spark, source_dir).visitor_measures,
+    return shape(_stored(spark, source_dir).visitor_measures,
                  [("source", S), ("seq", B), ("vc", S), ("ch", S), ("ar", S), ("is_new", S), ("uv_ct", B),
                   ("pv_ct", B), ("sv_ct", B), ("uj_ct", B), ("dur_sum", B), ("ts", B)])
 
 
 def visitor_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten-second visitor statistics per version, channel, area and new flag."""
-    return shape(_wh(spark, source_dir).visitor_stats, VISITOR_STATS_SPEC)
+    return shape(_stored(spark, source_dir).visitor_stats, VISITOR_STATS_SPEC)
 
 
 def device_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per device and day: page views, sessions, bounces and time on page."""
-    wh = _wh(spark, source_dir)
+    wh = _stored(spark, source_dir)
     return shape(visits.device_daily_activity(wh.pages_unrepaired, wh.bounces),
                  [("mid", S), ("dt", DT), ("pv_ct", B), ("sv_ct", B), ("uj_ct", B), ("dur_sum", B)])
 
@@ -142,32 +148,32 @@ def late_page_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def visitors_by_new_flag_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily visitor totals per new-visitor flag."""
-    t = reports.visitor_totals(_wh(spark, source_dir).visitor_stats, ["is_new"])
+    t = reports.visitor_totals(_stored(spark, source_dir).visitor_stats, ["is_new"])
     return shape(t, [("dt", DT), ("is_new", S), ("uv_ct", B), ("pv_ct", B), ("sv_ct", B), ("uj_ct", B),
                      ("dur_sum", B)])
 
 
 def hourly_visitors_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly visitors, page views, bounces and new visitors, all 24 hours of each day."""
-    return shape(reports.hourly_visitors(_wh(spark, source_dir).visitor_stats),
+    return shape(reports.hourly_visitors(_stored(spark, source_dir).visitor_stats),
                  [("dt", DT), ("hr", S), ("uv_ct", B), ("pv_ct", B), ("uj_ct", B), ("new_uv", B)])
 
 
 def daily_pv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily page views and the number of summary rows behind them."""
-    return shape(reports.day_sum(_wh(spark, source_dir).visitor_stats, "pv_ct"),
+    return shape(reports.day_sum(_stored(spark, source_dir).visitor_stats, "pv_ct"),
                  [("dt", DT), ("pv_ct", B), ("row_ct", B)])
 
 
 def daily_uv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily unique visitors and the number of summary rows behind them."""
-    return shape(reports.day_sum(_wh(spark, source_dir).visitor_stats, "uv_ct"),
+    return shape(reports.day_sum(_stored(spark, source_dir).visitor_stats, "uv_ct"),
                  [("dt", DT), ("uv_ct", B), ("row_ct", B)])
 
 
 def visitor_ratios_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily bounce rate, seconds per session and pages per session per new flag."""
-    t = reports.visitor_totals(_wh(spark, source_dir).visitor_stats, ["is_new"])
+    t = reports.visitor_totals(_stored(spark, source_dir).visitor_stats, ["is_new"])
     return shape(reports.visitor_ratios(t, ["is_new"]),
                  [("dt", DT), ("is_new", S), ("bounce_rate", "decimal(20,2)"),
                   ("avg_session_s", "decimal(20,1)"), ("pages_per_session", "decimal(20,2)")])
@@ -175,13 +181,13 @@ def visitor_ratios_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_vs_returning_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """New against returning visitors on five metrics, per day."""
-    return shape(reports.new_vs_returning(_wh(spark, source_dir).visitor_stats),
+    return shape(reports.new_vs_returning(_stored(spark, source_dir).visitor_stats),
                  [("dt", DT), ("metric", S), ("new_value", "decimal(20,2)"), ("old_value", "decimal(20,2)")])
 
 
 def channel_bounce_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily bounce rate per app channel."""
-    return shape(reports.channel_bounce(_wh(spark, source_dir).visitor_stats),
+    return shape(reports.channel_bounce(_stored(spark, source_dir).visitor_stats),
                  [("dt", DT), ("ch", S), ("sv_ct", B), ("uj_ct", B), ("bounce_rate", "decimal(10,2)")])
 
 
@@ -193,7 +199,7 @@ def page_flow_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def session_pages_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and channel: sessions (entry page to next entry), pages, pages per session, time on page."""
-    rows = visits.sessions(_wh(spark, source_dir).pages_unrepaired)
+    rows = visits.sessions(_stored(spark, source_dir).pages_unrepaired)
     return shape(visits.session_pages_day(rows),
                  [("dt", DT), ("ch", S), ("sessions", B), ("pages", B), ("pages_per_session", "decimal(20,2)"),
                   ("dur_ms", B)])
@@ -297,7 +303,7 @@ def dim_table_ddl(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def _dimension(spark, source_dir, table, spec):
-    return shape(_wh(spark, source_dir).dimension(table), spec)
+    return shape(_stored(spark, source_dir).dimension(table), spec)
 
 
 USER_SPEC = [("id", B), ("login_name", S), ("nick_name", S), ("name", S), ("user_level", S),
@@ -357,31 +363,31 @@ def order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_line_interval_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with their order when the creation times are within 5 s, bounds included."""
-    return shape(orders.line_order_pairs(_wh(spark, source_dir).line_order_join), ORDER_PAIR_SPEC)
+    return shape(orders.line_order_pairs(_stored(spark, source_dir).line_order_join), ORDER_PAIR_SPEC)
 
 
 def order_line_join_exclusive(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same join with both 5 s bounds excluded."""
-    wh = _wh(spark, source_dir)
+    wh = _stored(spark, source_dir)
     j = orders.join_lines_to_orders(wh.orders, wh.lines, lower_open=True, upper_open=True)
     return shape(orders.line_order_pairs(j), ORDER_PAIR_SPEC)
 
 
 def unmatched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines the 5-second join drops, with the reason."""
-    wh = _wh(spark, source_dir)
+    wh = _stored(spark, source_dir)
     return shape(orders.unmatched_lines(wh.orders, wh.lines),
                  [("detail_id", B), ("order_id", B), ("reason", S)])
 
 
 def order_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines joined to orders and enriched with user, province and product dimensions."""
-    return shape(_wh(spark, source_dir).order_wide, ORDER_WIDE_SPEC)
+    return shape(_stored(spark, source_dir).order_wide, ORDER_WIDE_SPEC)
 
 
 def order_wide_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order-wide rows rebuilt by merging an order-side and a line-side partial row per line."""
-    wh = _wh(spark, source_dir)
+    wh = _stored(spark, source_dir)
     wide = wh.order_wide
     order_side = [c for c in ORDER_WIDE_COLUMNS if c not in ("order_price", "sku_num", "split_activity_amount",
                                                              "split_coupon_amount", "split_total_amount")]
@@ -395,7 +401,7 @@ def order_wide_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_age_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ordering user's age in whole 365-day years."""
-    wh = _wh(spark, source_dir)
+    wh = _stored(spark, source_dir)
     return shape(orders.user_ages(wh.orders, wh.users, wh.as_of_ms),
                  [("order_id", B), ("user_id", B), ("birthday", S), ("user_age", I)])
 
@@ -408,12 +414,12 @@ def payment_event_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments joined to order-wide rows created 15 minutes before to 5 s after payment."""
-    return shape(_wh(spark, source_dir).payment_wide, PAYMENT_WIDE_SPEC)
+    return shape(_stored(spark, source_dir).payment_wide, PAYMENT_WIDE_SPEC)
 
 
 def unmatched_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments that join no order-wide row, with the reason."""
-    wh = _wh(spark, source_dir)
+    wh = _stored(spark, source_dir)
     return shape(orders.unmatched_payments(wh.payments, wh.matched_lines),
                  [("payment_id", B), ("order_id", B), ("reason", S)])
 
@@ -432,14 +438,14 @@ def coupon_use_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_latency_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order day: paid orders and the order-to-payment latency."""
-    wh = _wh(spark, source_dir)
+    wh = _stored(spark, source_dir)
     return shape(orders.payment_latency_day(orders.payment_latency_pairs(wh.payments, wh.orders)),
                  [("dt", DT), ("paid_orders", B), ("avg_latency_s", DBL), ("max_latency_s", B)])
 
 
 def payment_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the order-to-payment latency per day."""
-    wh = _wh(spark, source_dir)
+    wh = _stored(spark, source_dir)
     pairs = orders.payment_latency_pairs(wh.payments, wh.orders)
     return shape(approx.approx_quantiles(pairs, ["dt"], "latency_s", {"p50_s": 0.5, "p90_s": 0.9}),
                  [("dt", DT), ("p50_s", DBL), ("p90_s", DBL)])
@@ -449,31 +455,31 @@ def payment_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 def province_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten-second order count and amount per province."""
-    return shape(_wh(spark, source_dir).province_stats, PROVINCE_STATS_SPEC)
+    return shape(_stored(spark, source_dir).province_stats, PROVINCE_STATS_SPEC)
 
 
 def province_sales_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily order amount and count per province."""
-    return shape(reports.province_sales(_wh(spark, source_dir).province_stats),
+    return shape(reports.province_sales(_stored(spark, source_dir).province_stats),
                  [("dt", DT), ("province_id", B), ("province_name", S), ("order_amount", D), ("order_count", B)])
 
 
 def province_payment_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily paid orders and paid amount per province."""
-    return shape(provinces.province_payment_day(_wh(spark, source_dir).payment_wide),
+    return shape(provinces.province_payment_day(_stored(spark, source_dir).payment_wide),
                  [("dt", DT), ("province_id", B), ("paid_orders", B), ("paid_amount", D)])
 
 
 def approx_province_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct orders per province and day."""
-    wide = _wh(spark, source_dir).matched_lines.withColumn("dt", logs.event_date("create_ts"))
+    wide = _stored(spark, source_dir).matched_lines.withColumn("dt", logs.event_date("create_ts"))
     return shape(approx.approx_distinct(wide, ["dt", "province_id"], "order_id", "orders_est"),
                  [("dt", DT), ("province_id", B), ("orders_est", DBL)])
 
 
 def approx_sku_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct buying users per SKU over the whole period."""
-    wide = _wh(spark, source_dir).matched_lines
+    wide = _stored(spark, source_dir).matched_lines
     return shape(approx.approx_distinct(wide, ["sku_id"], "user_id", "buyers_est"),
                  [("sku_id", B), ("buyers_est", DBL)])
 
@@ -482,13 +488,13 @@ def approx_sku_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFram
 
 def product_page_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product clicks and impressions as per-SKU measures."""
-    return shape(_wh(spark, source_dir).product_page_measures,
+    return shape(_stored(spark, source_dir).product_page_measures,
                  [("kind", S), ("seq", B), ("pos", I), ("sku_id", B), ("ts", B)])
 
 
 def product_fact_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Favourites, carts, ordered and paid lines, refunds and comments in one measure shape."""
-    return shape(_wh(spark, source_dir).product_fact_measures,
+    return shape(_stored(spark, source_dir).product_fact_measures,
                  [("source", S), ("sku_id", B), ("order_id", B), ("event_ms", B), ("favor_ct", B),
                   ("cart_ct", B), ("order_sku_num", B), ("order_amount", D), ("payment_amount", D),
                   ("refund_amount", D), ("comment_ct", B), ("good_comment_ct", B)])
@@ -496,29 +502,29 @@ def product_fact_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_orders_per_sku_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct orders per SKU and ten-second window."""
-    return shape(products.distinct_orders_per_sku_window(_wh(spark, source_dir).matched_lines),
+    return shape(products.distinct_orders_per_sku_window(_stored(spark, source_dir).matched_lines),
                  [("stt", S), ("edt", S), ("sku_id", B), ("order_ct", B)])
 
 
 def product_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten-second product statistics per SKU, enriched with product dimensions."""
-    return shape(_wh(spark, source_dir).product_stats, PRODUCT_STATS_SPEC)
+    return shape(_stored(spark, source_dir).product_stats, PRODUCT_STATS_SPEC)
 
 
 def gmv_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily gross merchandise value."""
-    return shape(reports.gmv(_wh(spark, source_dir).product_stats), [("dt", DT), ("gmv", D)])
+    return shape(reports.gmv(_stored(spark, source_dir).product_stats), [("dt", DT), ("gmv", D)])
 
 
 def top_brands_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five brands with the largest order amount per day."""
-    return shape(reports.top_brands(_wh(spark, source_dir).product_stats),
+    return shape(reports.top_brands(_stored(spark, source_dir).product_stats),
                  [("dt", DT), ("rank", I), ("tm_name", S), ("order_amount", D)])
 
 
 def sku_funnel_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily funnel per SKU: impressions, clicks, cart adds, ordered lines, distinct orders."""
-    wh = _wh(spark, source_dir)
+    wh = _stored(spark, source_dir)
     return shape(products.sku_funnel_day(wh.product_page_measures, wh.product_fact_measures),
                  [("dt", DT), ("sku_id", B), ("display_ct", B), ("click_ct", B), ("cart_ct", B),
                   ("order_lines", B), ("order_ct", B)])
@@ -526,7 +532,7 @@ def sku_funnel_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def brand_refund_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily refunds against order value per brand."""
-    return shape(reports.brand_refunds(_wh(spark, source_dir).product_stats),
+    return shape(reports.brand_refunds(_stored(spark, source_dir).product_stats),
                  [("dt", DT), ("tm_id", B), ("order_amount", D), ("refund_amount", D), ("refund_order_ct", B),
                   ("refund_ratio", "decimal(20,4)")])
 
@@ -535,12 +541,12 @@ def brand_refund_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keyword_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyword tokens of each search phrase, in order."""
-    return shape(_wh(spark, source_dir).keyword_tokens, [("seq", B), ("pos", I), ("word", S)])
+    return shape(_stored(spark, source_dir).keyword_tokens, [("seq", B), ("pos", I), ("word", S)])
 
 
 def keyword_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dictionary words found in the Han text of each distinct search phrase."""
-    wh = _wh(spark, source_dir)
+    wh = _stored(spark, source_dir)
     phrases = wh.search.select(F.col("full_word").alias("phrase")).distinct()
     return shape(keywords.phrase_segments(phrases, wh.word_dict),
                  [("phrase", S), ("start_pos", I), ("word", S)])
@@ -548,17 +554,17 @@ def keyword_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keyword_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten-second search keyword counts."""
-    return shape(_wh(spark, source_dir).keyword_stats, KEYWORD_STATS_SPEC)
+    return shape(_stored(spark, source_dir).keyword_stats, KEYWORD_STATS_SPEC)
 
 
 def top_keywords_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 most searched keywords per day with their weighted score."""
-    return shape(reports.top_keywords(_wh(spark, source_dir).keyword_stats),
+    return shape(reports.top_keywords(_stored(spark, source_dir).keyword_stats),
                  [("dt", DT), ("rank", I), ("keyword", S), ("score", B)])
 
 
 def approx_top_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate daily top 20 keywords by count."""
-    t = _wh(spark, source_dir).keyword_tokens.withColumn("dt", logs.event_date())
+    t = _stored(spark, source_dir).keyword_tokens.withColumn("dt", logs.event_date())
     return shape(approx.approx_top(t, ["dt"], "word", 20, "keyword", "ct_est"),
                  [("dt", DT), ("keyword", S), ("ct_est", DBL)])
