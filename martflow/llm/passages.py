@@ -101,6 +101,20 @@ def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def spread_known(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the anchors that occur twice here, and deal all but the first of each out by negative keys.
+
+    Those are known to be repeated already, so a passage that very many
+    documents share sends one row of each batch to the task that compares it.
+    """
+    _, first, inverse, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
+    known = counts[inverse] > 1
+    others = known.copy()
+    others[first] = False
+    scattered = (np.arange(len(anchors)) + anchors) * 0x5DEECE66D & (1 << 47) - 1
+    return np.where(others, -1 - scattered, anchors), known
+
+
 def repeated_anchors(docs: DataFrame, anchor: int) -> DataFrame:
     """``doc_id`` and ``marks``, the word positions of its anchors that occur elsewhere in the corpus.
 
@@ -121,13 +135,14 @@ def repeated_anchors(docs: DataFrame, anchor: int) -> DataFrame:
                         keys.append(run_hashes(word_hashes(text, starts, ends), positions, anchor))
                 if keys:
                     rows = pa.array(np.repeat(np.arange(len(counts)), counts))
+                    anchors, known = spread_known((np.concatenate(keys) >> np.uint64(16)).view("i8"))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array((np.concatenate(keys) >> np.uint64(16)).view("i8")), batch.column("doc_id").take(rows),
-                         pa.array(np.concatenate(places).astype("i4"))], ["anchor", "doc_id", "place"])
+                        [pa.array(anchors), pa.array(known), batch.column("doc_id").take(rows),
+                         pa.array(np.concatenate(places).astype("i4"))], ["anchor", "known", "doc_id", "place"])
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows, sorted by anchor, whose neighbour has the same anchor; the last row waits for the next batch."""
-        held, was = None, False
+        held, was, last = None, False, False
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -136,14 +151,15 @@ def repeated_anchors(docs: DataFrame, anchor: int) -> DataFrame:
             key = batch.column("anchor").to_numpy()
             same = np.concatenate([[False], key[1:] == key[:-1], [False]])
             same[0] = was
-            repeated = same[1:] | same[:-1]
+            repeated = same[1:] | same[:-1] | batch.column("known").to_numpy(zero_copy_only=False)
             was, held = bool(same[-2]), batch.slice(batch.num_rows - 1)
+            last = bool(repeated[-1])
             repeated[-1] = False
             yield batch.select(["doc_id", "place"]).filter(pa.array(repeated))
-        if was:
+        if last:
             yield held.select(["doc_id", "place"])
 
-    return (docs.where("doc_id is not null").mapInArrow(hashes, f"anchor long, doc_id {kind}, place int")
+    return (docs.where("doc_id is not null").mapInArrow(hashes, f"anchor long, known boolean, doc_id {kind}, place int")
             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(again, f"doc_id {kind}, place int")
             .groupBy("doc_id").agg(F.collect_list("place").alias("marks")))
 
