@@ -168,9 +168,11 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", most: int = 50_000, longest: int = 64) -> list[str]:
-    """Words that make up at least one in ``most`` of all words, so there are about ``most`` at most."""
-    spaces = F.length(text) - F.length(F.replace(F.col(text), F.lit(" ")))
-    total = docs.agg(F.sum(spaces + 1).alias("n")).first().n or 0
+    """Words that make up at least one in ``most`` of all words, so there are about ``most`` at most.
+
+    The number of all words is taken to be a sixth of that of all bytes.
+    """
+    total = (docs.agg(F.sum(F.octet_length(text)).alias("n")).first().n or 0) / 6
     frequent = count_words(docs, text).where((F.col("n") >= max(2, total / most)) & (F.length("word") <= longest))
     return [row.word for row in frequent.collect() if row.word]
 
