@@ -1,7 +1,6 @@
 """Encoding, packing and deduplication of texts against brute-force versions over small made-up rows."""
 
 import hashlib
-import os
 import random
 import re
 import zlib
