@@ -11,9 +11,9 @@ exactly.
 from __future__ import annotations
 
 import uuid
-from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -177,17 +177,27 @@ def frequent_words(docs: DataFrame, text: str = "text", most: int = 50_000, long
     return [row.word for row in frequent.collect() if row.word]
 
 
-def merge_words(vocabulary: Vocabulary, words: Iterable[str]) -> Iterator[list[int]]:
-    """Ids of words outside the lexicon, by exact merges."""
-    for word in words:
-        yield [i for piece in split_words(word) for i in vocabulary.merge(piece.encode())]
+def merge_words(vocabulary: Vocabulary, words: Iterable[str], known: dict[str, bytes] | None = None) -> list[bytes]:
+    """Ids of words outside the lexicon, by exact merges.
+
+    ``known`` remembers them without the signs around them, up to 300,000 at a time.
+    """
+    known = {} if known is None else known
+    if len(known) > 300_000:
+        known.clear()
+    pieces = [split_words(word) for word in words]
+    new = list(set(chain.from_iterable(pieces)).difference(known))
+    known.update(zip(new, vocabulary.merge([piece.encode() for piece in new])))
+    return [b"".join(map(known.__getitem__, own)) for own in pieces]
 
 
 def publish_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", most: int = 50_000) -> str:
     """Compile the frequent words of ``docs`` and hand the file to all workers; returns its name."""
     spark = docs.sparkSession
     words = [word for word in frequent_words(docs, text, most) if word not in vocabulary.special]
-    content = to_bytes(compile_words(dict(zip((w.encode() for w in words), merge_words(vocabulary, words)))))
+    outputs = {word.encode(): np.frombuffer(ids, "<u4").tolist()
+               for word, ids in zip(words, merge_words(vocabulary, words))}
+    content = to_bytes(compile_words(outputs))
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     folder = run_folder(spark, "lexicon")
     jvm = spark.sparkContext._jvm
@@ -204,12 +214,12 @@ _ENCODERS: dict[str, TextEncoder] = {}  # of this worker, by lexicon
 
 def _encoder(name: str, vocabulary: Vocabulary) -> TextEncoder:
     if name not in _ENCODERS:
-        lexicon = Lexicon(SparkFiles.get(name))
+        lexicon, known = Lexicon(SparkFiles.get(name)), {}
 
         def encode_new(words: list[str]) -> list[bytes]:
             found = lexicon.find([word.encode() for word in words])
-            unseen = merge_words(vocabulary, (word for word, ids in zip(words, found) if ids is None))
-            return [array("I", next(unseen)).tobytes() if ids is None else ids for ids in found]
+            unseen = iter(merge_words(vocabulary, (word for word, ids in zip(words, found) if ids is None), known))
+            return [next(unseen) if ids is None else ids for ids in found]
 
         _ENCODERS.clear()
         _ENCODERS[name] = TextEncoder(encode_new, vocabulary.special)

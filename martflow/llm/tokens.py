@@ -9,16 +9,19 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import regex
 
 # How byte-level tokenizers cut a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORDS = regex.compile(WORDS)
+NO_PAIR = (1 << 63) - 1  # ranks after every token
 
 
 def default_tokenizer() -> str:
@@ -43,10 +46,12 @@ class Vocabulary:
         self.ranks = ids = {token: i for i, token in tokens.items()}
         self.special = special
         self.tokens = tokens | {i: text.encode() for text, i in special.items()}
-        self._bytes = [ids[bytes([b])] for b in range(256)]
+        self._bytes = np.array([ids[bytes([b])] for b in range(256)], "i8")
         # The joint token of each pair of tokens that can merge.
         self._pairs = {(ids[token[:cut]], ids[token[cut:]]): i for token, i in ids.items()
                        for cut in range(1, len(token)) if token[:cut] in ids and token[cut:] in ids}
+        pairs = sorted((left << 32 | right, i) for (left, right), i in self._pairs.items())
+        self._keys, self._joints = np.array([*pairs, (NO_PAIR, NO_PAIR)], "i8").T.copy()
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -59,28 +64,50 @@ class Vocabulary:
                   for token, i in content["model"]["vocab"].items() if token not in special}
         return cls(tokens, special)
 
-    def merge(self, word: bytes) -> list[int]:
-        """Token ids of one word: the adjacent pair of lowest rank merges first, leftmost on ties."""
-        joint, none = self._pairs.get, 1 << 60
-        parts = [self._bytes[b] for b in word]
-        if len(parts) > 200:
-            return self._merge_long(parts)
-        pairs = [joint(pair, none) for pair in zip(parts, parts[1:])]
-        while pairs:
-            low = min(pairs)
-            if low == none:
-                break
-            i = pairs.index(low)
-            parts[i] = low
-            del parts[i + 1], pairs[i]
-            if i < len(pairs):
-                pairs[i] = joint((low, parts[i + 1]), none)
-            if i:
-                pairs[i - 1] = joint((parts[i - 1], low), none)
-        return parts
-
-    def _merge_long(self, parts: list[int | None]) -> list[int]:
-        """The same merges with a heap, so that very long words take n log n steps."""
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The joint token of each pair of tokens, or :data:`NO_PAIR`."""
+        wanted = left << 32 | right
+        at = np.searchsorted(self._keys, wanted)
+        return np.where(self._keys[at] == wanted, self._joints[at], NO_PAIR)
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word, as little-endian unsigned 32-bit bytes.
+
+        The adjacent pair of lowest rank merges first, leftmost on ties.  Words
+        of up to 32 bytes take their merges together, one each at a time.
+        """
+        out = [b"" if len(word) <= 32 else array("I", self.merge_long(word)).tobytes() for word in words]
+        number = np.array([i for i, word in enumerate(words) if 0 < len(word) <= 32], "i8")
+        sizes = np.array([len(words[i]) for i in number], "i8")
+        parts = self._bytes[np.frombuffer(b"".join(words[i] for i in number), "u1")]
+        starts = np.cumsum(sizes) - sizes
+        ranks = np.append(self._ranks(parts[:-1], parts[1:]), NO_PAIR)[:len(parts)]
+        ranks[starts + sizes - 1] = NO_PAIR
+        while len(number):
+            low = np.minimum.reduceat(ranks, starts)
+            done = low == NO_PAIR
+            if done.any():
+                own = np.repeat(done, sizes)
+                ids, ends = parts[own].astype("<u4").tobytes(), np.cumsum(4 * sizes[done])
+                for i, start, end in zip(number[done].tolist(), (ends - 4 * sizes[done]).tolist(), ends.tolist()):
+                    out[i] = ids[start:end]
+                parts, ranks, number, sizes, low = parts[~own], ranks[~own], number[~done], sizes[~done], low[~done]
+                starts = np.cumsum(sizes) - sizes
+            lowest = np.flatnonzero(ranks == np.repeat(low, sizes))
+            at = lowest[np.searchsorted(lowest, starts)]
+            parts[at] = low
+            kept = np.ones(len(parts), bool)
+            kept[at + 1] = False
+            parts, ranks, sizes = parts[kept], ranks[kept], sizes - 1
+            at, starts = at - np.arange(len(at)), np.cumsum(sizes) - sizes
+            ranks[at] = NO_PAIR
+            for left in (at[at < starts + sizes - 1], at[at > starts] - 1):
+                ranks[left] = self._ranks(parts[left], parts[left + 1])
+        return out
+
+    def merge_long(self, word: bytes) -> list[int]:
+        """The same merges for one word with a heap, so that very long words take n log n steps."""
+        parts: list[int | None] = self._bytes[np.frombuffer(word, "u1")].tolist()
         joint, size = self._pairs.get, len(parts)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         heap = [(rank, i, pair) for i, pair in enumerate(zip(parts, parts[1:])) if (rank := joint(pair)) is not None]

@@ -63,10 +63,12 @@ def test_lexicon_finds_its_words_and_no_others(tmp_path):
     assert len(arrays["arcs"]) < sum(map(len, words))  # equal endings share their states
 
 
-def test_merging_long_words_equals_short_merging():
-    vocabulary = Vocabulary.load(default_tokenizer())
-    word = "".join(random.Random(2).choices("aeinorst", k=200)).encode()
-    assert vocabulary._merge_long([vocabulary._bytes[b] for b in word]) == vocabulary.merge(word)
+def test_merging_words_together_equals_merging_each(tokenizer):
+    rng, vocabulary = random.Random(2), Vocabulary.load(default_tokenizer())
+    words = ["".join(rng.choices("aeinorst", k=k)) for k in [*range(1, 60), 200, 1000, *[8] * 500]] + ["aaaaaaa", "é", ""]
+    for word, ids in zip(words, vocabulary.merge([word.encode() for word in words])):
+        expected = tokenizer.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == expected == vocabulary.merge_long(word.encode())
 
 
 def test_packing_keeps_every_id_without_padding(docs, texts, tokenizer):
