@@ -148,29 +148,32 @@ def start_routing(db_changes: DataFrame, rules_source_dir: str, out_dir: str, ch
     Rules are re-read every batch.  Dimension tables named by ``hbase`` rules
     are created if absent (string columns from the rule, key ``sink_pk``) and
     upserted first; fact payloads then go to the topic folder named by the
-    rule's ``sink_table``.
+    rule's ``sink_table``.  A table keeps the columns it was created with when
+    its rule changes, and a column keeps its value when an update has none.
+    Records delivered again, in a later batch too, are dropped.
     """
     spark = db_changes.sparkSession
 
     def route(batch: DataFrame, batch_id: int) -> None:
         current = rules.current_rules(read_table(spark, rules_source_dir, "rule_changes"))
-        changes = rules.drop_deletes(cdc.normalize_changes(batch))
+        changes = rules.drop_deletes(cdc.normalize_changes(batch, dedupe=False))
         routed = rules.routed(rules.match_rules(changes, current)).persist()
         try:
             specs = rules.dim_table_specs(current).collect()  # one row per dimension table
             for spec in specs:
                 dim_dir = f"{out_dir}/dims/{spec.table_name}"
-                columns = [c for c in spec.columns]
-                key = spec.pk or "id"
-                ensure_table(spark, dim_dir, ", ".join(f"`{c}` string" for c in columns) + ", `_seq` bigint")
+                ensure_table(spark, dim_dir, ", ".join(f"`{c}` string" for c in spec.columns) + ", `_seq` bigint")
                 rows = routed.where((F.col("sink_type") == rules.DIM_SINK) & (F.col("sink_table") == spec.table_name))
                 payload = F.from_json(F.col("payload"), "map<string,string>")
-                typed = rows.select(*[payload[c].alias(c) for c in columns], F.col("seq").alias("_seq"))
 
-                def merge(current_rows, typed=typed, columns=columns, key=key):
-                    both = current_rows.select(*columns, "_seq").unionByName(typed)
-                    latest = both.groupBy(key).agg(F.max_by(F.struct(*columns, "_seq"), F.col("_seq")).alias("r"))
-                    return latest.select(*[F.col(f"r.`{c}`").alias(c) for c in columns], F.col("r._seq").alias("_seq"))
+                def merge(current_rows, rows=rows, payload=payload, key=spec.pk or "id"):
+                    columns = [c for c in current_rows.columns if c != "_seq"]
+                    both = current_rows.union(rows.select(*[payload[c] for c in columns], "seq"))
+                    known = {c: F.when(F.col(f"`{c}`").isNotNull(), F.col("_seq")) for c in columns}
+                    latest = both.groupBy(key).agg(
+                        *[F.max_by(F.col(f"`{c}`"), known[c]).alias(c) for c in columns if c != key],
+                        F.max("_seq").alias("_seq"))
+                    return latest.select(current_rows.columns)
 
                 apply_once(spark, dim_dir, batch_id, merge)
             facts = routed.where(F.col("sink_type") == rules.FACT_SINK).select("sink_table", F.col("payload").alias("value"))
@@ -179,7 +182,7 @@ def start_routing(db_changes: DataFrame, rules_source_dir: str, out_dir: str, ch
         finally:
             routed.unpersist()
 
-    return (db_changes.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
+    return (dedupe_stream(db_changes).writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
 
@@ -204,7 +207,7 @@ def start_snapshot_then_changes(db_changes: DataFrame, table: str, out_dir: str,
         offset = 0
         if done:
             offset = spark.read.parquet(f"{totals_dir}/{done[-1]}").first()["total"]
-        changes = cdc.normalize_changes(batch)
+        changes = cdc.normalize_changes(batch, dedupe=False)
         rows = cdc.snapshot_then_changes(changes).withColumn("position", F.col("position") + F.lit(offset))
         rows = rows.persist()
         try:
@@ -215,7 +218,7 @@ def start_snapshot_then_changes(db_changes: DataFrame, table: str, out_dir: str,
         finally:
             rows.unpersist()
 
-    return (cdc.of_table(db_changes, table).writeStream.foreachBatch(number)
+    return (dedupe_stream(cdc.of_table(db_changes, table)).writeStream.foreachBatch(number)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 

@@ -7,8 +7,9 @@
   replayed batch overwrites its own folder.
 * Bounces: each device's undecided entry pages wait in the state store until
   the watermark passes ``entry + timeout``; then the entry bounces unless its
-  very next page came within the timeout and was not itself an entry.  An
-  event-time timer wakes the device when no new page arrives.
+  very next page came within the timeout and was not itself an entry.  Other
+  pages wait until the watermark passes them, as their entry may still arrive.
+  An event-time timer wakes the device when no new page arrives.
 * Visitor statistics: page views, visits and bounces, each watermarked before
   the union, aggregated per ten-second window in append mode.
 """
@@ -78,11 +79,11 @@ def _bounce_processor(timeout_ms: int):
         next_entry = np.append(entry[1:], False)
         decided = entry & (ts + timeout_ms <= watermark)
         bounced = decided & (~has_next | (next_ts - ts >= timeout_ms) | next_entry)
-        open_entries = np.flatnonzero(entry & ~decided)
-        if len(open_entries):
-            rest = buf.iloc[open_entries[0]:]
+        waiting = np.flatnonzero(entry & ~decided | (ts > watermark))
+        if len(waiting):
+            rest = buf.iloc[waiting[0]:]
             state.update(tuple(rest[c].tolist() for c in _BUFFER))
-            state.setTimeoutTimestamp(int(ts[open_entries[0]]) + timeout_ms)
+            state.setTimeoutTimestamp(int(ts[waiting[0]]) + timeout_ms)
         elif state.exists:
             state.remove()
         out = buf[bounced]

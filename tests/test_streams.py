@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from martflow.sources.topics import read_topic
 from martflow.streaming.cdc import latest_version, read_snapshot_then_changes, start_snapshot_then_changes
 from martflow.streaming.logs import read_output
 from martflow.streaming.runner import finish
+from martflow.streaming.visits import _bounce_processor
 from tests.compare import diff
 
 JSON_COLUMNS = {"before", "after", "after_json", "payload"}
@@ -136,3 +138,71 @@ def test_snapshot_then_changes_stream_restarts_without_repeating(spark, small, t
     got = read_snapshot_then_changes(spark, out).select("position", "seq", "type", "before", "after")
     only_spark, only_sql, cols = diff(got, REFERENCE_SQL["cdc_snapshot_changes_job"], small, json_cols=JSON_COLUMNS)
     assert not only_spark and not only_sql, (cols, only_spark[:5], only_sql[:5])
+
+
+class KeptState:
+    """Stands in for a device's entry in the state store."""
+
+    def __init__(self):
+        self.exists, self.get, self.watermark = False, None, 0
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def remove(self):
+        self.exists, self.get = False, None
+
+    def setTimeoutTimestamp(self, at):
+        assert at > self.watermark
+
+
+@pytest.mark.parametrize("next_page_ms, bounces", [(101_500, 0), (111_000, 1)])
+def test_entry_that_arrives_after_its_next_page(next_page_ms, bounces):
+    process, state = _bounce_processor(10_000), KeptState()
+
+    def arrive(watermark, *pages):
+        state.watermark = watermark
+        rows = pd.DataFrame([(ts, ts, entry, "v1", "ch", "ar", "0") for ts, entry in pages],
+                            columns=["ts", "seq", "entry", "vc", "ch", "ar", "is_new"])
+        return sum(len(out) for out in process(("device",), [rows], state))
+
+    assert arrive(99_000, (next_page_ms, False)) == 0
+    assert arrive(99_500, (100_000, True)) == 0
+    assert arrive(130_000) == bounces
+    assert not state.exists
+
+
+def test_routed_tables_keep_columns_and_values_and_drop_repeats(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+
+    def rules(brand_columns):
+        rows = [(1, "r", "base_trademark", "insert", "hbase", "dim_brand", "id,tm_name", None, None),
+                (2, "r", "cart_info", "insert", "kafka", "carts", "id", None, None),
+                (3, "r", "base_trademark", "update", "hbase", "dim_brand", "id,tm_name", None, None)]
+        rows = [(*row[:6], brand_columns if row[5] == "dim_brand" else row[6], *row[7:]) for row in rows]
+        spark.createDataFrame(rows, "seq long, op string, source_table string, operate_type string, sink_type string, "
+                              "sink_table string, sink_columns string, sink_pk string, sink_extend string"
+                              ).write.mode("overwrite").parquet(f"{source}/rule_changes.parquet")
+
+    def arrive(*rows):
+        spark.createDataFrame([(seq, f"cdc_shop.shop_db.{table}", op, 1_775_000_000_000 + seq, None, after)
+                               for seq, table, op, after in rows],
+                              "seq long, topic string, op string, ts_ms long, before string, after string"
+                              ).coalesce(1).write.mode("append").parquet(f"{source}/db_changes.parquet")
+        finish(st.start_db_routing(spark, source, out, str(tmp_path / "checkpoint")))
+
+    cart = (2, "cart_info", "c", '{"id": 7}')
+    rules("id,tm_name")
+    arrive((1, "base_trademark", "c", '{"id": 1, "tm_name": "first", "logo": "a"}'), cart)
+    rules("id,logo")
+    arrive(cart, (3, "base_trademark", "u", '{"id": 1, "tm_name": "second", "logo": "b"}'))
+    rules("id,logo,tm_name")
+    arrive((4, "base_trademark", "u", '{"id": 1, "tm_name": null, "logo": "c"}'),
+           (5, "base_trademark", "c", '{"id": 2, "tm_name": "other"}'))
+    brands = spark.read.parquet(latest_version(spark, f"{out}/dims/dim_brand"))
+    assert {tuple(row) for row in brands.select("id", "tm_name").collect()} == {("1", "first"), ("2", "other")}
+    assert brands.columns == ["id", "tm_name", "_seq"]
+    assert spark.read.text(f"{out}/topics").count() == 1
