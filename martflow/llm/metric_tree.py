@@ -133,22 +133,25 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0
                 .mapInArrow(lambda batches: _pack(batches, size), blocks))
 
     queries = rows.where("is_query")
-    query_blocks = stored(dealt(queries, max(1, -(-queries.count() // BLOCK)), BLOCK)
-                          .withColumn("block", F.monotonically_increasing_id()), "queries")
+    query_blocks = stored(dealt(queries, max(1, -(-queries.count() // BLOCK)), BLOCK), "queries")
     # A tree that drew more rows than fit becomes several; each gets every query block.
     forest = stored(dealt(rows, trees, 2 * tree).withColumn("tree", F.monotonically_increasing_id()), "trees")
-    numbers = query_blocks.select("block", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+    numbers = query_blocks.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
                                   F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long"))).alias("number"))
-    pairs = numbers.join(forest, "number").repartition(shuffle_width(spark), "block", "tree")
+    # Trees stay where they are dealt, and only the much smaller query blocks travel to all of them.
+    width = max(shuffle_width(spark), trees)
+    pairs = numbers.repartition(width, "number").join(forest.repartition(width, "number"), "number")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        built, index = None, None
         for batch in batches:
             for row in range(batch.num_rows):
                 query_ids, queries, ids, matrix = (
                     np.frombuffer(batch.column(name)[row].as_py(), kind) for name, kind in
                     (("query_ids", "<i8"), ("queries", "<i4"), ("ids", "<i8"), ("vectors", "<i4")))
                 size = len(matrix) // len(ids)
-                index = MetricTree(ids, matrix.reshape(len(ids), size).astype("i8"))
+                if (number := batch.column("tree")[row].as_py()) != built:
+                    built, index = number, MetricTree(ids, matrix.reshape(len(ids), size).astype("i8"))
                 found = [index.search(query, k, own) for own, query in
                          zip(query_ids.tolist(), queries.reshape(len(query_ids), size))]
                 yield pa.RecordBatch.from_arrays(
@@ -157,7 +160,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0
                      pa.array(np.concatenate([scores for _, scores in found]))], ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.select("query_ids", "queries", "ids", "vectors")
+    return (pairs.select("query_ids", "queries", "tree", "ids", "vectors")
             .mapInArrow(search, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
