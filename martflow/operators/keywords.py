@@ -117,3 +117,21 @@ def keyword_stats(tokens: DataFrame, window: str = "10 seconds", source: str = S
     return agg.select(F.col("word").alias("keyword"), "ct", F.lit(source).alias("source"),
                       format_ts(F.col("w.start")).alias("stt"), format_ts(F.col("w.end")).alias("edt"),
                       emit_time_ms().alias("ts"))
+
+
+def product_keyword_stats(product_stats: DataFrame, word_dict: DataFrame) -> DataFrame:
+    """Keywords in the names of clicked, carted and ordered products: keyword, source, ct, stt, edt.
+
+    A token adds the counts of the product's window once for each time the name holds it.
+    """
+    counts = {"CLICK": "click_ct", "CART": "cart_ct", "ORDER": "order_ct"}
+    named = product_stats.where(F.col("sku_name").isNotNull())
+    names = named.select(F.col("sku_name").alias("phrase")).distinct()
+    words = phrase_tokens(names, word_dict).groupBy("phrase", "word").agg(F.count(F.lit(1)).alias("times"))
+    sums = (named.select("sku_name", "stt", "edt", *counts.values())
+                 .join(words, F.col("sku_name") == F.col("phrase"))
+                 .groupBy("stt", "edt", "word")
+                 .agg(*[F.sum(F.col(c) * F.col("times")).alias(c) for c in counts.values()]))
+    rows = F.array(*[F.struct(F.lit(source).alias("source"), F.col(c).alias("ct")) for source, c in counts.items()])
+    return (sums.select(F.col("word").alias("keyword"), "stt", "edt", F.inline(rows)).where(F.col("ct") > 0)
+                .select("keyword", "source", "ct", "stt", "edt"))

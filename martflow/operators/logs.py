@@ -45,6 +45,7 @@ def parse_logs(log_lines: DataFrame) -> DataFrame:
         F.col("j.page.last_page_id").alias("last_page_id"),
         F.col("j.page.item").alias("item"),
         F.col("j.page.item_type").alias("item_type"),
+        F.col("j.page.source_type").alias("source_type"),
         whole_number(F.col("j.page.during_time")).alias("during_time"),
         F.coalesce(F.col("j.displays"), F.col("j.display")).alias("displays"),
         whole_number(F.col("j.ts")).alias("ts"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_bucket"
@@ -121,3 +121,28 @@ def with_running_count(df: DataFrame, group_cols: Sequence[str], ts_col: str, se
     return (rows.withColumn(out_col, (F.max("_offset").over(bucket) + counted).cast("bigint"))
                 .where(~F.col(_PROBE))
                 .drop(_BUCKET, _PROBE, "_offset"))
+
+
+def with_values_before(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], columns: Sequence[str],
+                       bucket: Column) -> DataFrame:
+    """Add ``before_<c>`` for each of ``columns``: its last non-null value in the rows of the same
+    group that come earlier in ``order_cols``, null if there is none.
+
+    ``bucket`` cuts a group's rows into ranges and must not fall in that order.  Each
+    range gets a probe row with the values left by all earlier ranges (found from one
+    summary row per range), so a group with very many rows is spread over tasks.
+    """
+    group_cols = list(group_cols)
+    base = df.withColumn(_BUCKET, bucket).withColumn(_PROBE, F.lit(False))
+    place = F.struct(*order_cols)
+    ends = base.groupBy(*group_cols, _BUCKET).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in columns])
+    earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    probes = ends.select(*group_cols, _BUCKET, *[F.last(c, ignorenulls=True).over(earlier).alias(c) for c in columns],
+                         F.lit(True).alias(_PROBE))
+    rows = base.unionByName(probes, allowMissingColumns=True)
+    before = (Window.partitionBy(*group_cols, _BUCKET).orderBy(F.col(_PROBE).desc(), *order_cols)
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    return (rows.select("*", *[F.last(c, ignorenulls=True).over(before).alias(f"before_{c}") for c in columns])
+                .where(~F.col(_PROBE))
+                .drop(_BUCKET, _PROBE))

@@ -18,6 +18,10 @@ from martflow.functions.timefmt import text_date, text_hour
 from martflow.operators.visits import VISITOR_MEASURES
 
 
+# What the dashboard compares between new and returning visitors.
+COMPARED = ("uv", "pv", "bounce_rate", "avg_session_s", "pages_per_session")
+
+
 def by_day(stats: DataFrame) -> DataFrame:
     """Add ``dt``, the UTC date of the window start ``stt``."""
     return stats.withColumn("dt", text_date(F.col("stt")))
@@ -81,9 +85,8 @@ def new_vs_returning(stats: DataFrame) -> DataFrame:
                 guarded(seconds_per_session(dur, sv), uv, sv).cast("decimal(20,2)"),
                 guarded(pages_per_session(pv, sv), uv, sv).cast("decimal(20,2)")]
 
-    names = ["uv", "pv", "bounce_rate", "avg_session_s", "pages_per_session"]
     rows = F.array(*[F.struct(F.lit(n).alias("metric"), a.alias("new_value"), b.alias("old_value"))
-                     for n, a, b in zip(names, metrics("new"), metrics("old"))])
+                     for n, a, b in zip(COMPARED, metrics("new"), metrics("old"))])
     return t.select("dt", F.inline(rows))
 
 

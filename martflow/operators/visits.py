@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.timefmt import format_ts, ms_to_date, rowtime
@@ -171,3 +171,21 @@ def session_pages_day(session_rows: DataFrame) -> DataFrame:
                           F.sum("dur_ms").cast("bigint").alias("dur_ms")))
     per = F.round(F.col("pages").cast("decimal(20,0)") / F.col("sessions").cast("decimal(20,0)"), 2)
     return t.select("dt", "ch", "sessions", "pages", per.cast("decimal(20,2)").alias("pages_per_session"), "dur_ms")
+
+
+def device_retention(logs: DataFrame) -> DataFrame:
+    """Per UTC day on which devices were first seen, how many were active on each later day.
+
+    ``logs`` holds launches and page views; lines without a device or time are left out.
+    """
+    days = (logs.where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+                .select("mid", ms_to_date(F.col("ts")).alias("dt")).distinct())
+    first = F.min("dt").over(Window.partitionBy("mid"))
+    active = (days.withColumn("cohort_dt", first)
+                  .groupBy("cohort_dt", F.date_diff("dt", "cohort_dt").alias("days_after"))
+                  .agg(F.count(F.lit(1)).alias("active_devices")))
+    # All devices of a cohort are active on its first day.
+    size = F.max(F.when(F.col("days_after") == 0, F.col("active_devices"))).over(Window.partitionBy("cohort_dt"))
+    share = F.round(F.col("active_devices").cast("decimal(20,0)") * 100 / F.col("cohort_devices").cast("decimal(20,0)"), 2)
+    return (active.withColumn("cohort_devices", size)
+                  .select("cohort_dt", "days_after", "cohort_devices", "active_devices", share.alias("retention_pct")))

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators import (approx, cdc, dims, keywords, logs, orders, products, provinces, reports,
-                                rules, visits)
+from martflow.operators import (approx, cdc, dims, keywords, logs, order_analysis, orders, products, provinces,
+                                reports, rules, visits)
 from martflow.operators.orders import ORDER_WIDE_COLUMNS, PAYMENT_WIDE_COLUMNS
 from martflow.operators.products import PRODUCT_STATS_COLUMNS
 from martflow.plans.layers import OncePerRun
 from martflow.plans.warehouse import Warehouse, shape
+from martflow.session import run_folder
 
 B, I, S, D, DT, BOOL, DBL = "bigint", "int", "string", "decimal(16,2)", "date", "boolean", "double"
 
@@ -205,6 +206,13 @@ def session_pages_day(spark: SparkSession, source_dir: str) -> DataFrame:
                   ("dur_ms", B)])
 
 
+def device_retention_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of first activity, how many devices came back on each later day."""
+    return shape(visits.device_retention(logs.clean_logs(_wh(spark, source_dir).parsed_logs)),
+                 [("cohort_dt", DT), ("days_after", I), ("cohort_devices", B), ("active_devices", B),
+                  ("retention_pct", "decimal(10,2)")])
+
+
 def approx_daily_uv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct devices with page views per day."""
     pages = _wh(spark, source_dir).pages_unrepaired.withColumn("dt", logs.event_date())
@@ -348,6 +356,15 @@ def dim_scan_camel_case(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.camel_case_columns(dim_user_current(spark, source_dir))
 
 
+def user_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each user's row with the period it held, written as a table."""
+    spec = [("id", B), ("version", I), ("from_seq", B), ("valid_from", B), ("valid_to", B), *USER_SPEC[1:]]
+    versions = shape(dims.dimension_versions(_wh(spark, source_dir).db_changes, "user_info"), spec)
+    path = f"{run_folder(spark, 'tables')}/user_history"
+    versions.write.parquet(path)
+    return spark.read.schema(versions.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- orders and payments
 
 ORDER_PAIR_SPEC = [("detail_id", B), ("order_id", B), ("sku_id", B), ("line_create_time", S),
@@ -451,6 +468,38 @@ def payment_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
                  [("dt", DT), ("p50_s", DBL), ("p90_s", DBL)])
 
 
+def order_cycle_time_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of creation: how long orders took to be paid, cancelled and finished."""
+    wh = _wh(spark, source_dir)
+    return shape(order_analysis.order_cycle_times(wh.db_changes, wh.facts("order_status_log")),
+                 [("dt", DT), ("order_status", S), ("orders", B), ("avg_s", DBL), ("p50_s", B), ("p90_s", B),
+                  ("p50_est", DBL), ("p90_est", DBL)])
+
+
+def order_reconcile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose amount disagrees with their lines, payments or refunds."""
+    wh = _stored(spark, source_dir)
+    rows = order_analysis.order_differences(wh.db_changes, wh.facts("order_detail"), wh.facts("payment_info"),
+                                            wh.facts("order_refund_info"))
+    return shape(rows, [("order_id", B), ("order_status", S), ("total_amount", D), ("feight_fee", D),
+                        ("lines_amount", D), ("due_amount", D), ("paid_amount", D), ("refund_amount", D),
+                        ("lines_differ", BOOL), ("payment_differs", BOOL), ("over_refunded", BOOL)])
+
+
+def order_attribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ordered line with the buyer's last view of its SKU before the order."""
+    wh = _stored(spark, source_dir)
+    return shape(order_analysis.attribute_lines(wh.matched_lines, wh.pages_unrepaired),
+                 [("detail_id", B), ("order_id", B), ("sku_id", B), ("user_id", B), ("view_seq", B), ("view_ts", B),
+                  ("ch", S), ("source_type", S)])
+
+
+def bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each SKU, the ten others most often bought in the same order."""
+    return shape(order_analysis.bought_together(_wh(spark, source_dir).facts("order_detail")),
+                 [("sku_id", B), ("rank", I), ("other_sku_id", B), ("orders_together", B), ("share", "decimal(10,4)")])
+
+
 # ---------------------------------------------------------------- provinces
 
 def province_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -805,6 +805,111 @@ SELECT id, spu_id, price, sku_name, tm_id, category3_id FROM (
 WHERE rn = 1
 """
 
+DEVICE_RETENTION_DAY_SQL = _LOG + """
+, days AS (SELECT DISTINCT mid, CAST(make_timestamp(ts * 1000) AS DATE) AS dt FROM clean
+           WHERE mid IS NOT NULL AND ts IS NOT NULL),
+firsts AS (SELECT mid, min(dt) AS cohort_dt FROM days GROUP BY mid),
+sizes AS (SELECT cohort_dt, count(*) AS n FROM firsts GROUP BY ALL)
+SELECT cohort_dt, CAST(dt - cohort_dt AS INTEGER) AS days_after, any_value(n)::BIGINT AS cohort_devices,
+  count(*)::BIGINT AS active_devices,
+  CAST(round(CAST(count(*) * 100 AS DECIMAL(38,10)) / any_value(n), 2) AS DECIMAL(10,2)) AS retention_pct
+FROM days JOIN firsts USING (mid) JOIN sizes USING (cohort_dt) GROUP BY cohort_dt, dt
+"""
+
+USER_HISTORY_JOB_SQL = f"""
+WITH images AS (
+  SELECT DISTINCT seq, ts_ms, TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
+    {", ".join(f"json_extract_string(after, '$.{name}') AS {name}" for name, _ in _USER_COLUMNS)}
+  FROM db_changes WHERE split_part(topic, '.', 3) = 'user_info' AND op IN ('r', 'c', 'u')),
+filled AS (
+  SELECT id, seq, ts_ms,
+    {", ".join(f"last_value({name} IGNORE NULLS) OVER w AS {name}" for name, _ in _USER_COLUMNS)}
+  FROM images WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+marked AS (
+  SELECT *, ({", ".join(name for name, _ in _USER_COLUMNS)})::VARCHAR AS state,
+    lag(({", ".join(name for name, _ in _USER_COLUMNS)})::VARCHAR) OVER (PARTITION BY id ORDER BY seq) AS earlier
+  FROM filled)
+SELECT id, CAST(row_number() OVER v AS INTEGER) AS version, seq AS from_seq, ts_ms AS valid_from,
+  lead(ts_ms) OVER v AS valid_to, {", ".join(name for name, _ in _USER_COLUMNS)}
+FROM marked WHERE earlier IS NULL OR earlier <> state WINDOW v AS (PARTITION BY id ORDER BY seq)
+"""
+
+# Approximate quantiles have no fixed value, so only the exact columns are here.
+ORDER_CYCLE_TIME_DAY_SQL = f"""
+WITH created AS (
+  SELECT id, min(try_strptime(create_time, '%Y-%m-%d %H:%M:%S')) AS at FROM ({_facts('order_info', _ORDER_FIELDS)})
+  GROUP BY id),
+entries AS (
+  SELECT order_id, order_status, operate_time FROM (
+    {_facts('order_status_log', [('order_id', 'BIGINT'), ('order_status', 'VARCHAR'), ('operate_time', 'VARCHAR')])})
+  UNION ALL
+  SELECT TRY_CAST(json_extract_string(after, '$.id') AS BIGINT), json_extract_string(after, '$.order_status'),
+    json_extract_string(after, '$.operate_time')
+  FROM db_changes WHERE split_part(topic, '.', 3) = 'order_info' AND op = 'u'),
+reached AS (
+  SELECT order_id, order_status, min(try_strptime(operate_time, '%Y-%m-%d %H:%M:%S')) AS at FROM entries
+  WHERE order_status IN ('1002', '1003', '1004') GROUP BY ALL)
+SELECT CAST(c.at AS DATE) AS dt, r.order_status, count(*)::BIGINT AS orders,
+  avg(epoch(r.at) - epoch(c.at)) AS avg_s,
+  quantile_disc(CAST(epoch(r.at) - epoch(c.at) AS BIGINT), 0.5) AS p50_s,
+  quantile_disc(CAST(epoch(r.at) - epoch(c.at) AS BIGINT), 0.9) AS p90_s
+FROM created c JOIN reached r ON c.id = r.order_id WHERE c.at IS NOT NULL AND r.at IS NOT NULL GROUP BY ALL
+"""
+
+ORDER_RECONCILE_JOB_SQL = f"""
+WITH images AS (
+  SELECT seq, op, TRY_CAST(json_extract_string(CASE WHEN op = 'd' THEN before ELSE after END, '$.id') AS BIGINT) AS order_id,
+    json_extract_string(after, '$.order_status') AS order_status,
+    coalesce(TRY_CAST(json_extract_string(after, '$.total_amount') AS {_MONEY}), 0) AS total_amount,
+    coalesce(TRY_CAST(json_extract_string(after, '$.feight_fee') AS {_MONEY}), 0) AS feight_fee
+  FROM (SELECT DISTINCT * FROM db_changes) WHERE split_part(topic, '.', 3) = 'order_info'),
+latest AS (
+  SELECT * FROM images WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq DESC) = 1),
+sums AS (
+  SELECT order_id, order_status, total_amount, feight_fee,
+    coalesce((SELECT sum(split_total_amount) FROM ({_facts('order_detail', _LINE_FIELDS)}) l
+              WHERE l.order_id = o.order_id), 0)::{_MONEY} AS lines_amount,
+    CASE WHEN order_status IN ('1001', '1003') THEN 0 ELSE total_amount END::{_MONEY} AS due_amount,
+    coalesce((SELECT sum(p.total_amount) FROM ({_facts('payment_info', _PAYMENT_FIELDS)}) p
+              WHERE p.order_id = o.order_id), 0)::{_MONEY} AS paid_amount,
+    coalesce((SELECT sum(r.refund_amount) FROM (
+                {_facts('order_refund_info', [('order_id', 'BIGINT'), ('refund_amount', _MONEY)])}) r
+              WHERE r.order_id = o.order_id), 0)::{_MONEY} AS refund_amount
+  FROM latest o WHERE op <> 'd')
+SELECT *, lines_amount + feight_fee <> total_amount AS lines_differ, paid_amount <> due_amount AS payment_differs,
+  refund_amount > paid_amount AS over_refunded
+FROM sums WHERE lines_differ OR payment_differs OR over_refunded
+"""
+
+ORDER_ATTRIBUTION_JOB_SQL = _LOG + ", " + _ORDER_CTES + """
+, views AS (
+  SELECT p.seq, p.ts, p.ch, TRY_CAST(p.uid AS BIGINT) AS user_id, TRY_CAST(p.item AS BIGINT) AS sku_id,
+    json_extract_string(j, '$.page.source_type') AS source_type
+  FROM pages p JOIN parsed USING (seq) WHERE page_id = 'good_detail' AND item_type = 'sku_id')
+SELECT detail_id, order_id, sku_id, user_id, v.seq AS view_seq, v.ts AS view_ts, v.ch, v.source_type FROM (
+  SELECT l.id AS detail_id, l.order_id, l.sku_id, o.user_id,
+    (SELECT max((v.ts, v.seq)) FROM views v
+     WHERE v.user_id = o.user_id AND v.sku_id = l.sku_id AND v.ts <= o.create_ts) AS best
+  FROM lines l JOIN orders o ON l.order_id = o.id AND l.create_ts BETWEEN o.create_ts - 5000 AND o.create_ts + 5000) x
+LEFT JOIN (SELECT seq, ts, ch, source_type FROM views) v ON v.seq = best[2]
+"""
+
+BOUGHT_TOGETHER_JOB_SQL = f"""
+WITH baskets AS (
+  SELECT DISTINCT order_id, sku_id FROM ({_facts('order_detail', _LINE_FIELDS)})
+  WHERE order_id IS NOT NULL AND sku_id IS NOT NULL),
+pairs AS (
+  SELECT a.sku_id, b.sku_id AS other_sku_id, count(*)::BIGINT AS orders_together
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.sku_id <> b.sku_id GROUP BY ALL)
+SELECT sku_id, CAST(row_number() OVER (PARTITION BY sku_id ORDER BY orders_together DESC, other_sku_id) AS INTEGER) AS rank,
+  other_sku_id, orders_together,
+  CAST(round(CAST(orders_together AS DECIMAL(38,10)) / n, 4) AS DECIMAL(10,4)) AS share
+FROM pairs JOIN (SELECT sku_id, count(*) AS n FROM baskets GROUP BY ALL) USING (sku_id) QUALIFY rank <= 10
+"""
+
+
 # All queries that have reference SQL, by query name.
 REFERENCE_SQL: dict[str, str] = {
     "page_logs": PAGE_LOGS_SQL,
@@ -882,4 +987,10 @@ REFERENCE_SQL: dict[str, str] = {
     "unique_visit_stream": UNIQUE_VISIT_STREAM_SQL,
     "dim_upsert_stream": DIM_UPSERT_STREAM_SQL,
     "cdc_replicate_job": CDC_REPLICATE_JOB_SQL,
+    "device_retention_day": DEVICE_RETENTION_DAY_SQL,
+    "user_history_job": USER_HISTORY_JOB_SQL,
+    "order_cycle_time_day": ORDER_CYCLE_TIME_DAY_SQL,
+    "order_reconcile_job": ORDER_RECONCILE_JOB_SQL,
+    "order_attribution_job": ORDER_ATTRIBUTION_JOB_SQL,
+    "bought_together_job": BOUGHT_TOGETHER_JOB_SQL,
 }

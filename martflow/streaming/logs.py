@@ -53,7 +53,7 @@ def split_stream(lines: DataFrame) -> DataFrame:
     clean = logs.clean_logs(parsed)
     impressions = (logs.display_impressions(logs.page_rows(clean))
                    .withColumn("output", F.lit("display")))
-    repaired = repair_in_arrival_order(clean.drop("displays"))
+    repaired = repair_in_arrival_order(clean.drop("displays", "source_type"))
     kept = repaired.withColumn("output", F.when(F.col("is_launch"), F.lit("start")).otherwise(F.lit("page")))
     return (dirty.unionByName(kept, allowMissingColumns=True)
                  .unionByName(impressions, allowMissingColumns=True))
