@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.frames import prepare
-from martflow.llm.tokens import WORDS, Vocabulary
+from martflow.llm.tokens import WORDS, TextEncoder, Vocabulary
 
 _ENCODINGS: dict[str, tiktoken.Encoding] = {}  # of this worker, by tokenizer
 
@@ -28,6 +28,15 @@ def _encoding(name: str, vocabulary: Vocabulary) -> tiktoken.Encoding:
     return _ENCODINGS[name]
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding, vocabulary: Vocabulary) -> bytes:
+    """Ids of a whole text as little-endian unsigned 32-bit integers."""
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    except ValueError:  # about a million white-space characters in a row exceed its word pattern's stack
+        exact = TextEncoder(lambda words: vocabulary.merge([word.encode() for word in words]), vocabulary.special)
+        return exact.by_words(text)
+
+
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """Cut a document into (start, length) pieces: whole sequences, then halves, quarters and so on."""
     pieces = [(start, capacity) for start in range(0, length - capacity + 1, capacity)]
@@ -117,7 +126,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0,
             for at in range(0, whole.num_rows, 256):
                 batch, packed = whole.slice(at, 256), []
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                    ids = token_ids(text or "", encoding, shared.value) + end
                     total = len(ids) // 4
                     for start, length in cut(total, capacity):
                         packed += packer.add((key, start, length, ids[4 * start:4 * (start + length)], total))

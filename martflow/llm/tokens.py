@@ -164,7 +164,8 @@ class TextEncoder:
         self._known: dict[str, bytes | None] = {}
         self._word = lru_cache(100_000)(lambda word: next(iter(encode_new([word]))))
 
-    def _by_words(self, text: str) -> bytes:
+    def by_words(self, text: str) -> bytes:
+        """Ids of a text cut by the word pattern, whatever white space it has."""
         parts = self._cut_special(text) if self._special else [text]
         return b"".join(self._special[part] if i % 2 else b"".join(map(self._word, _WORDS.findall(part)))
                         for i, part in enumerate(parts))
@@ -182,10 +183,10 @@ class TextEncoder:
         known, out = self._known.__getitem__, []
         for text, parts in zip(texts, cut):
             if "\0" in text or any(special in text for special in self._special):
-                out.append(self._by_words(text))
+                out.append(self.by_words(text))
                 continue
             try:
                 out.append(b"".join(map(known, parts)))
             except TypeError:  # an uncertain chunk
-                out.append(self._by_words(text))
+                out.append(self.by_words(text))
         return out

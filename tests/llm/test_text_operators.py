@@ -71,6 +71,15 @@ def test_merging_words_together_equals_merging_each(tokenizer):
         assert np.frombuffer(ids, "<u4").tolist() == expected == vocabulary.merge_long(word.encode())
 
 
+def test_very_long_white_space_is_packed_and_encoded_whole(spark, tokenizer):
+    text = "start<|endoftext|>" + " " * 1_100_000 + "end \n" + "\t" * 50
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    pieces = packing.pack(docs, default_tokenizer()).orderBy("start").collect()
+    assert b"".join(piece.ids for piece in pieces) == np.array([*expected, 0], "<u4").tobytes()
+    assert lexicon.encode(docs, default_tokenizer()).first().ids == expected
+
+
 def test_packing_keeps_every_id_without_padding(docs, texts, tokenizer):
     pieces = packing.pack(docs, default_tokenizer()).collect()
     documents, sequences = defaultdict(list), defaultdict(list)
