@@ -64,9 +64,9 @@ class LeaderRegression:
         return np.where(np.abs(z) <= self.sparse, 0.0, (np.sign(z) * self.sparse - z)
                         / ((1 + np.sqrt(self.n[:, at])) / self.rate + self.ridge))
 
-    def learn(self, row: np.ndarray, label: int) -> None:
-        at = np.flatnonzero(row)
-        current, value = self.coefficients(at), row[at]
+    def learn(self, at: np.ndarray, value: np.ndarray, label: int) -> None:
+        """Take a row whose buckets ``at`` have the weights ``value``, all others none."""
+        current = self.coefficients(at)
         error = softmax(current @ value)
         error[label] -= 1
         slope = error[:, None] * value
@@ -122,11 +122,14 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
     part = F.when(F.rand(3) < 0.2, -1).otherwise(F.floor(F.rand(5) * shards)).cast("int")
     chosen = stored(labelled.where(F.rand(1) < sample / total).withColumn("part", part), "sample")
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """The buckets of each text with a letter, their weights, and the place of its language."""
         for batch in batches:
             for value, label in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 if (counts := gram_counts(value)) is not None:
-                    yield weights(counts, rarity), languages.index(label)
+                    row = weights(counts, rarity)
+                    at = np.flatnonzero(row)
+                    yield at, row[at], languages.index(label)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = list(rows(batches))
@@ -134,8 +137,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
             return
         model = LeaderRegression(len(languages))
         for _ in range(rounds):
-            for row, label in shard:
-                model.learn(row, label)
+            for at, value, label in shard:
+                model.learn(at, value, label)
         yield pa.RecordBatch.from_arrays([pa.array([len(shard)]), pa.array([model.coefficients().tobytes()])],
                                          ["n", "coefficients"])
 
@@ -147,9 +150,9 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
     model = LanguageModel(languages, rarity, mean.reshape(len(languages), BUCKETS))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, label in rows(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([label]), pa.array([(model.coefficients @ row).tolist()])],
-                                             ["label", "logits"])
+        for at, value, label in rows(batches):
+            logits = model.coefficients[:, at] @ value
+            yield pa.RecordBatch.from_arrays([pa.array([label]), pa.array([logits.tolist()])], ["label", "logits"])
 
     judged = chosen.where("part < 0").select("text", "lang").mapInArrow(judge, "label long, logits array<double>")
     if seen := judged.collect():
