@@ -4,9 +4,10 @@ All pages of a host are merged into one tree of their block elements.  A node
 whose children and texts vary from page to page carries content; one that
 repeats itself is menu, notice or footer.  That importance is an entropy over
 the host's pages, computed for every node by grouped sums, and branches of low
-importance are cut from each page.  Elements that say what they are (``nav``,
-``aside``, class names such as "sidebar") count as unimportant anywhere, and an
-``article`` or ``main`` element as content.
+importance are cut from each page.  Elements that say what they are come first,
+as menus and advertisements often vary as much as articles do: ``nav``,
+``aside`` and class names such as "sidebar" count as unimportant anywhere, and
+an ``article`` or ``main`` element as content, whatever the names around it.
 """
 
 from __future__ import annotations
@@ -39,26 +40,60 @@ NOISE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Names that tell how a page is laid out, such as "has-sidebar" or "content-sidebar-wrap", not what an element holds.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|(?:content|sidebar)[_-](?:content|sidebar)\S*)", re.I)
 
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
+
+class Element:
+    """A block element of a page, with the path that it shares with its like on other pages."""
+
+    __slots__ = ("above", "tag", "path", "named", "aside", "holds", "verdict")
+
+    def __init__(self, above: Element | None, tag: str, path: str, named: bool):
+        self.above, self.tag, self.path = above, tag, path
+        self.named = named  # its class, id or role is one of noise
+        self.aside = tag in NOISE_TAGS or above is not None and above.aside
+        self.holds = False  # it is or holds an article or main element
+        self.verdict: bool | None = None  # True for content, False for noise, None where elements do not say
+
+    def mark(self) -> None:
+        """Note on an article or main element, and on all that hold it, that names do not make them noise."""
+        element: Element | None = self
+        while element is not None and not element.holds:
+            element.holds = True
+            element = element.above
+
+    def judge(self) -> None:
+        """Set the verdict, once the page is read and the element above has its own."""
+        self.verdict = self.above.verdict if self.above else None
+        if self.verdict is False or self.tag in ("", "html", "body"):
+            return
+        if self.tag in NOISE_TAGS or self.named and not self.holds or self.tag == "header" and self.verdict is None:
+            self.verdict = False
+        elif self.tag in ("article", "main"):
+            self.verdict = True
+
+
 Block = tuple[str, str, bool | None]  # path, text, and True for content or False for noise where elements say so
 
 
 def page_blocks(page: str | None) -> list[Block]:
     """The non-empty blocks of text of a page, in order, each with the path of its block elements."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool | None]] = [("", "", None)]  # tag, path, verdict
+    blocks: list[tuple[Element, str]] = []
+    stack = [Element(None, "", "", False)]
+    elements = stack[:]
     parts: list[str] = []
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append((stack[-1][1], text, stack[-1][2]))
+            blocks.append((stack[-1], text))
 
     at, page = 0, page or ""
     for token in _TOKENS.finditer(page):
@@ -71,26 +106,29 @@ def page_blocks(page: str | None) -> list[Block]:
             continue
         close_block()
         if token[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
                 del stack[depth:]
             continue
-        while stack[-1][0] in SELF_CLOSING.get(tag, ()) or tag in BLOCKS and stack[-1][0] == "p":
+        while stack[-1].tag in SELF_CLOSING.get(tag, ()) or tag in BLOCKS and stack[-1].tag == "p":
             stack.pop()
         if tag in EMPTY:
             continue
         names = " ".join(value.strip("\"'") for _, value in _NAMES.findall(token[4] or ""))
-        verdict = stack[-1][2]
-        if verdict is not False and tag not in ("html", "body"):
-            if tag in NOISE_TAGS or NOISE_NAMES.search(names) or tag == "header" and verdict is None:
-                verdict = False
-            elif tag in ("article", "main"):
-                verdict = True
         label = re.sub(r"\d+", "0", f"{tag}.{names}" if names else tag)
-        stack.append((tag, f"{stack[-1][1]}/{label}"[:500], verdict))
+        names = LAYOUT_NAMES.sub(" ", names)
+        # Comments and teasers are articles too, named "comment-body"; "category-social" only files an article.
+        named = (any(map(NOISE_NAMES.match, names.split())) if tag == "article"
+                 else NOISE_NAMES.search(names) is not None)
+        stack.append(Element(stack[-1], tag, f"{stack[-1].path}/{label}"[:500], named))
+        elements.append(stack[-1])
+        if (tag == "main" or tag == "article" and not named) and not stack[-1].aside:
+            stack[-1].mark()
     parts.append(page[at:])
     close_block()
-    return blocks
+    for element in elements:
+        element.judge()
+    return [(element.path, text, element.verdict) for element, text in blocks]
 
 
 def _host() -> Column:

@@ -63,6 +63,15 @@ def test_main_text_drops_what_repeats_on_a_host(spark):
     assert pagetext.main_text(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrap", ["content-sidebar-wrap", "has-sidebar", "page no-sidebar", "widget"])
+def test_articles_stay_in_wrappers_named_after_other_parts(wrap):
+    blocks = pagetext.page_blocks(
+        f"<body><div class='{wrap}'><h1>Title</h1><main class=sidebar><article class='post category-social'><p>text</article></main>"
+        "<div class=sidebar>links</div><div id=comments><article class=comment>reader</article></div></div>")
+    assert [text for _, text, verdict in blocks if verdict is not False] == ["Title", "text"]
+    assert pagetext.page_blocks("<div class=has-sidebar><div>text</div></div>")[0][2] is None
+
+
 def test_articles_come_out_whole(spark):
     rows = jobs.page_texts(spark, FOLDER).collect()
     pages = {row.page_id: row.html for row in spark.read.parquet(f"{FOLDER}/pages.parquet").collect()}
