@@ -143,6 +143,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     pages that have the node, a feature's entropy over the pages, to the base m,
     is 1 if it is spread evenly over all and 0 if only one page has it.  A
     branch's importance is 1 less the mean entropy of all features in it.
+    Copies of a page count once, or their main text would look like a template.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,7 +162,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)],
                                                  ["host", "path", "feature", "n", "n_log_n"])
 
-    counted = (pages.select("host", "html")
+    counted = (pages.select("host", "html").distinct()
                .mapInArrow(features, "host string, path string, feature long, n long, n_log_n double")
                .groupBy("host", "path", "feature").agg(F.sum("n").alias("n"), F.sum("n_log_n").alias("n_log_n")))
     entropy = F.when(F.col("feature") >= 0, F.log("n") - F.col("n_log_n") / F.col("n"))

@@ -63,6 +63,15 @@ def test_main_text_drops_what_repeats_on_a_host(spark):
     assert pagetext.main_text(frame.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    html = "<div class=top>Welcome</div><div class=body><p>text {}</div>"
+    rows = [(i, "https://a.example", html.format(i % 3)) for i in range(60)]
+    rows += [(i, "https://b.example", html.format(0)) for i in range(60, 62)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in pagetext.main_text(frame).collect()}
+    assert found == {i: f"text {i % 3}" for i in range(60)} | {i: "Welcome\ntext 0" for i in (60, 61)}
+
+
 @pytest.mark.parametrize("wrap", ["content-sidebar-wrap", "has-sidebar", "page no-sidebar", "widget"])
 def test_articles_stay_in_wrappers_named_after_other_parts(wrap):
     blocks = pagetext.page_blocks(
