@@ -17,6 +17,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from math import log
 
 import pyarrow as pa
@@ -46,6 +47,8 @@ LAYOUT_NAMES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|(?:content|
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+# Bytes that each element adds to a path: a hash of the elements down to it, so the last step alone tells the node.
+STEP = 8
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
@@ -54,8 +57,10 @@ class Element:
 
     __slots__ = ("above", "tag", "path", "named", "aside", "holds", "verdict")
 
-    def __init__(self, above: Element | None, tag: str, path: str, named: bool):
-        self.above, self.tag, self.path = above, tag, path
+    def __init__(self, above: Element | None, tag: str, label: str, named: bool):
+        self.above, self.tag = above, tag
+        self.path = b"" if above is None else above.path + blake2b(
+            above.path[-STEP:] + label.encode("utf-8", "replace"), digest_size=STEP).digest()
         self.named = named  # its class, id or role is one of noise
         self.aside = tag in NOISE_TAGS or above is not None and above.aside
         self.holds = False  # it is or holds an article or main element
@@ -79,7 +84,7 @@ class Element:
             self.verdict = True
 
 
-Block = tuple[str, str, bool | None]  # path, text, and True for content or False for noise where elements say so
+Block = tuple[bytes, str, bool | None]  # path, text, and True for content or False for noise where elements say so
 
 
 def page_blocks(page: str | None) -> list[Block]:
@@ -120,7 +125,7 @@ def page_blocks(page: str | None) -> list[Block]:
         # Comments and teasers are articles too, named "comment-body"; "category-social" only files an article.
         named = (any(map(NOISE_NAMES.match, names.split())) if tag == "article"
                  else NOISE_NAMES.search(names) is not None)
-        stack.append(Element(stack[-1], tag, f"{stack[-1].path}/{label}"[:500], named))
+        stack.append(Element(stack[-1], tag, label, named))
         elements.append(stack[-1])
         if (tag == "main" or tag == "article" and not named) and not stack[-1].aside:
             stack[-1].mark()
@@ -137,7 +142,7 @@ def _host() -> Column:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Importance of every branch of each host's merged tree: ``host``, ``path``, ``importance``.
+    """Importance of every branch of each host's merged tree: ``host``, ``node``, ``importance``.
 
     A node's features are its texts and the sequence of blocks it holds.  With m
     pages that have the node, a feature's entropy over the pages, to the base m,
@@ -150,12 +155,12 @@ def style_tree(pages: DataFrame) -> DataFrame:
             rows = []
             for host, page in zip(*(column.to_pylist() for column in batch.columns)):
                 found: Counter = Counter()
-                order: dict[str, list[str]] = {}
+                order: dict[bytes, list[bytes]] = {}
                 for path, text, _ in page_blocks(page):
                     found[path, zlib.crc32(text.encode("utf-8", "replace"))] += 1
-                    order.setdefault(path.rpartition("/")[0], []).append(path)
+                    order.setdefault(path[:-STEP], []).append(path[-STEP:])
                 for path, children in order.items():
-                    found[path, zlib.crc32("|".join(children).encode("utf-8", "replace")) + (1 << 32)] += 1
+                    found[path, zlib.crc32(b"".join(children)) + (1 << 32)] += 1
                 rows += [(host, path, feature, n, n * log(n)) for (path, feature), n in found.items()]
                 rows += [(host, path, -1, 1, 0.0) for path in {path for path, _ in found}]
             if rows:
@@ -163,17 +168,16 @@ def style_tree(pages: DataFrame) -> DataFrame:
                                                  ["host", "path", "feature", "n", "n_log_n"])
 
     counted = (pages.select("host", "html").distinct()
-               .mapInArrow(features, "host string, path string, feature long, n long, n_log_n double")
+               .mapInArrow(features, "host string, path binary, feature long, n long, n_log_n double")
                .groupBy("host", "path", "feature").agg(F.sum("n").alias("n"), F.sum("n_log_n").alias("n_log_n")))
     entropy = F.when(F.col("feature") >= 0, F.log("n") - F.col("n_log_n") / F.col("n"))
     pages_with = F.max(F.when(F.col("feature") < 0, F.col("n")))
     nodes = counted.groupBy("host", "path").agg(
         F.when(pages_with > 1, F.sum(entropy) / F.log(pages_with)).otherwise(0.0).alias("entropy"),
         (F.count("*") - 1).alias("features"))
-    steps = F.split("path", "/")
-    branches = F.transform(F.sequence(F.lit(2), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/"))
-    return (nodes.where("path != ''").select("host", F.explode(branches).alias("path"), "entropy", "features")
-            .groupBy("host", "path").agg((1 - F.sum("entropy") / F.sum("features")).alias("importance")))
+    steps = F.expr(f"transform(sequence(1, length(path), {STEP}), i -> substring(path, i, {STEP}))")
+    return (nodes.where("length(path) > 0").select("host", F.explode(steps).alias("node"), "entropy", "features")
+            .groupBy("host", "node").agg((1 - F.sum("entropy") / F.sum("features")).alias("importance")))
 
 
 def main_text(pages: DataFrame, least: float = 0.3) -> DataFrame:
@@ -187,17 +191,17 @@ def main_text(pages: DataFrame, least: float = 0.3) -> DataFrame:
     prepare(pages.sparkSession)
     pages = pages.select("page_id", "url", "html", _host().alias("host"))
     low = (style_tree(pages).where(F.col("importance") < least).groupBy("host")
-           .agg(F.collect_list("path").alias("low")))
+           .agg(F.collect_list("node").alias("low")))
     low = stored(low, "low")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, paths in zip(batch.column("html").to_pylist(), batch.column("low").to_pylist()):
-                cut = frozenset(paths or ())
+            for page, nodes in zip(batch.column("html").to_pylist(), batch.column("low").to_pylist()):
+                cut = frozenset(nodes or ())
                 texts.append("\n".join(
                     text for path, text, verdict in page_blocks(page)
-                    if verdict or verdict is None and not any(_above(path, cut))))
+                    if verdict or verdict is None and not (cut and _is_cut(path, cut))))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in ("page_id", "url", "html")), pa.array(texts, pa.string())],
                 ["page_id", "url", "html", "text"])
@@ -206,8 +210,6 @@ def main_text(pages: DataFrame, least: float = 0.3) -> DataFrame:
     return pages.join(low, "host", "left").select("page_id", "url", "html", "low").mapInArrow(extract, schema)
 
 
-def _above(path: str, cut: frozenset) -> Iterator[bool]:
-    """For a block's node and each node above it, whether it is to be cut."""
-    while path:
-        yield path in cut
-        path = path.rpartition("/")[0]
+def _is_cut(path: bytes, cut: frozenset[bytes]) -> bool:
+    """Whether a block's node or one above it is to be cut."""
+    return any(path[at:at + STEP] in cut for at in range(0, len(path), STEP))

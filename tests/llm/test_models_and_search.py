@@ -72,6 +72,14 @@ def test_copies_of_a_page_are_no_template(spark):
     assert found == {i: f"text {i % 3}" for i in range(60)} | {i: "Welcome\ntext 0" for i in (60, 61)}
 
 
+def test_blocks_far_down_a_page_are_told_apart(spark):
+    around = "".join(f"<div class='{'w-1/2 ' * 10}{'abcdefgh'[i % 8]}'>" for i in range(40))
+    rows = [(i, "https://a.example", f"{around}<div class=top>Welcome</div><div class=body>text {i}</div>")
+            for i in range(10)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {row.page_id: row.text for row in pagetext.main_text(frame).collect()} == {i: f"text {i}" for i in range(10)}
+
+
 @pytest.mark.parametrize("wrap", ["content-sidebar-wrap", "has-sidebar", "page no-sidebar", "widget"])
 def test_articles_stay_in_wrappers_named_after_other_parts(wrap):
     blocks = pagetext.page_blocks(
