@@ -159,6 +159,12 @@ def test_licenses_without_ordinary_text(spark, doc_id):
     assert [row.license for row in licenses.find_notices(frame).collect()] == ["MIT"]
 
 
+def test_short_texts_stay_without_a_known_language(spark):
+    rows = [(1, "Good day.", None), (2, "Ok", None), (3, "12 !?", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {row.doc_id for row in corpus_pipeline.known_languages(spark, docs, FOLDER).collect()} == {1, 2}
+
+
 def test_pipeline_keeps_clean_documents(spark):
     docs = spark.read.parquet(f"{FOLDER}/documents.parquet")
     kept = docs
