@@ -89,17 +89,19 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 12_000, shards: int = 6,
-        rounds: int = 3) -> LanguageModel:
+        rounds: int = 3, least: int = 200) -> LanguageModel:
     """Train on rows whose ``lang`` is not null.
 
     Languages and n-gram frequencies come from all of them, the coefficients
     from a random sample of about ``sample`` rows, a fifth of which sets the
-    temperature.  Without labelled rows the model knows no language.
+    temperature.  Of rare languages about ``least`` rows are drawn, or all if
+    there are fewer, so that they are learned in large tables too.  Without labelled rows the model knows no language.
     """
     spark = labelled.sparkSession
     prepare(spark)
     labelled = labelled.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size")).collect()
+    languages = sorted(row.lang for row in sizes)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, total = np.zeros(BUCKETS, "i8"), 0
@@ -120,7 +122,10 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
         return LanguageModel([], rarity, np.zeros((0, BUCKETS)))
 
     part = F.when(F.rand(3) < 0.2, -1).otherwise(F.floor(F.rand(5) * shards)).cast("int")
-    chosen = stored(labelled.where(F.rand(1) < sample / total).withColumn("part", part), "sample")
+    rates = spark.createDataFrame([(row.lang, max(sample / total, least / row.size)) for row in sizes],
+                                  "lang string, rate double")
+    chosen = stored(labelled.join(F.broadcast(rates), "lang").where(F.rand(1) < F.col("rate"))
+                    .select("text", "lang", part.alias("part")), "sample")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """The buckets of each text with a letter, their weights, and the place of its language."""

@@ -137,6 +137,13 @@ def test_language_of_odd_rows(spark):
     assert {tuple(row.language) for row in untrained} == {("und", 0.0)}
 
 
+def test_rare_languages_are_learned(spark):
+    common = spark.range(6_000).select(F.concat(F.lit("the word of day "), "id").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.range(40).select(F.lit("это слово дня").alias("text"), F.lit("ru").alias("lang"))
+    model = language.fit(common.union(rare), sample=60)
+    assert {row.language.lang for row in language.predict(rare, model).collect()} == {"ru"}
+
+
 def test_license_notices(spark):
     rng = random.Random(9)
     words = "the of under a version and this work is public license made up free text for by general".split()
