@@ -95,7 +95,7 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     found = licenses.find_notices(documents).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("license")).alias("licenses"), F.max("score").alias("score"),
-        F.count("*").alias("n_notices"))
+        F.size(F.collect_set("paragraph")).cast("long").alias("n_notices"))
     return documents.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"), "score",
         F.coalesce("n_notices", F.lit(0)).alias("n_notices"))

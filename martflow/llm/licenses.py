@@ -58,6 +58,9 @@ NOTICES = {
                 "SPDX-License-Identifier: MPL-2.0"],
 }
 FAMILIES = tuple(NOTICES)
+# Words around a licence's name, which tell nothing of the family.
+PHRASES = ["This work is licensed under the", "This work is licensed under a", "Released under the", "Licensed under the",
+           "This program is free software", "This library is free software"]
 
 
 def word_pairs(line: str) -> Column:
@@ -81,6 +84,22 @@ def _overlap(pairs: str, notice: str) -> Column:
     return F.size(F.array_intersect(pairs, notice)) / F.size(notice)
 
 
+def _templates(spark: SparkSession) -> DataFrame:
+    """Each notice with its ``telling`` pairs, without usual phrases, and all pairs ``known`` of its family."""
+    notices = _notices(spark).withColumnRenamed("pairs", "notice")
+    phrases = (spark.createDataFrame([(phrase,) for phrase in PHRASES], "line string")
+               .agg(F.flatten(F.collect_list(F.slice(word_pairs("line"), 1, F.size(word_pairs("line")) - 1))).alias("phrases")))
+    known = notices.groupBy("label").agg(F.array_distinct(F.flatten(F.collect_list("notice"))).alias("known"))
+    return (notices.join(F.broadcast(known), "label").crossJoin(F.broadcast(phrases))
+            .select(F.col("label").alias("family"), "notice", "known", F.array_except("notice", "phrases").alias("telling")))
+
+
+def _named(match: Column, other: Column) -> Column:
+    """Whether a paragraph has half of what tells a match's notice from the family of another match."""
+    telling = F.array_except(match["telling"], other["known"])
+    return (F.size(telling) > 0) & (2 * F.size(F.array_intersect(telling, match["pairs"])) >= F.size(telling))
+
+
 def fit(docs: DataFrame, sample: int = 6_000, false_rate: float = 0.001) -> tuple[DataFrame, list[float]]:
     """Train on the notices and about ``sample`` random paragraphs of the corpus that hold no notice.
 
@@ -126,7 +145,7 @@ def fit(docs: DataFrame, sample: int = 6_000, false_rate: float = 0.001) -> tupl
 
 
 def find_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", agreement: float = 0.6) -> DataFrame:
-    """Paragraphs (lines) that hold a licence notice.
+    """Paragraphs (lines) that hold a licence notice, with a row for each family that they name.
 
     Returns ``doc_id``, ``paragraph`` (from 0), ``license``, ``score`` (the
     family's probability against all others and ordinary text) and
@@ -141,13 +160,18 @@ def find_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ag
     sums = [F.sum(F.col("weights")[k]) + value for k, value in enumerate(intercepts)]
     scored = (pairs.join(F.broadcast(weights), "pair").groupBy("doc_id", "paragraph")
               .agg(F.array(*sums).alias("logits"), F.collect_set("pair").alias("pairs")))
-    best = scored.withColumn("top", F.array_max("logits")).where("top > 0").select(
-        "doc_id", "paragraph", "pairs", F.array_position("logits", F.col("top")).cast("int").alias("family"),
-        (F.exp("top") / (1 + F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp(x)))).alias("score"))
-    templates = F.broadcast(_notices(docs.sparkSession).select((F.col("label") + 1).alias("family"),
-                                                               F.col("pairs").alias("notice")))
+    licensed = scored.where(F.array_max("logits") > 0)
+    matches = (licensed.crossJoin(F.broadcast(_templates(docs.sparkSession)))
+               .withColumn("agreement", _overlap("pairs", "notice")).where(F.col("agreement") >= agreement)
+               .withColumn("logit", F.col("logits")[F.col("family")])
+               .withColumn("score", F.exp("logit") / (1 + F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp(x))))
+               .withColumn("rank", F.struct(F.size(F.array_intersect("pairs", "telling")), "agreement", "logit", "family")))
+    # Notices are alike: a family counts beside one that agrees better only if its own name is there as well.
+    found = matches.groupBy("doc_id", "paragraph").agg(F.collect_list(F.struct(
+        "rank", "family", "score", "agreement", "pairs", "known", "telling")).alias("matches"))
+    kept = F.filter("matches", lambda a: ~F.exists("matches", lambda b: (
+        (b["family"] != a["family"]) & (b["rank"] > a["rank"]) & ~_named(a, b))))
     names = F.array(*map(F.lit, FAMILIES))
-    return (best.join(templates, "family").withColumn("agreement", _overlap("pairs", "notice"))
-            .where(F.col("agreement") >= agreement)
-            .groupBy("doc_id", "paragraph", "family", "score").agg(F.max("agreement").alias("agreement"))
-            .select("doc_id", "paragraph", names[F.col("family") - 1].alias("license"), "score", "agreement"))
+    return (found.select("doc_id", "paragraph", F.explode(kept).alias("match"))
+            .groupBy("doc_id", "paragraph", names[F.col("match.family")].alias("license"))
+            .agg(F.max("match.score").alias("score"), F.max("match.agreement").alias("agreement")))

@@ -160,6 +160,15 @@ def test_license_notices(spark):
     assert licenses.find_notices(frame.limit(0)).count() == 0
 
 
+def test_every_license_of_a_paragraph_counts(spark):
+    lines = {"Licensed under the MIT License or the Apache License, Version 2.0.": {"MIT", "Apache-2.0"},
+             "Licensed under the GNU Lesser General Public License, version 3.": {"LGPL-3.0"},
+             "This work is licensed under the GNU Affero General Public License, version 3.": {"AGPL-3.0"}}
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = [(row.doc_id, row.license) for row in licenses.find_notices(frame).collect()]
+    assert sorted(found) == sorted((i, name) for i, names in enumerate(lines.values()) for name in names)
+
+
 @pytest.mark.parametrize("doc_id", [1, None])
 def test_licenses_without_ordinary_text(spark, doc_id):
     frame = spark.createDataFrame([(doc_id, "Released under the MIT License.")], "doc_id long, text string")
