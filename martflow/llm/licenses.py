@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from martflow.llm.frames import stored
 
+# How the source files of a program say that a GNU licence holds.
+HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+          "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+          "version.")
 # Usual notices of each licence family.
 NOTICES = {
     "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3.",
                  "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
-                 "SPDX-License-Identifier: AGPL-3.0"],
+                 HEADER.format("program", "Affero General", 3), "SPDX-License-Identifier: AGPL-3.0"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0.",
                    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
                    "SPDX-License-Identifier: Apache-2.0"],
@@ -41,14 +45,17 @@ NOTICES = {
     "CC0-1.0": ["Released under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0 Universal.",
                 "SPDX-License-Identifier: CC0-1.0"],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
-                "Licensed under the GNU General Public License v2.0.", "SPDX-License-Identifier: GPL-2.0"],
+                "Licensed under the GNU General Public License v2.0.", HEADER.format("program", "General", 2),
+                "SPDX-License-Identifier: GPL-2.0"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "Licensed under the GNU General Public License v3.0.", "SPDX-License-Identifier: GPL-3.0"],
+                "Licensed under the GNU General Public License v3.0.", HEADER.format("program", "General", 3),
+                "SPDX-License-Identifier: GPL-3.0"],
     "ISC": ["Released under the ISC License.",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
             "SPDX-License-Identifier: ISC"],
     "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.",
                  "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+                 HEADER.format("library", "Lesser General", 3), HEADER.format("program", "Lesser General", 3),
                  "SPDX-License-Identifier: LGPL-3.0"],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
@@ -74,6 +81,28 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
 
 
+def _passages(docs: DataFrame) -> DataFrame:
+    """All lines, and the text of those that a sentence was wrapped over once more as a whole (``joined``).
+
+    ``paragraph`` is the number of the (first) line, ``block`` that of the first line of the wrapped text.
+    A line goes on in the next if it has at most 120 characters and no full stop at its end.
+    """
+    lines = F.split("text", "\n")
+    goes_on = ("length(lines[i - 1]) <= 120 and lines[i - 1] rlike '[\\\\p{L}\\\\p{N},;:/)\"-]\\\\s*$' "
+               "and lines[i] rlike '[\\\\p{L}\\\\p{N}]'")
+    starts = f"filter(sequence(0, size(lines) - 1), i -> i = 0 or not ({goes_on}))"
+    blocks = ("transform(starts, (start, k) -> struct(start, slice(lines, start + 1, "
+              "coalesce(get(starts, k + 1), size(lines)) - start) as lines))")
+    rows = ("concat(transform(block.lines, (line, k) -> struct(block.start + k as paragraph, line, false as joined)), "
+            "if(size(block.lines) > 1, array(struct(block.start as paragraph, array_join(block.lines, ' ') as line, "
+            "true as joined)), array()))")
+    return (docs.where("text is not null").select("doc_id", lines.alias("lines"))
+            .select("doc_id", "lines", F.expr(starts).alias("starts"))
+            .select("doc_id", F.explode(F.expr(blocks)).alias("block"))
+            .select("doc_id", F.col("block.start").alias("block"), F.explode(F.expr(rows)).alias("row"))
+            .select("doc_id", "block", "row.*"))
+
+
 def _notices(spark: SparkSession) -> DataFrame:
     """``label`` (place in :data:`FAMILIES`), the notice and its word pairs."""
     rows = [(label, notice) for label, family in enumerate(FAMILIES) for notice in NOTICES[family]]
@@ -145,7 +174,7 @@ def fit(docs: DataFrame, sample: int = 6_000, false_rate: float = 0.001) -> tupl
 
 
 def find_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", agreement: float = 0.6) -> DataFrame:
-    """Paragraphs (lines) that hold a licence notice, with a row for each family that they name.
+    """Paragraphs (lines, or the first line of wrapped text) that hold a licence notice, a row for each family named.
 
     Returns ``doc_id``, ``paragraph`` (from 0), ``license``, ``score`` (the
     family's probability against all others and ordinary text) and
@@ -155,23 +184,26 @@ def find_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ag
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     weights, intercepts = fit(docs)
-    pairs = (_paragraphs(docs).select("doc_id", "paragraph", word_pairs("line").alias("pairs"))
-             .select("doc_id", "paragraph", F.explode("pairs").alias("pair")))
+    place = ["doc_id", "block", "paragraph", "joined"]
+    pairs = _passages(docs).select(*place, F.explode(word_pairs("line")).alias("pair"))
     sums = [F.sum(F.col("weights")[k]) + value for k, value in enumerate(intercepts)]
-    scored = (pairs.join(F.broadcast(weights), "pair").groupBy("doc_id", "paragraph")
+    scored = (pairs.join(F.broadcast(weights), "pair").groupBy(*place)
               .agg(F.array(*sums).alias("logits"), F.collect_set("pair").alias("pairs")))
     licensed = scored.where(F.array_max("logits") > 0)
     matches = (licensed.crossJoin(F.broadcast(_templates(docs.sparkSession)))
                .withColumn("agreement", _overlap("pairs", "notice")).where(F.col("agreement") >= agreement)
                .withColumn("logit", F.col("logits")[F.col("family")])
                .withColumn("score", F.exp("logit") / (1 + F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp(x))))
-               .withColumn("rank", F.struct(F.size(F.array_intersect("pairs", "telling")), "agreement", "logit", "family")))
+               .withColumn("rank", F.struct(F.size(F.array_intersect("pairs", "telling")), "agreement", ~F.col("joined"),
+                                             "logit", "family")))
     # Notices are alike: a family counts beside one that agrees better only if its own name is there as well.
-    found = matches.groupBy("doc_id", "paragraph").agg(F.collect_list(F.struct(
-        "rank", "family", "score", "agreement", "pairs", "known", "telling")).alias("matches"))
-    kept = F.filter("matches", lambda a: ~F.exists("matches", lambda b: (
-        (b["family"] != a["family"]) & (b["rank"] > a["rank"]) & ~_named(a, b))))
+    # What a line and the wrapped text around it both hold counts where it agrees better, or else in the line.
+    found = matches.groupBy("doc_id", "block").agg(F.collect_list(F.struct(
+        "rank", "paragraph", "joined", "family", "score", "agreement", "pairs", "known", "telling")).alias("matches"))
+    kept = F.filter("matches", lambda a: ~F.exists("matches", lambda b: (b["rank"] > a["rank"]) & F.when(
+        b["family"] == a["family"], b["joined"] != a["joined"]).otherwise(
+        ((b["paragraph"] == a["paragraph"]) | b["joined"] | a["joined"]) & ~_named(a, b))))
     names = F.array(*map(F.lit, FAMILIES))
-    return (found.select("doc_id", "paragraph", F.explode(kept).alias("match"))
-            .groupBy("doc_id", "paragraph", names[F.col("match.family")].alias("license"))
+    return (found.select("doc_id", F.explode(kept).alias("match"))
+            .groupBy("doc_id", F.col("match.paragraph").alias("paragraph"), names[F.col("match.family")].alias("license"))
             .agg(F.max("match.score").alias("score"), F.max("match.agreement").alias("agreement")))

@@ -169,6 +169,20 @@ def test_every_license_of_a_paragraph_counts(spark):
     assert sorted(found) == sorted((i, name) for i, names in enumerate(lines.values()) for name in names)
 
 
+def test_license_headers_of_source_files(spark):
+    header = ("# This program is free software{} you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU {}General Public License as published by\n"
+              "# the Free Software Foundation, either version {} of the License, or\n"
+              "# (at your option) any later version.\n")
+    texts = [header.format(";", "", 2), header.format(":", "", 3), header.format(":", "Affero ", 3),
+             header.format(":", "Lesser ", 3)]
+    texts = [f"# Copyright (C) 2020 somebody\n#\n{text}\nimport os\n" for text in texts]
+    texts += [text.replace("\n# ", " ") for text in texts]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((row.doc_id, row.license) for row in licenses.find_notices(frame).collect())
+    assert found == list(enumerate(["GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-3.0"] * 2))
+
+
 @pytest.mark.parametrize("doc_id", [1, None])
 def test_licenses_without_ordinary_text(spark, doc_id):
     frame = spark.createDataFrame([(doc_id, "Released under the MIT License.")], "doc_id long, text string")
