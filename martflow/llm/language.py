@@ -122,7 +122,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
         return LanguageModel([], rarity, np.zeros((0, BUCKETS)))
 
     part = F.when(F.rand(3) < 0.2, -1).otherwise(F.floor(F.rand(5) * shards)).cast("int")
-    rates = spark.createDataFrame([(row.lang, max(sample / total, least / row.size)) for row in sizes],
+    rates = spark.createDataFrame([(row.lang, float(max(sample / total, least / row.size))) for row in sizes],
                                   "lang string, rate double")
     chosen = stored(labelled.join(F.broadcast(rates), "lang").where(F.rand(1) < F.col("rate"))
                     .select("text", "lang", part.alias("part")), "sample")
@@ -171,6 +171,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add the struct ``language`` with ``lang`` and ``score``, the probability given to it, to every row.
 
+    A column ``language`` that ``docs`` has already is replaced.
+
     Null texts, texts without a letter, and all texts if the model knows no
     language, get ``und`` with score 0.
     """
