@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables of a folder: ``documents``, ``pages``, ``embeddings`` and ``labels``.
+"""The corpus operators applied to the tables of a folder: ``documents``, ``pages``, ``embeddings``, ``labels`` and ``benchmark``.
 
 Each job takes ``(spark, source_dir)``, reads its whole table and returns one row
 per document, page, piece or match, with digests in place of long texts.
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import (copies, language, lexicon, licenses, metric_tree, packing, pagetext, passages, quality,
-                          simhash)
+from martflow.llm import (copies, language, leaks, lexicon, licenses, metric_tree, packing, pagetext, passages,
+                          quality, simhash)
 from martflow.llm.frames import stored
 from martflow.llm.tokens import default_tokenizer
 from martflow.sources.tables import read_table
@@ -99,3 +99,11 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"), "score",
         F.coalesce("n_notices", F.lit(0)).alias("n_notices"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of ten words of benchmark items, and a digest of those items."""
+    found = leaks.find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.frames import prepare, shuffle_width, stored
+from martflow.llm.blocks import blocks, each_with_all, inner_products, integer_rows, numbers_of
+from martflow.llm.frames import prepare, stored
 
 TREE, PAGE, BLOCK = 8_192, 256, 512  # vectors in a tree and on a page; queries sent together
 
@@ -27,16 +28,18 @@ class MetricTree:
     """A two-level tree over integer vectors; ids break ties, the smaller first."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, page: int = PAGE):
-        norms = (vectors * vectors).sum(1)
+        floats = vectors.astype("f8")
+        norms = (floats * floats).sum(1)
         self.length = float(norms.max(initial=0))  # squared, of all extended vectors
-        points = np.column_stack([vectors, np.sqrt(self.length - norms)])
+        self.largest = float(np.abs(floats).max(initial=0))
+        points = np.column_stack([floats, np.sqrt(self.length - norms)])
         self.pages: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         pivots, radii = [], []
         for rows in self._split(points, np.arange(len(points)), page):
             pivot = points[rows].mean(0)
             away = np.sqrt(((points[rows] - pivot) ** 2).sum(1))
             order = np.argsort(away, kind="stable")
-            self.pages.append((ids[rows[order]], vectors[rows[order]].astype("f8"), away[order]))
+            self.pages.append((ids[rows[order]], vectors[rows[order]], away[order]))
             pivots.append(pivot)
             radii.append(away.max())
         self.pivots, self.radii = np.array(pivots).reshape(len(pivots), points.shape[1]), np.array(radii)
@@ -59,19 +62,23 @@ class MetricTree:
 
     def search(self, query: np.ndarray, k: int, own_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` vectors of largest inner product, without that of ``own_id``."""
-        query = query.astype("f8")
-        norm = float(query @ query)
-        to_pivots = np.sqrt(np.maximum(norm + (self.pivots ** 2).sum(1) - 2 * self.pivots[:, :-1] @ query, 0))
+        point = query.astype("f8")
+        norm = float(point @ point)
+        # Sums of floats are exact below 2^53; larger components need integers.
+        exact = self.largest * np.abs(point).max(initial=0) * len(query) >= 1 << 53
+        to_pivots = np.sqrt(np.maximum(norm + (self.pivots ** 2).sum(1) - 2 * self.pivots[:, :-1] @ point, 0))
+        rounding = 1e-6 * (1 + np.sqrt(norm + self.length))
         heap = list(zip(np.maximum(to_pivots - self.radii, 0).tolist(), range(len(self.pages))))
         heapify(heap)
-        ids, scores, reach = np.empty(0, "i8"), np.empty(0), np.inf
+        ids, scores, reach = np.empty(0, "i8"), np.empty(0, "i8"), np.inf
         while heap:
             nearest, number = heappop(heap)
             if nearest > reach:
                 break
             page_ids, vectors, away = self.pages[number]
             first, last = np.searchsorted(away, (to_pivots[number] - reach, to_pivots[number] + reach))
-            found, near = vectors[first:last] @ query, page_ids[first:last]
+            near, vectors = page_ids[first:last], vectors[first:last]
+            found = inner_products(vectors, query[None])[:, 0] if exact else (vectors.astype("f8") @ point).astype("i8")
             worth = found >= scores[-1] if len(scores) == k else np.ones(len(found), bool)
             if own_id is not None:
                 worth &= near != own_id
@@ -80,30 +87,9 @@ class MetricTree:
             ids, scores = np.concatenate([ids, near[worth]]), np.concatenate([scores, found[worth]])
             order = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[order], scores[order]
-            if len(scores) == k:  # a little more, against rounding
-                reach = np.sqrt(max(norm + self.length - 2 * scores[-1], 0)) * (1 + 1e-9) + 1e-6
-        return ids, scores.astype("i8")
-
-
-def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Rows of (number, id, vector) as blocks of one number, ``size`` at most."""
-    held: dict[int, tuple[list, list]] = {}
-
-    def packed(number: int) -> pa.RecordBatch:
-        ids, vectors = held.pop(number)
-        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([np.array(ids, "<i8").tobytes()]),
-                                           pa.array([np.array(vectors, "<i4").tobytes()])],
-                                          ["number", "ids", "vectors"])
-
-    for batch in batches:
-        for number, own_id, vector in zip(*(column.to_pylist() for column in batch.columns)):
-            ids, vectors = held.setdefault(number, ([], []))
-            ids.append(own_id)
-            vectors.append(vector)
-            if len(ids) == size:
-                yield packed(number)
-    for number in list(held):
-        yield packed(number)
+            if len(scores) == k:
+                reach = np.sqrt(max(norm + self.length - 2 * float(scores[-1]), 0)) + rounding
+        return ids, scores
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0, vec_id: str = "vec_id",
@@ -115,52 +101,35 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the
     smaller id, and there are fewer rows where there are fewer candidates.
     Vectors that are null, or hold null or non-finite components, and rows with
-    a null id take no part.  All vectors must have as many components.
+    a null id take no part.  Rows that share an id count as one, that with the
+    greatest vector.  Components and scores outside the range of a long are
+    taken as its ends.  All vectors must have as many components.
     """
-    spark = vectors.sparkSession
-    prepare(spark)
-    parts = F.transform(F.col(embedding).cast("array<double>"), lambda x: F.floor(x * scale).cast("int"))
-    whole = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    rows = stored(vectors.where(F.col(vec_id).isNotNull() & F.col(embedding).isNotNull() & whole)
-                  .select(F.col(vec_id).cast("long").alias("vec_id"), parts.alias("vector"),
-                          F.coalesce(is_query, F.lit(False)).alias("is_query")), "vectors")
+    prepare(vectors.sparkSession)
+    rows = stored(integer_rows(vectors, scale, vec_id, embedding, is_query=F.coalesce(is_query, F.lit(False))), "vectors")
     trees = max(1, -(-rows.count() // tree))
-    blocks = "number long, ids binary, vectors binary"
-
-    def dealt(part: DataFrame, count: int, size: int) -> DataFrame:
-        number = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("long").alias("number")
-        return (part.select(number, "vec_id", "vector").repartition(count, "number")
-                .mapInArrow(lambda batches: _pack(batches, size), blocks))
-
     queries = rows.where("is_query")
-    query_blocks = stored(dealt(queries, max(1, -(-queries.count() // BLOCK)), BLOCK), "queries")
+    query_blocks = stored(blocks(queries, max(1, -(-queries.count() // BLOCK)), BLOCK, "vector"), "queries")
     # A tree that drew more rows than fit becomes several; each gets every query block.
-    forest = stored(dealt(rows, trees, 2 * tree).withColumn("tree", F.monotonically_increasing_id()), "trees")
-    numbers = query_blocks.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                                  F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long"))).alias("number"))
-    # Trees stay where they are dealt, and only the much smaller query blocks travel to all of them.
-    width = max(shuffle_width(spark), trees)
-    pairs = numbers.repartition(width, "number").join(forest.repartition(width, "number"), "number")
+    forest = stored(blocks(rows, trees, 2 * tree, "vector").withColumn("tree", F.monotonically_increasing_id()), "trees")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         built, index = None, None
         for batch in batches:
             for row in range(batch.num_rows):
-                query_ids, queries, ids, matrix = (
-                    np.frombuffer(batch.column(name)[row].as_py(), kind) for name, kind in
-                    (("query_ids", "<i8"), ("queries", "<i4"), ("ids", "<i8"), ("vectors", "<i4")))
-                size = len(matrix) // len(ids)
                 if (number := batch.column("tree")[row].as_py()) != built:
-                    built, index = number, MetricTree(ids, matrix.reshape(len(ids), size).astype("i8"))
+                    ids = numbers_of(batch, row, "vec_id")
+                    built, index = number, MetricTree(ids, numbers_of(batch, row, "vector", len(ids)))
+                query_ids = numbers_of(batch, row, "query_vec_id")
                 found = [index.search(query, k, own) for own, query in
-                         zip(query_ids.tolist(), queries.reshape(len(query_ids), size))]
+                         zip(query_ids.tolist(), numbers_of(batch, row, "query_vector", len(query_ids)))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(query_ids, [len(ids) for ids, _ in found])),
                      pa.array(np.concatenate([ids for ids, _ in found])),
                      pa.array(np.concatenate([scores for _, scores in found]))], ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.select("query_ids", "queries", "tree", "ids", "vectors")
+    return (each_with_all(query_blocks, forest, trees)
             .mapInArrow(search, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
