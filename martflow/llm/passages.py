@@ -28,17 +28,15 @@ _BYTES = _RANDOM.integers(0, 1 << 64, 256, "u8")
 _FACTORS = _RANDOM.integers(0, 1 << 63, (2, 512), "u8") << np.uint64(1) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
-_POWERS: dict[str, np.ndarray] = {"up": np.ones(1, "u8"), "down": np.ones(1, "u8")}
+BLOCK = 1 << 18  # bytes whose words are hashed at once
 
 
-def _power(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2^64, as many as the longest text so far needs."""
-    if len(_POWERS["up"]) < size:
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            factors = np.full(2 * size, base, "u8")
-            factors[0] = 1
-            _POWERS[name] = np.cumprod(factors)
-    return _POWERS["up"], _POWERS["down"]
+def _powers(base: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[1], np.full(BLOCK, base, "u8")]).astype("u8"))
+
+
+# Powers of the base and of its inverse modulo 2^64.
+_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
 def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -48,12 +46,35 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _long_word(word: np.ndarray) -> int:
+    """The sum of :func:`word_hashes` for one word of any length."""
+    total, factor = 0, 1
+    for at in range(0, len(word), BLOCK):
+        part = _BYTES[word[at:at + BLOCK]]
+        total += int((part * _UP[:len(part)]).sum()) * factor
+        factor = factor * int(_UP[BLOCK]) % (1 << 64)
+    return total % (1 << 64)
+
+
 def word_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, equal for equal words anywhere."""
-    up, down = _power(len(text) + 1)
-    sums = np.zeros(len(text) + 1, "u8")
-    np.cumsum(_BYTES[np.frombuffer(text, "u1")] * up[:len(text)], out=sums[1:])
-    value = (sums[ends] - sums[starts]) * down[starts]
+    """A 64-bit hash of each word, equal for equal words anywhere.
+
+    Long texts are hashed a block of words at a time, so that only the result grows with them.
+    """
+    letters, value, at = np.frombuffer(text, "u1"), np.empty(len(starts), "u8"), 0
+    while at < len(starts):
+        first = int(starts[at])
+        after = int(np.searchsorted(ends, first + BLOCK, "right"))
+        if after <= at:
+            value[at] = _long_word(letters[first:int(ends[at])])
+            at += 1
+            continue
+        part = _BYTES[letters[first:int(ends[after - 1])]]
+        sums = np.zeros(len(part) + 1, "u8")
+        np.cumsum(part * _UP[:len(part)], out=sums[1:])
+        own = starts[at:after] - first
+        value[at:after] = (sums[ends[at:after] - first] - sums[own]) * _DOWN[own]
+        at = after
     value = (value ^ value >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     return (value ^ value >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
 

@@ -184,3 +184,14 @@ def test_empty_tables_and_null_ids(spark):
         assert copies.mark_copies(rows).count() == size
         assert copies.drop_copies(rows).count() == size
         assert passages.remove_repeats(rows).count() == size
+
+
+def test_word_hashes_do_not_depend_on_the_place():
+    """Words hash alike in short and long texts, also words longer than a block."""
+    short, long = b"one two", b"x" * (2 * passages.BLOCK + 5)
+    text = b"pad " * 100_000 + short + b" " + long + b" one " + long
+    starts, ends = passages.word_bounds(text)
+    hashes = passages.word_hashes(text, starts, ends)
+    one, two = passages.word_hashes(short, *passages.word_bounds(short))
+    assert len(set(hashes[:100_000].tolist())) == 1
+    assert hashes[100_000:].tolist() == [one, two, hashes[-1], one, hashes[-1]] and len({one, two, hashes[0], hashes[-1]}) == 4
