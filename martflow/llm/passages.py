@@ -32,7 +32,9 @@ BLOCK = 1 << 18  # bytes whose words are hashed at once
 
 
 def _powers(base: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(BLOCK, base, "u8")]).astype("u8"))
+    factors = np.full(BLOCK + 1, base, "u8")
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 # Powers of the base and of its inverse modulo 2^64.
