@@ -61,7 +61,7 @@ LOG_LINE = T.StructType([
 
 # Closes the list that a line is read in; it is only found if the line was one whole JSON value.
 _END = T.StructField("end_of_line", T.StringType())
-_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_log_lines(lines: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def read_log_lines(lines: DataFrame) -> DataFrame:
                          T.ArrayType(T.StructType([*LOG_LINE, _END])), _STRICT)
     texts = F.from_json(F.concat(F.lit("["), "line", F.lit(",0]")), T.ArrayType(T.StringType()), _STRICT)
     whole = (F.size("listed") == 2) & F.col("listed")[0].isNotNull() & (F.col("listed")[1]["end_of_line"] == "1")
-    an_object = (F.size("texts") == 2) & F.col("texts")[0].startswith("{") & (F.col("texts")[1] == "0")
+    an_object = (F.size("texts") == 2) & F.col("line").rlike(r"^\s*\{") & (F.col("texts")[1] == "0")
     by_field = F.from_json("line", T.StructType([T.StructField(field.name, T.StringType()) for field in LOG_LINE]))
     fields = [F.from_json(F.col("fields")[field.name], field.dataType) if isinstance(
         field.dataType, (T.StructType, T.ArrayType)) else F.col("fields")[field.name] for field in LOG_LINE]

@@ -158,7 +158,7 @@ def cdc_replicate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
     p = run._once("replica_sku_info", lambda p: cdc_jobs.start_replication(
         run.stream("db_changes"), "sku_info", SKU_COLUMNS, p["out"], p["checkpoint"], run.trigger))
-    return cdc_jobs.read_versioned(spark, p["out"]).select("id", *SKU_COLUMNS)
+    return cdc_jobs.read_dimension(spark, p["out"], SKU_COLUMNS)
 
 
 def order_wide_stream(spark: SparkSession, source_dir: str) -> DataFrame:

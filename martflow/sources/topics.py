@@ -10,6 +10,8 @@ runs twice leaves one copy.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,27 +77,64 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", p
     writer.save(batch_folder(path, batch_id))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    files, place = _file_system(spark, path)
+    return files.exists(place)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    files, place = _file_system(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+    files, place = _file_system(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(place)] if files.exists(place) else []
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Data files of a table, a file or a folder, with a stamp that changes when a file is written anew."""
+    files, place = _file_system(spark, path)
+    status = files.getFileStatus(place)
+    found = files.listStatus(place) if status.isDirectory() else [status]
+    return {item.getPath().toString(): f"{item.getLen()}-{item.getModificationTime()}" for item in found
+            if item.getPath().getName()[0] not in "._"}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    files, place = _file_system(spark, path)
+    stream = files.open(place)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all; it must not exist yet."""
+    folder, _, name = path.rpartition("/")
+    files, draft = _file_system(spark, f"{folder}/.{uuid.uuid4().hex}")
+    stream = files.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    _, place = _file_system(spark, path)
+    if files.exists(place) or not files.rename(draft, place):
+        files.delete(draft, False)
+        raise FileExistsError(f"another writer made {path}")
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has made itself."""
+    files, place = _file_system(spark, path)
+    files.delete(place, True)
 
 
 def json_table_source(lines: DataFrame, schema, time_expr, view: str, delay: str = "1 second") -> DataFrame:

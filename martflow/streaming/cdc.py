@@ -1,10 +1,9 @@
 """Change-log jobs as streams: ingest, dimension upserts, replication, routing.
 
-Dimension and replica tables are folders of versions, one per applied
-micro-batch (``version=<batch id>``).  A batch reads the latest version,
-merges its changes and writes the next one; a batch whose version already
-exists is skipped, so a replay after a failure applies nothing twice.  Readers
-take the highest complete version.
+Dimension and replica tables are kept in hash buckets of their key.  A
+micro-batch merges its changes into the buckets in which changed keys lie and
+leaves all others as they are; a batch that was applied already is skipped, so
+a replay after a failure applies nothing twice.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from martflow.functions.json import typed_image
 from martflow.operators import cdc, rules
 from martflow.operators.catalog import fields
-from martflow.sources.topics import list_children, path_exists
+from martflow.sources.parts import BUCKETS, PartTable, merge_buckets
+from martflow.sources.topics import list_children
 from martflow.sources.tables import read_table
 
 
@@ -34,107 +34,73 @@ def ingest_stream(db_changes: DataFrame, database: str | None = "shop_db", table
         "seq", "database", "table_name", "type", "before", "after")
 
 
-# ------------------------------------------------------------------ versioned tables
-
-def _version_name(batch_id: int) -> str:
-    return f"version={batch_id:012d}"
-
-
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    """Folder of the highest complete version (below ``before`` when given)."""
-    names = sorted(n for n in list_children(spark, table_dir) if n.startswith("version="))
-    for name in reversed(names):
-        if before is not None and int(name.split("=")[1]) >= before:
-            continue
-        if path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            return f"{table_dir}/{name}"
-    return None
-
-
-def ensure_table(spark: SparkSession, table_dir: str, schema) -> None:
-    """Create an empty table (version 0 of nothing) if the folder has no version yet."""
-    if latest_version(spark, table_dir) is None:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table_dir}/version=-00000000001")
-
-
-def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(latest_version(spark, table_dir))
-
-
-def apply_once(spark: SparkSession, table_dir: str, batch_id: int, merge) -> None:
-    """Write ``merge(current)`` as the version of ``batch_id`` unless that version exists."""
-    target = f"{table_dir}/{_version_name(batch_id)}"
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        return
-    current = spark.read.parquet(latest_version(spark, table_dir, before=batch_id))
-    merge(current).write.mode("overwrite").parquet(target)
-
-
 # ------------------------------------------------------------------ dimension upserts
 
 def _seq_col(name: str) -> str:
     return f"{name}__seq"
 
 
-def dimension_table_schema(table: str, names: list[str]):
-    spec = fields(table, ["id", *names])
-    parts = [f"{n} {t}" for n, t in spec] + [f"{_seq_col(n)} bigint" for n in names]
-    return ", ".join(parts)
+def keyed_table(spark: SparkSession, table_dir: str, columns: str, buckets: int = BUCKETS) -> PartTable:
+    """A table in ``buckets`` hash buckets, created if absent; choose so many that one bucket suits one task."""
+    return PartTable(spark, table_dir, columns, buckets=buckets)
 
 
-def merge_dimension(current: DataFrame, changes: DataFrame, table: str, names: list[str]) -> DataFrame:
-    """Last non-null value per id and column; each column remembers the ``seq`` it came from."""
-    spec = fields(table, ["id", *names])
+def dimension_images(changes: DataFrame, table: str, names: list[str]) -> DataFrame:
+    """Row images of one table; each column has the ``seq`` it came from, null where it has no value."""
     images = (cdc.of_table(changes, table).where(F.col("op").isin("r", "c", "u"))
-              .select("seq", *typed_image(F.col("after"), spec))
-              .where(F.col("id").isNotNull())
-              .select("id", *names, *[F.when(F.col(n).isNotNull(), F.col("seq")).alias(_seq_col(n)) for n in names]))
-    both = current.select("id", *names, *[_seq_col(n) for n in names]).unionByName(images)
-    return both.groupBy("id").agg(
+              .select("seq", *typed_image(F.col("after"), fields(table, ["id", *names]))).where(F.col("id").isNotNull()))
+    return images.select("id", *names, *[F.when(F.col(n).isNotNull(), F.col("seq")).alias(_seq_col(n)) for n in names])
+
+
+def merge_dimension(current: DataFrame, images: DataFrame, names: list[str]) -> DataFrame:
+    """Last non-null value per id and column; each column remembers the ``seq`` it came from."""
+    return current.unionByName(images).groupBy("id").agg(
         *[F.max_by(F.col(n), F.col(_seq_col(n))).alias(n) for n in names],
         *[F.max(_seq_col(n)).alias(_seq_col(n)) for n in names])
 
 
 def start_dimension_upserts(db_changes: DataFrame, table: str, names: list[str], table_dir: str,
-                            checkpoint: str, trigger: dict):
-    spark = db_changes.sparkSession
-    ensure_table(spark, table_dir, dimension_table_schema(table, names))
+                            checkpoint: str, trigger: dict, buckets: int = BUCKETS):
+    """Keep a dimension table current from the change stream."""
+    columns = [f"{n} {t}" for n, t in fields(table, ["id", *names])] + [f"{_seq_col(n)} bigint" for n in names]
+    stored = keyed_table(db_changes.sparkSession, table_dir, ", ".join(columns), buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        apply_once(spark, table_dir, batch_id, lambda current: merge_dimension(current, batch, table, names))
+        merge_buckets(stored, batch_id, dimension_images(batch, table, names), "id",
+                      lambda current, images: merge_dimension(current, images, names))
 
     return (cdc.of_table(db_changes, table).writeStream.foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def read_dimension(spark: SparkSession, table_dir: str, names: list[str]) -> DataFrame:
-    return read_versioned(spark, table_dir).select("id", *names)
+    return PartTable(spark, table_dir).read().select("id", *names)
 
 
 # ------------------------------------------------------------------ replication
 
-def merge_replica(current: DataFrame, changes: DataFrame, table: str, names: list[str]) -> DataFrame:
-    """Whole-row replacement by id from non-empty after images, the highest ``seq`` winning."""
-    spec = fields(table, ["id", *names])
-    images = (cdc.of_table(changes, table).where(F.col("after").isNotNull() & (F.col("after") != F.lit("{}")))
-              .select("seq", F.struct(*typed_image(F.col("after"), spec)).alias("img"))
-              .where(F.col("img.id").isNotNull())
-              .select(F.col("img.id").alias("id"), *[F.col(f"img.{n}").alias(n) for n in names],
-                      F.col("seq").alias("_seq")))
-    both = current.select("id", *names, "_seq").unionByName(images)
-    latest = both.groupBy("id").agg(F.max_by(F.struct(*names, "_seq"), F.col("_seq")).alias("r"))
-    return latest.select("id", *[F.col(f"r.{n}").alias(n) for n in names], F.col("r._seq").alias("_seq"))
+def replica_images(changes: DataFrame, table: str, names: list[str]) -> DataFrame:
+    """Non-empty after images of one table with their ``seq`` as ``_seq``."""
+    return (cdc.of_table(changes, table).where(F.col("after").isNotNull() & (F.col("after") != F.lit("{}")))
+            .select(*typed_image(F.col("after"), fields(table, ["id", *names])), F.col("seq").alias("_seq"))
+            .where(F.col("id").isNotNull()))
+
+
+def merge_replica(current: DataFrame, images: DataFrame, names: list[str]) -> DataFrame:
+    """Whole-row replacement by id, the highest ``seq`` winning."""
+    latest = current.unionByName(images).groupBy("id").agg(F.max_by(F.struct(*names, "_seq"), F.col("_seq")).alias("r"))
+    return latest.select("id", "r.*")
 
 
 def start_replication(db_changes: DataFrame, table: str, names: list[str], table_dir: str, checkpoint: str,
-                      trigger: dict):
+                      trigger: dict, buckets: int = BUCKETS):
     """Load a table's after images into an analytic copy, one flush per trigger (about a second)."""
-    spark = db_changes.sparkSession
-    spec = fields(table, ["id", *names])
-    ensure_table(spark, table_dir, ", ".join([f"{n} {t}" for n, t in spec] + ["_seq bigint"]))
+    columns = [f"{n} {t}" for n, t in fields(table, ["id", *names])] + ["_seq bigint"]
+    stored = keyed_table(db_changes.sparkSession, table_dir, ", ".join(columns), buckets)
 
     def flush(batch: DataFrame, batch_id: int) -> None:
-        apply_once(spark, table_dir, batch_id, lambda current: merge_replica(current, batch, table, names))
+        merge_buckets(stored, batch_id, replica_images(batch, table, names), "id",
+                      lambda current, images: merge_replica(current, images, names))
 
     return (cdc.of_table(db_changes, table).writeStream.foreachBatch(flush)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -153,6 +119,7 @@ def start_routing(db_changes: DataFrame, rules_source_dir: str, out_dir: str, ch
     Records delivered again, in a later batch too, are dropped.
     """
     spark = db_changes.sparkSession
+    tables: dict[str, PartTable] = {}
 
     def route(batch: DataFrame, batch_id: int) -> None:
         current = rules.current_rules(read_table(spark, rules_source_dir, "rule_changes"))
@@ -161,21 +128,22 @@ def start_routing(db_changes: DataFrame, rules_source_dir: str, out_dir: str, ch
         try:
             specs = rules.dim_table_specs(current).collect()  # one row per dimension table
             for spec in specs:
-                dim_dir = f"{out_dir}/dims/{spec.table_name}"
-                ensure_table(spark, dim_dir, ", ".join(f"`{c}` string" for c in spec.columns) + ", `_seq` bigint")
-                rows = routed.where((F.col("sink_type") == rules.DIM_SINK) & (F.col("sink_table") == spec.table_name))
+                if spec.table_name not in tables:
+                    tables[spec.table_name] = keyed_table(spark, f"{out_dir}/dims/{spec.table_name}", ", ".join(
+                        f"`{c}` string" for c in spec.columns) + ", `_seq` bigint")
+                table = tables[spec.table_name]
+                columns, key = [c for c in table.schema.names if c != "_seq"], spec.pk or "id"
                 payload = F.from_json(F.col("payload"), "map<string,string>")
+                rows = (routed.where((F.col("sink_type") == rules.DIM_SINK) & (F.col("sink_table") == spec.table_name))
+                        .select(*[payload[c].alias(c) for c in columns], F.col("seq").alias("_seq")))
 
-                def merge(current_rows, rows=rows, payload=payload, key=spec.pk or "id"):
-                    columns = [c for c in current_rows.columns if c != "_seq"]
-                    both = current_rows.union(rows.select(*[payload[c] for c in columns], "seq"))
+                def merge(current, rows, columns=columns, key=key):
                     known = {c: F.when(F.col(f"`{c}`").isNotNull(), F.col("_seq")) for c in columns}
-                    latest = both.groupBy(key).agg(
+                    return current.union(rows).groupBy(key).agg(
                         *[F.max_by(F.col(f"`{c}`"), known[c]).alias(c) for c in columns if c != key],
                         F.max("_seq").alias("_seq"))
-                    return latest.select(current_rows.columns)
 
-                apply_once(spark, dim_dir, batch_id, merge)
+                merge_buckets(table, batch_id, rows, key, merge)
             facts = routed.where(F.col("sink_type") == rules.FACT_SINK).select("sink_table", F.col("payload").alias("value"))
             (facts.write.mode("overwrite").partitionBy("sink_table").format("text")
                   .save(f"{out_dir}/topics/batch={batch_id:012d}"))

@@ -10,7 +10,8 @@ CLEAN = [
     '{"a":1}', ' {"ts":"5","page":{"during_time":"12"}} ', '{"ts":5,"page":{"during_time":12.9}}', '{"page":"home","ts":5}',
     '{"displays":{"item":"3"},"ts":5}', '{"common":7}', "{}", '{"common":{"mid":"a] ,{ b"}}']
 DIRTY = [None, "", "null", "5", "[]", '[{"a":1}]', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}',
-         '{"a":1}],[{"b":2}', "{'a':1}", '{"a":', '"text"', "GET / HTTP/1.1"]
+         '{"a":1}],[{"b":2}', "{'a':1}", '{"a":', '"text"', "GET / HTTP/1.1", '"{x"', ' "{}"', '{"ts":NaN}',
+         '{"common":{"mid":"a"},"page":{"during_time":-Infinity}}']
 
 
 @pytest.fixture(scope="module")

@@ -13,7 +13,8 @@ from martflow.plans import streams as st
 from martflow.plans.reference_sql import REFERENCE_SQL
 from martflow.plans.streams import StreamRun
 from martflow.sources.topics import read_topic
-from martflow.streaming.cdc import latest_version, read_snapshot_then_changes, start_snapshot_then_changes
+from martflow.sources.parts import PartTable
+from martflow.streaming.cdc import read_snapshot_then_changes, start_snapshot_then_changes
 from martflow.streaming.logs import read_output
 from martflow.streaming.runner import finish
 from martflow.streaming.visits import _bounce_processor
@@ -90,7 +91,7 @@ def test_ingest_landing_and_routing_jobs(spark, small, tmp_path):
     facts = spark.read.text(f"{root}/routed/topics").count()
     expected = q.db_route_job(spark, small).where("sink_type = 'kafka'").count()
     assert facts == expected
-    users = spark.read.parquet(latest_version(spark, f"{root}/routed/dims/dim_user_info"))
+    users = PartTable(spark, f"{root}/routed/dims/dim_user_info").read()
     assert users.count() == q.dim_user_current(spark, small).count()
 
 
@@ -202,7 +203,7 @@ def test_routed_tables_keep_columns_and_values_and_drop_repeats(spark, tmp_path)
     rules("id,logo,tm_name")
     arrive((4, "base_trademark", "u", '{"id": 1, "tm_name": null, "logo": "c"}'),
            (5, "base_trademark", "c", '{"id": 2, "tm_name": "other"}'))
-    brands = spark.read.parquet(latest_version(spark, f"{out}/dims/dim_brand"))
+    brands = PartTable(spark, f"{out}/dims/dim_brand").read()
     assert {tuple(row) for row in brands.select("id", "tm_name").collect()} == {("1", "first"), ("2", "other")}
     assert brands.columns == ["id", "tm_name", "_seq"]
     assert spark.read.text(f"{out}/topics").count() == 1
