@@ -53,7 +53,10 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _stored(spark: SparkSession, source_dir: str) -> Warehouse:
-    """For jobs that combine several parts of the raw logs or changes."""
+    """For jobs that read the raw logs more than once or many tables of the change log: they are stored once.
+
+    Jobs that need one to four tables filter the change log as they scan it.
+    """
     return OncePerRun(spark, source_dir)
 
 
@@ -114,7 +117,7 @@ def search_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unique_visit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each device's first entry page per UTC day."""
-    return shape(_stored(spark, source_dir).unique_visits, [("seq", B), ("mid", S), ("visit_date", DT), ("ts", B)])
+    return shape(_wh(spark, source_dir).unique_visits, [("seq", B), ("mid", S), ("visit_date", DT), ("ts", B)])
 
 
 def user_jump_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,7 +314,7 @@ def dim_table_ddl(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def _dimension(spark, source_dir, table, spec):
-    return shape(_stored(spark, source_dir).dimension(table), spec)
+    return shape(_wh(spark, source_dir).dimension(table), spec)
 
 
 USER_SPEC = [("id", B), ("login_name", S), ("nick_name", S), ("name", S), ("user_level", S),
@@ -380,19 +383,19 @@ def order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_line_interval_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with their order when the creation times are within 5 s, bounds included."""
-    return shape(orders.line_order_pairs(_stored(spark, source_dir).line_order_join), ORDER_PAIR_SPEC)
+    return shape(orders.line_order_pairs(_wh(spark, source_dir).line_order_join), ORDER_PAIR_SPEC)
 
 
 def order_line_join_exclusive(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same join with both 5 s bounds excluded."""
-    wh = _stored(spark, source_dir)
+    wh = _wh(spark, source_dir)
     j = orders.join_lines_to_orders(wh.orders, wh.lines, lower_open=True, upper_open=True)
     return shape(orders.line_order_pairs(j), ORDER_PAIR_SPEC)
 
 
 def unmatched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines the 5-second join drops, with the reason."""
-    wh = _stored(spark, source_dir)
+    wh = _wh(spark, source_dir)
     return shape(orders.unmatched_lines(wh.orders, wh.lines),
                  [("detail_id", B), ("order_id", B), ("reason", S)])
 
@@ -418,7 +421,7 @@ def order_wide_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_age_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ordering user's age in whole 365-day years."""
-    wh = _stored(spark, source_dir)
+    wh = _wh(spark, source_dir)
     return shape(orders.user_ages(wh.orders, wh.users, wh.as_of_ms),
                  [("order_id", B), ("user_id", B), ("birthday", S), ("user_age", I)])
 
@@ -436,7 +439,7 @@ def payment_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments that join no order-wide row, with the reason."""
-    wh = _stored(spark, source_dir)
+    wh = _wh(spark, source_dir)
     return shape(orders.unmatched_payments(wh.payments, wh.matched_lines),
                  [("payment_id", B), ("order_id", B), ("reason", S)])
 
@@ -455,14 +458,14 @@ def coupon_use_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_latency_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order day: paid orders and the order-to-payment latency."""
-    wh = _stored(spark, source_dir)
+    wh = _wh(spark, source_dir)
     return shape(orders.payment_latency_day(orders.payment_latency_pairs(wh.payments, wh.orders)),
                  [("dt", DT), ("paid_orders", B), ("avg_latency_s", DBL), ("max_latency_s", B)])
 
 
 def payment_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the order-to-payment latency per day."""
-    wh = _stored(spark, source_dir)
+    wh = _wh(spark, source_dir)
     pairs = orders.payment_latency_pairs(wh.payments, wh.orders)
     return shape(approx.approx_quantiles(pairs, ["dt"], "latency_s", {"p50_s": 0.5, "p90_s": 0.9}),
                  [("dt", DT), ("p50_s", DBL), ("p90_s", DBL)])
@@ -478,7 +481,7 @@ def order_cycle_time_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_reconcile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose amount disagrees with their lines, payments or refunds."""
-    wh = _stored(spark, source_dir)
+    wh = _wh(spark, source_dir)
     rows = order_analysis.order_differences(wh.db_changes, wh.facts("order_detail"), wh.facts("payment_info"),
                                             wh.facts("order_refund_info"))
     return shape(rows, [("order_id", B), ("order_status", S), ("total_amount", D), ("feight_fee", D),
@@ -504,12 +507,12 @@ def bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def province_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten-second order count and amount per province."""
-    return shape(_stored(spark, source_dir).province_stats, PROVINCE_STATS_SPEC)
+    return shape(_wh(spark, source_dir).province_stats, PROVINCE_STATS_SPEC)
 
 
 def province_sales_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily order amount and count per province."""
-    return shape(reports.province_sales(_stored(spark, source_dir).province_stats),
+    return shape(reports.province_sales(_wh(spark, source_dir).province_stats),
                  [("dt", DT), ("province_id", B), ("province_name", S), ("order_amount", D), ("order_count", B)])
 
 
@@ -521,14 +524,14 @@ def province_payment_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_province_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct orders per province and day."""
-    wide = _stored(spark, source_dir).matched_lines.withColumn("dt", logs.event_date("create_ts"))
+    wide = _wh(spark, source_dir).matched_lines.withColumn("dt", logs.event_date("create_ts"))
     return shape(approx.approx_distinct(wide, ["dt", "province_id"], "order_id", "orders_est"),
                  [("dt", DT), ("province_id", B), ("orders_est", DBL)])
 
 
 def approx_sku_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct buying users per SKU over the whole period."""
-    wide = _stored(spark, source_dir).matched_lines
+    wide = _wh(spark, source_dir).matched_lines
     return shape(approx.approx_distinct(wide, ["sku_id"], "user_id", "buyers_est"),
                  [("sku_id", B), ("buyers_est", DBL)])
 
@@ -551,7 +554,7 @@ def product_fact_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_orders_per_sku_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct orders per SKU and ten-second window."""
-    return shape(products.distinct_orders_per_sku_window(_stored(spark, source_dir).matched_lines),
+    return shape(products.distinct_orders_per_sku_window(_wh(spark, source_dir).matched_lines),
                  [("stt", S), ("edt", S), ("sku_id", B), ("order_ct", B)])
 
 

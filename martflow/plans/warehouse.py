@@ -244,7 +244,8 @@ class Warehouse:
     # provinces
     @cached_property
     def province_stats(self) -> DataFrame:
-        return self.layer("dws_province_stats", provinces.province_stats(self.order_wide, self.window))
+        return self.layer("dws_province_stats", provinces.named_province_stats(
+            self.matched_lines, self.provinces, self.window))
 
     # keywords
     @cached_property

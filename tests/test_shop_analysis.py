@@ -12,6 +12,7 @@ from martflow.operators import keywords, ordered
 from martflow.plans import queries as q
 from martflow.plans import summaries as sm
 from martflow.plans.layers import OncePerRun
+from martflow.sources.parts import PartTable
 from tests.builders import change, db_changes, log_lines, ms, page_line, text_time
 
 
@@ -89,6 +90,52 @@ def test_loads_follow_the_input_and_repeat_nothing(spark, data_dir, folder):
     assert first != second and second == again == whole
 
 
+def test_a_load_leaves_other_days_alone(spark, folder):
+    """Made-up log lines: the second file holds one line, whose claim to be new displaces that of a later day."""
+    day = 86_400_000
+
+    def arrive(start, *rows):
+        log_lines(spark, list(rows)).withColumn("seq", F.col("seq") + start).write.mode("append").parquet(f"{folder}/log_lines.parquet")
+
+    def tables(place):
+        return {name: sorted(tuple(row) for row in sm.summary_table(spark, place, name).read().drop("ts").collect())
+                for name in sm.SUMMARY_TOTALS}
+
+    write(spark.createDataFrame([], "word string, freq long"), folder, "word_dict")
+    write(db_changes(spark, []), folder, "db_changes")
+    arrive(0, *(page_line("m", ms(36_000) + i * day, is_new="1") for i in range(4)), page_line("n", ms(36_000) + 5 * day))
+    sm.load_summaries(spark, folder, f"{folder}/tables")
+    first = sm.summary_table(spark, f"{folder}/tables", "visitor_stats").folders()
+    assert len(first) == 5
+    arrive(10, page_line("m", ms(30_000) - day, is_new="1"))
+    sm.load_summaries(spark, folder, f"{folder}/tables")
+    second = sm.summary_table(spark, f"{folder}/tables", "visitor_stats").folders()
+    assert {part for part in second if second[part] != first.get(part)} == {min(second), min(first)}
+    sm.load_summaries(spark, folder, f"{folder}/whole")
+    assert tables(f"{folder}/tables") == tables(f"{folder}/whole")
+
+
+def test_an_interrupted_load_goes_on(spark, data_dir, folder, monkeypatch):
+    source = os.path.join(data_dir, "sf0.001")
+    write_table = PartTable.write
+
+    def fail(table, number, *rest):
+        if table.path.endswith("province_stats"):
+            raise RuntimeError("made up for the test")
+        write_table(table, number, *rest)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(PartTable, "write", fail)
+        with pytest.raises(RuntimeError):
+            sm.load_summaries(spark, source, f"{folder}/tables")
+    again = sorted(map(str, sm.load_summaries(spark, source, f"{folder}/tables").collect()))
+    assert again == sorted(map(str, sm.summary_load_job(spark, source).collect()))
+    # The stored tables give the same dashboard, from the files of its day alone.
+    stored = sm.stored_dashboard(spark, f"{folder}/tables", 20260407)
+    assert all("_part=2026-04-07" in path for path in stored.inputFiles())
+    assert sorted(map(str, stored.collect())) == sorted(map(str, sm.dashboard_day_job(spark, source, 20260407).collect()))
+
+
 def test_dashboard_equals_the_daily_reports_and_fills_empty_days(spark, data_dir):
     source = os.path.join(data_dir, "sf0.001")
     got = {(r.panel, r["rank"], r.name, r.metric): r.value for r in sm.dashboard_day_job(spark, source).collect()}
