@@ -79,15 +79,14 @@ class StreamRun:
         return {t: wh.dimension(t) for t in DIMENSIONS}
 
     def order_wide_topic(self) -> str:
-        wh = Warehouse(self.spark, self.source_dir)
-        p = self._once("order_wide", lambda p: topic_sink(
-            order_jobs.order_wide_stream(self.stream("db_changes"), self.dims(), wh.as_of_ms),
-            p["out"], p["checkpoint"], trigger=self.trigger))
+        as_of_ms = Warehouse(self.spark, self.source_dir).as_of_ms
+        p = self._once("order_wide", lambda p: order_jobs.start_order_wide(
+            self.stream("db_changes"), self.dims, p["out"], p["checkpoint"], self.trigger, as_of_ms))
         return p["out"]
 
     def order_wide_stream(self) -> DataFrame:
         topic = self.order_wide_topic()
-        return topic_stream(self.spark, topic, read_topic(self.spark, topic).schema, self.max_files)
+        return topic_stream(self.spark, topic, read_topic(self.spark, topic).schema, self.max_files).drop("batch")
 
     def payment_wide_topic(self) -> str:
         p = self._once("payment_wide", lambda p: topic_sink(
@@ -164,7 +163,7 @@ def cdc_replicate_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_wide_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order-wide rows published by the streaming order job."""
     run = _run(spark, source_dir)
-    return read_topic(spark, run.order_wide_topic()).drop("create_ts", "rowtime")
+    return read_topic(spark, run.order_wide_topic()).drop("create_ts", "batch")
 
 
 def payment_wide_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,7 +203,7 @@ def product_stats_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         facts = {t: order_jobs.fact_stream(changes, t, delay=delay)
                  for t in ("favor_info", "cart_info", "order_refund_info", "comment_info")}
         wide = timed(topic_stream(spark, order_topic, read_topic(spark, order_topic).schema, run.max_files)
-                     .drop("rowtime"), "create_ts")
+                     .drop("batch"), "create_ts")
         paid = timed(topic_stream(spark, payment_topic, read_topic(spark, payment_topic).schema, run.max_files),
                      "pay_ts")
         fact = products.fact_measures(facts["favor_info"], facts["cart_info"], wide, paid,

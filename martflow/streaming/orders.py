@@ -1,13 +1,15 @@
 """Order, payment, province and product jobs as streams.
 
 Orders and lines are joined in event time with both inputs watermarked, so
-the join state is bounded by the time range; dimension lookups join the
-stream with the current dimension tables.  Order-wide and payment-wide rows
+the join state is bounded by the time range; each micro-batch looks up the
+dimension rows that are current when it runs.  Order-wide and payment-wide rows
 go to topics that the summary jobs read as streams.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from martflow.functions.timefmt import rowtime
 from martflow.operators import orders, products, provinces
 from martflow.operators.catalog import fields
 from martflow.operators.cdc import of_table
-from martflow.sources.topics import write_batch
+from martflow.sources.topics import batch_folder, path_exists, write_batch
 
 
 def fact_stream(db_changes: DataFrame, table: str, time_col: str = "create_time", delay: str = "1 minute",
@@ -34,14 +36,25 @@ def fact_stream(db_changes: DataFrame, table: str, time_col: str = "create_time"
                 .dropDuplicatesWithinWatermark(["seq"]))
 
 
-def order_wide_stream(db_changes: DataFrame, dims: dict[str, DataFrame], as_of_ms: int,
-                      delay: str = "1 minute") -> DataFrame:
-    """Order-wide rows from the change stream (lines within 5 s of their order)."""
-    o = fact_stream(db_changes, "order_info", delay=delay)
-    ln = fact_stream(db_changes, "order_detail", delay=delay)
-    joined = orders.join_lines_to_orders(o, ln)
-    return orders.order_wide(joined, dims["user_info"], dims["base_province"], dims["sku_info"],
-                             dims["spu_info"], dims["base_trademark"], dims["base_category3"], as_of_ms)
+def start_order_wide(db_changes: DataFrame, dims_loader: Callable[[], dict[str, DataFrame]], topic_dir: str,
+                     checkpoint: str, trigger: dict, as_of_ms: int, delay: str = "1 minute"):
+    """Publish order-wide rows from the change stream (lines within 5 s of their order).
+
+    Dimensions are looked up per micro-batch, so a changed row shows from the next batch on.  A batch that was
+    published already is not written again: readers of the topic would take its files for new ones.
+    """
+    spark = db_changes.sparkSession
+    joined = orders.join_lines_to_orders(fact_stream(db_changes, "order_info", delay=delay),
+                                         fact_stream(db_changes, "order_detail", delay=delay))
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        if not path_exists(spark, f"{batch_folder(topic_dir, batch_id)}/_SUCCESS"):
+            d = dims_loader()
+            write_batch(orders.order_wide(batch, d["user_info"], d["base_province"], d["sku_info"], d["spu_info"],
+                                          d["base_trademark"], d["base_category3"], as_of_ms), topic_dir, batch_id)
+
+    return (joined.writeStream.outputMode("append").foreachBatch(enrich)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def payment_wide_stream(db_changes: DataFrame, order_wide_rows: DataFrame, delay: str = "1 minute") -> DataFrame:

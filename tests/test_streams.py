@@ -18,6 +18,7 @@ from martflow.streaming.cdc import read_snapshot_then_changes, start_snapshot_th
 from martflow.streaming.logs import read_output
 from martflow.streaming.runner import finish
 from martflow.streaming.visits import _bounce_processor
+from tests.builders import change, db_changes
 from tests.compare import diff
 
 JSON_COLUMNS = {"before", "after", "after_json", "payload"}
@@ -207,3 +208,23 @@ def test_routed_tables_keep_columns_and_values_and_drop_repeats(spark, tmp_path)
     assert {tuple(row) for row in brands.select("id", "tm_name").collect()} == {("1", "first"), ("2", "other")}
     assert brands.columns == ["id", "tm_name", "_seq"]
     assert spark.read.text(f"{out}/topics").count() == 1
+
+
+def test_a_changed_brand_shows_in_the_next_batch(spark, tmp_path):
+    """Made-up orders: the brand is renamed between two arrivals of a running job's input."""
+    source, root = str(tmp_path / "source"), str(tmp_path / "run")
+    at = "2026-04-07 10:00:0"
+
+    def arrive(*rows):
+        db_changes(spark, list(rows)).coalesce(1).write.mode("append").parquet(f"{source}/db_changes.parquet")
+        StreamRun(spark, source, root=root).order_wide_topic()
+
+    def order(number):
+        return (change(10 * number, "order_info", "c", {"id": number, "create_time": f"{at}{number}"}),
+                change(10 * number + 1, "order_detail", "c", {"id": number, "order_id": number, "sku_id": 5,
+                                                              "create_time": f"{at}{number}"}))
+
+    arrive(change(1, "sku_info", "r", {"id": 5, "tm_id": 3}), change(2, "base_trademark", "r", {"id": 3, "tm_name": "old"}), *order(1))
+    arrive(change(3, "base_trademark", "u", {"id": 3, "tm_name": "new"}), *order(2))
+    rows = read_topic(spark, StreamRun(spark, source, root=root).order_wide_topic()).collect()
+    assert sorted((row.detail_id, row.tm_name) for row in rows) == [(1, "old"), (2, "new")]
