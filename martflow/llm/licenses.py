@@ -65,9 +65,20 @@ NOTICES = {
                 "SPDX-License-Identifier: MPL-2.0"],
 }
 FAMILIES = tuple(NOTICES)
+# Short names of the licences, and short notices that name them so.
+NAMES = {"AGPL-3.0": ["AGPLv3", "AGPL-3.0"], "Apache-2.0": ["Apache-2.0", "Apache 2.0"],
+         "BSD": ["BSD", "BSD-2-Clause", "BSD-3-Clause"], "CC-BY-4.0": ["CC-BY-4.0"], "CC-BY-NC-4.0": ["CC-BY-NC-4.0"],
+         "CC-BY-SA-4.0": ["CC-BY-SA-4.0"], "CC0-1.0": ["CC0"], "GPL-2.0": ["GPLv2", "GPL-2.0"],
+         "GPL-3.0": ["GPLv3", "GPL-3.0"], "ISC": ["ISC"], "LGPL-3.0": ["LGPLv3", "LGPL-3.0"], "MIT": ["MIT"],
+         "MPL-2.0": ["MPL-2.0", "MPLv2"]}
+SHORT = ["License: {}", "{} licensed.", "Available under the {}.", "SPDX-License-Identifier: {}"]
+# First lines of whole licence texts.
+HEADINGS = {"Apache-2.0": ["Apache License Version 2.0, January 2004"],
+            "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+            "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"]}
 # Words around a licence's name, which tell nothing of the family.
 PHRASES = ["This work is licensed under the", "This work is licensed under a", "Released under the", "Licensed under the",
-           "This program is free software", "This library is free software"]
+           "Available under the", "SPDX-License-Identifier", "This program is free software", "This library is free software"]
 
 
 def word_pairs(line: str) -> Column:
@@ -85,10 +96,10 @@ def _passages(docs: DataFrame) -> DataFrame:
     """All lines, and the text of those that a sentence was wrapped over once more as a whole (``joined``).
 
     ``paragraph`` is the number of the (first) line, ``block`` that of the first line of the wrapped text.
-    A line goes on in the next if it has at most 120 characters and no full stop at its end.
+    A line goes on in the next if it has no full stop at its end.
     """
     lines = F.split("text", "\n")
-    goes_on = ("length(lines[i - 1]) <= 120 and lines[i - 1] rlike '[\\\\p{L}\\\\p{N},;:/)\"-]\\\\s*$' "
+    goes_on = ("lines[i - 1] rlike '[\\\\p{L}\\\\p{N},;:/)\"-]\\\\s*$' "
                "and lines[i] rlike '[\\\\p{L}\\\\p{N}]'")
     starts = f"filter(sequence(0, size(lines) - 1), i -> i = 0 or not ({goes_on}))"
     blocks = ("transform(starts, (start, k) -> struct(start, slice(lines, start + 1, "
@@ -105,7 +116,8 @@ def _passages(docs: DataFrame) -> DataFrame:
 
 def _notices(spark: SparkSession) -> DataFrame:
     """``label`` (place in :data:`FAMILIES`), the notice and its word pairs."""
-    rows = [(label, notice) for label, family in enumerate(FAMILIES) for notice in NOTICES[family]]
+    rows = [(label, notice) for label, family in enumerate(FAMILIES) for notice in
+            [*NOTICES[family], *HEADINGS.get(family, []), *(form.format(name) for form in SHORT for name in NAMES[family])]]
     return spark.createDataFrame(rows, "label int, line string").withColumn("pairs", word_pairs("line"))
 
 
@@ -198,11 +210,20 @@ def find_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ag
                                              "logit", "family")))
     # Notices are alike: a family counts beside one that agrees better only if its own name is there as well.
     # What a line and the wrapped text around it both hold counts where it agrees better, or else in the line.
-    found = matches.groupBy("doc_id", "block").agg(F.collect_list(F.struct(
-        "rank", "paragraph", "joined", "family", "score", "agreement", "pairs", "known", "telling")).alias("matches"))
-    kept = F.filter("matches", lambda a: ~F.exists("matches", lambda b: (b["rank"] > a["rank"]) & F.when(
-        b["family"] == a["family"], b["joined"] != a["joined"]).otherwise(
-        ((b["paragraph"] == a["paragraph"]) | b["joined"] | a["joined"]) & ~_named(a, b))))
+    # A line's families are compared with each other and with those of the text around it, and those of that text with
+    # the best of each family in its lines, so that long licences take no longer than their length.
+    match = F.struct("rank", "paragraph", "joined", "family", "score", "agreement", "pairs", "known", "telling")
+    best = matches.groupBy(*place, "family").agg(F.max_by(match, "rank").alias("match"))
+    own = best.groupBy(*place).agg(F.collect_list("match").alias("matches"))
+    lines = (best.where(~F.col("joined")).groupBy("doc_id", "block", "family").agg(F.max_by("match", "match.rank").alias("match"))
+             .groupBy("doc_id", "block").agg(F.collect_list("match").alias("around")).withColumn("of_joined", F.lit(True)))
+    around = lines.union(own.where("joined").select("doc_id", "block", "matches", F.lit(False))).select(
+        F.col("doc_id").alias("other_id"), F.col("block").alias("other_block"), "around", "of_joined")
+    found = own.join(around, F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("block") == F.col("other_block"))
+                     & (F.col("joined") == F.col("of_joined")), "left")
+    others = F.concat("matches", F.coalesce("around", F.filter("matches", lambda _: F.lit(False))))
+    kept = F.filter("matches", lambda a: ~F.exists(others, lambda b: (b["rank"] > a["rank"]) & F.when(
+        b["family"] == a["family"], b["joined"] != a["joined"]).otherwise(~_named(a, b))))
     names = F.array(*map(F.lit, FAMILIES))
     return (found.select("doc_id", F.explode(kept).alias("match"))
             .groupBy("doc_id", F.col("match.paragraph").alias("paragraph"), names[F.col("match.family")].alias("license"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -95,7 +96,10 @@ def test_articles_come_out_whole(spark):
     assert len(rows) == len(pages)
     for row in rows:
         inside = pages[row.page_id].partition("<article>")[2].partition("</article>")[0]
+        # What stands in the article beside its text is noise of the kinds that are cut elsewhere, too.
         assert sum(map(str.isalpha, row.text)) <= sum(map(str.isalpha, inside))
+        for paragraph in re.findall("<p>([^<>&]+)</p>", inside):
+            assert " ".join(paragraph.split()) in row.text
         assert row.n_chars == len(row.text) > 0
 
 
@@ -183,6 +187,27 @@ def test_license_headers_of_source_files(spark):
     assert found == list(enumerate(["GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-3.0"] * 2))
 
 
+def test_short_notices_headings_and_long_lines(spark):
+    """Notices as projects write them, between made-up lines."""
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+              "Public License as published by the Free\nSoftware Foundation, either version 3 of the License, or (at your "
+              "option) any later version, as it stands in the file that comes with it\nand nowhere else")
+    notices = {"License: MIT": "MIT", "MIT licensed.": "MIT", "SPDX-License-Identifier: BSD-2-Clause": "BSD",
+               "Available under the GPLv3.": "GPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL-3.0",
+               "Apache License\nVersion 2.0, January 2004": "Apache-2.0",
+               "Distributed under the terms of the MIT license, see LICENSE.": "MIT", header: "GPL-3.0"}
+    rng = random.Random(3)
+    words = "the of under a version and this work is public made up free text for by general terms".split()
+    plain = [" ".join(rng.choices(words, k=20)) + "." for _ in range(300)]
+    rows = [(i, f"{plain[i]}\n{notice}\n{plain[-i - 1]}") for i, notice in enumerate(notices)]
+    rows += [(100 + i, line) for i, line in enumerate(plain)]
+    # A text of very many licence lines takes no longer than its length.
+    rows.append((1000, "\n".join(["Released under the MIT License and no other one"] * 6000)))
+    found = [(row.doc_id, row.license) for row in licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(pair for pair in found if pair[0] < 1000) == list(enumerate(notices.values()))
+    assert found.count((1000, "MIT")) == 6000
+
+
 @pytest.mark.parametrize("doc_id", [1, None])
 def test_licenses_without_ordinary_text(spark, doc_id):
     frame = spark.createDataFrame([(doc_id, "Released under the MIT License.")], "doc_id long, text string")
