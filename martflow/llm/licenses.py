@@ -213,7 +213,8 @@ def find_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ag
     # A line's families are compared with each other and with those of the text around it, and those of that text with
     # the best of each family in its lines, so that long licences take no longer than their length.
     match = F.struct("rank", "paragraph", "joined", "family", "score", "agreement", "pairs", "known", "telling")
-    best = matches.groupBy(*place, "family").agg(F.max_by(match, "rank").alias("match"))
+    # Stored, as the documents would otherwise be searched anew for each use.
+    best = stored(matches.groupBy(*place, "family").agg(F.max_by(match, "rank").alias("match")), "notices")
     own = best.groupBy(*place).agg(F.collect_list("match").alias("matches"))
     lines = (best.where(~F.col("joined")).groupBy("doc_id", "block", "family").agg(F.max_by("match", "match.rank").alias("match"))
              .groupBy("doc_id", "block").agg(F.collect_list("match").alias("around")).withColumn("of_joined", F.lit(True)))
