@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
+NO_DAY = "none"  # part of rows without an event time, which no summary counts
 MS_PER_DAY = 86_400_000
 # The order-wide job's age rule: whole years of 365 days.
 MS_PER_365_DAYS = 31_536_000_000
@@ -21,6 +22,11 @@ def ms_to_date(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
 
 
+def day_part(ms: Column) -> Column:
+    """The UTC date as text, for tables in parts by day; :data:`NO_DAY` without a time."""
+    return F.coalesce(ms_to_date(ms).cast("string"), F.lit(NO_DAY))
+
+
 def parse_time_ms(text: Column) -> Column:
     """Epoch ms of ``yyyy-MM-dd HH:mm:ss`` UTC text; null when empty or not in the pattern."""
     ts = F.try_to_timestamp(text, F.lit(TIME_PATTERN))

@@ -9,6 +9,8 @@ one per event.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,6 @@ PRODUCT_STATS_COLUMNS = [
 ]
 
 
-def _timed(df: DataFrame) -> list[str]:
-    """A stream's watermarked event-time column, carried through unions."""
-    return ["rowtime"] if "rowtime" in df.columns else []
-
-
 def page_measures(pages: DataFrame, impressions: DataFrame) -> DataFrame:
     """Clicks (product detail pages on a SKU) and SKU impressions, one row each.
 
@@ -41,68 +38,72 @@ def page_measures(pages: DataFrame, impressions: DataFrame) -> DataFrame:
     """
     clicks = (pages.where((F.col("page_id") == F.lit("good_detail")) & (F.col("item_type") == F.lit("sku_id")))
                    .select(F.lit("click").alias("kind"), "seq", F.lit(0).alias("pos"),
-                           F.col("item").try_cast("bigint").alias("sku_id"), "ts", *_timed(pages)))
+                           F.col("item").try_cast("bigint").alias("sku_id"), "ts"))
     shows = (impressions.where(F.col("item_type") == F.lit("sku_id"))
                         .select(F.lit("display").alias("kind"), "seq", "pos",
-                                F.col("item").try_cast("bigint").alias("sku_id"), "ts", *_timed(impressions)))
+                                F.col("item").try_cast("bigint").alias("sku_id"), "ts"))
     return clicks.unionByName(shows).where(F.col("sku_id").isNotNull())
 
 
-def fact_measures(favors: DataFrame, carts: DataFrame, order_wide: DataFrame, payment_wide: DataFrame,
-                  refunds: DataFrame, comments: DataFrame) -> DataFrame:
+def fact_measures(favors: DataFrame | None = None, carts: DataFrame | None = None,
+                  order_wide: DataFrame | None = None, payment_wide: DataFrame | None = None,
+                  refunds: DataFrame | None = None, comments: DataFrame | None = None) -> DataFrame:
     """Favourites, cart adds, ordered lines, paid lines, refunds and comments in one measure shape.
 
     Ordered and paid amounts sum ``order_price`` per line, ignoring quantity.
-    Event time is ``create_time``; payments use their payment time.
+    Event time is ``create_time``; payments use their payment time.  Inputs may be left out, but not all.
     """
     zero = F.lit(0).cast("bigint")
     money0 = F.lit(0).cast("decimal(16,2)")
     no_order = F.lit(None).cast("bigint")
 
     def shape(df, source, order_id, event_ms, **measures):
+        if df is None:
+            return []
         cols = [F.lit(source).alias("source"), F.col("sku_id"), order_id.alias("order_id"),
                 event_ms.alias("event_ms")]
         for m in FACT_MEASURES:
             default = money0 if m in AMOUNTS else zero
             value = measures.get(m, default)
             cols.append(value.cast("decimal(16,2)" if m in AMOUNTS else "bigint").alias(m))
-        return df.select(*cols, *_timed(df))
+        return [df.select(*cols)]
 
     created = parse_time_ms(F.col("create_time"))
     one = F.lit(1).cast("bigint")
-    return (shape(favors, "favour", no_order, created, favor_ct=one)
-            .unionByName(shape(carts, "cart", no_order, created, cart_ct=one))
-            .unionByName(shape(order_wide, "order", F.col("order_id"), F.col("create_ts"),
-                               order_sku_num=F.coalesce(F.col("sku_num"), zero),
-                               order_amount=F.coalesce(F.col("order_price"), money0)))
-            .unionByName(shape(payment_wide, "payment", F.col("order_id"), F.col("pay_ts"),
-                               payment_amount=F.coalesce(F.col("order_price"), money0)))
-            .unionByName(shape(refunds, "refund", F.col("order_id"), created,
-                               refund_amount=F.coalesce(F.col("refund_amount"), money0)))
-            .unionByName(shape(comments, "comment", no_order, created, comment_ct=one,
-                               good_comment_ct=F.when(F.col("appraise") == F.lit(APPRAISE_GOOD), one)
-                                                .otherwise(zero))))
-
-
-def measure_rows(page: DataFrame, facts: DataFrame) -> DataFrame:
-    """Page and fact measures unioned into one shape with ``ts`` as event time and the order id
+    return reduce(DataFrame.unionByName, [
+        *shape(favors, "favour", no_order, created, favor_ct=one),
+        *shape(carts, "cart", no_order, created, cart_ct=one),
+        *shape(order_wide, "order", F.col("order_id"), F.col("create_ts"),
+               order_sku_num=F.coalesce(F.col("sku_num"), zero), order_amount=F.coalesce(F.col("order_price"), money0)),
+        *shape(payment_wide, "payment", F.col("order_id"), F.col("pay_ts"),
+               payment_amount=F.coalesce(F.col("order_price"), money0)),
+        *shape(refunds, "refund", F.col("order_id"), created,
+               refund_amount=F.coalesce(F.col("refund_amount"), money0)),
+        *shape(comments, "comment", no_order, created, comment_ct=one,
+               good_comment_ct=F.when(F.col("appraise") == F.lit(APPRAISE_GOOD), one).otherwise(zero))])
+
+
+def measure_rows(page: DataFrame | None = None, facts: DataFrame | None = None) -> DataFrame:
+    """Page and fact measures, or one of them, in one shape with ``ts`` as event time and the order id
     split by the count it feeds (ordered, paid, refunded)."""
     zero = F.lit(0).cast("bigint")
     money0 = F.lit(0).cast("decimal(16,2)")
     no_order = F.lit(None).cast("bigint")
-    p = page.select("sku_id", "ts",
-                    F.when(F.col("kind") == "display", 1).otherwise(0).cast("bigint").alias("display_ct"),
-                    F.when(F.col("kind") == "click", 1).otherwise(0).cast("bigint").alias("click_ct"),
-                    *[(money0 if m in AMOUNTS else zero).alias(m) for m in FACT_MEASURES],
-                    no_order.alias("ordered_id"), no_order.alias("paid_id"), no_order.alias("refunded_id"),
-                    *_timed(page))
-    f = facts.select("sku_id", F.col("event_ms").alias("ts"), zero.alias("display_ct"), zero.alias("click_ct"),
-                     *FACT_MEASURES,
-                     F.when(F.col("source") == "order", F.col("order_id")).alias("ordered_id"),
-                     F.when(F.col("source") == "payment", F.col("order_id")).alias("paid_id"),
-                     F.when(F.col("source") == "refund", F.col("order_id")).alias("refunded_id"),
-                     *_timed(facts))
-    return p.unionByName(f)
+    rows = []
+    if page is not None:
+        rows.append(page.select(
+            "sku_id", "ts",
+            F.when(F.col("kind") == "display", 1).otherwise(0).cast("bigint").alias("display_ct"),
+            F.when(F.col("kind") == "click", 1).otherwise(0).cast("bigint").alias("click_ct"),
+            *[(money0 if m in AMOUNTS else zero).alias(m) for m in FACT_MEASURES],
+            no_order.alias("ordered_id"), no_order.alias("paid_id"), no_order.alias("refunded_id")))
+    if facts is not None:
+        rows.append(facts.select(
+            "sku_id", F.col("event_ms").alias("ts"), zero.alias("display_ct"), zero.alias("click_ct"), *FACT_MEASURES,
+            F.when(F.col("source") == "order", F.col("order_id")).alias("ordered_id"),
+            F.when(F.col("source") == "payment", F.col("order_id")).alias("paid_id"),
+            F.when(F.col("source") == "refund", F.col("order_id")).alias("refunded_id")))
+    return reduce(DataFrame.unionByName, rows)
 
 
 def product_stats(measures: DataFrame, window: str = "10 seconds", delay: str = "2 seconds") -> DataFrame:

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import logs as log_ops
+from martflow.operators import products
 from martflow.plans.warehouse import Warehouse
 from martflow.session import run_folder, use_utc
+from martflow.sources.parts import PartTable
 from martflow.sources.tables import read_table
 from martflow.sources.topics import read_topic, table_stream, topic_sink, topic_stream
 from martflow.streaming import cdc as cdc_jobs
@@ -26,6 +28,7 @@ from martflow.streaming import orders as order_jobs
 from martflow.streaming import visits as visit_jobs
 from martflow.streaming.logs import read_output, split_stream
 from martflow.streaming.runner import AVAILABLE_NOW, finish, paths
+from martflow.streaming.sums import closed_windows, start_sums
 
 DIMENSIONS = ("user_info", "base_province", "sku_info", "spu_info", "base_trademark", "base_category3")
 USER_COLUMNS = ["login_name", "nick_name", "name", "user_level", "birthday", "gender", "create_time",
@@ -62,10 +65,16 @@ class StreamRun:
             trigger=self.trigger))
         return p["out"]
 
+    def topic(self, path: str) -> DataFrame:
+        """A topic as a stream; each micro-batch takes all files that were published since the last.
+
+        The files of one published batch cover the same time: read one by one, the rows of all but the first would
+        count as late in jobs with a watermark.  The number of raw files per trigger bounds the batches.
+        """
+        return topic_stream(self.spark, path, read_topic(self.spark, path).schema)
+
     def page_stream(self) -> DataFrame:
-        topic = self.split_topic()
-        schema = read_topic(self.spark, topic).schema
-        return read_output(topic_stream(self.spark, topic, schema, self.max_files), "page")
+        return read_output(self.topic(self.split_topic()), "page")
 
     # bounces -> bounce topic
     def bounce_topic(self) -> str:
@@ -85,8 +94,7 @@ class StreamRun:
         return p["out"]
 
     def order_wide_stream(self) -> DataFrame:
-        topic = self.order_wide_topic()
-        return topic_stream(self.spark, topic, read_topic(self.spark, topic).schema, self.max_files).drop("batch")
+        return self.topic(self.order_wide_topic()).drop("batch")
 
     def payment_wide_topic(self) -> str:
         p = self._once("payment_wide", lambda p: topic_sink(
@@ -94,6 +102,32 @@ class StreamRun:
             p["out"], p["checkpoint"], trigger=self.trigger))
         return p["out"]
 
+    # statistics that several streams add to
+    def visitor_stats(self) -> DataFrame:
+        p = self._once("visitor_stats", lambda p: visit_jobs.start_visitor_sums(
+            self.page_stream(), p["out"], p["checkpoint"], self.trigger))
+        return visit_jobs.read_visitor_stats(self.spark, p["out"])
+
+    def product_stats(self, delay_ms: int = 2_000) -> DataFrame:
+        """Each input is summed by a job of its own, so one that is quiet or behind holds no other back."""
+        inputs = {
+            "pages": (lambda: self.topic(self.split_topic()), lambda split: products.measure_rows(
+                products.page_measures(read_output(split, "page"), read_output(split, "display")))),
+            "facts": (lambda: order_jobs.changes_once(self.stream("db_changes")), order_jobs.fact_sums),
+            "orders": (self.order_wide_stream,
+                       lambda wide: products.measure_rows(facts=products.fact_measures(order_wide=wide))),
+            "payments": (lambda: self.topic(self.payment_wide_topic()),
+                         lambda paid: products.measure_rows(facts=products.fact_measures(payment_wide=paid)))}
+        tables = []
+        for name, (stream, measures) in inputs.items():
+            p = self._once(f"product_sums_{name}", lambda p: start_sums(
+                stream(), measures, products.COUNTS + products.AMOUNTS, p["out"], p["checkpoint"], self.trigger))
+            tables.append(PartTable(self.spark, p["out"]))
+        dims = self.dims()
+        return products.enrich_product_stats(
+            products.product_stats(closed_windows(tables, delay_ms)), dims["sku_info"], dims["spu_info"],
+            dims["base_trademark"], dims["base_category3"])
+
 
 def _run(spark, source_dir) -> StreamRun:
     return StreamRun(spark, source_dir)
@@ -120,19 +154,8 @@ def unique_visit_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def visitor_stats_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ten-second visitor statistics appended from the page, visit and bounce streams."""
-    run = _run(spark, source_dir)
-    bounce_topic = run.bounce_topic()
-
-    def start(p):
-        pages = run.page_stream()
-        bounces = topic_stream(spark, bounce_topic, read_topic(spark, bounce_topic).schema, run.max_files)
-        stats = visit_jobs.visitor_stats_stream(pages, visit_jobs.first_visits_stream(pages), bounces)
-        return topic_sink(stats.withColumn("dt", F.to_date(F.substring("stt", 1, 10))), p["out"], p["checkpoint"],
-                          partition_by=["dt"], trigger=run.trigger)
-
-    p = run._once("visitor_stats", start)
-    return read_topic(spark, p["out"]).drop("dt")
+    """Ten-second visitor statistics kept up to date from the page stream."""
+    return _run(spark, source_dir).visitor_stats()
 
 
 def keyword_stats_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,37 +205,8 @@ def province_stats_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_stats_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ten-second product statistics from page, impression and fact streams, enriched per batch."""
-    from martflow.operators import products
-    run = _run(spark, source_dir)
-    split_topic = run.split_topic()
-    payment_topic = run.payment_wide_topic()
-    order_topic = run.order_wide_topic()
-
-    def start(p):
-        delay = "2 seconds"
-
-        def timed(df, ts_col):
-            return df.withColumn("rowtime", F.timestamp_millis(F.col(ts_col))).withWatermark("rowtime", delay)
-
-        split = topic_stream(spark, split_topic, read_topic(spark, split_topic).schema, run.max_files)
-        pages = timed(read_output(split, "page"), "ts")
-        shows = timed(read_output(split, "display"), "ts")
-        page = products.page_measures(pages, shows)
-        changes = run.stream("db_changes")
-        facts = {t: order_jobs.fact_stream(changes, t, delay=delay)
-                 for t in ("favor_info", "cart_info", "order_refund_info", "comment_info")}
-        wide = timed(topic_stream(spark, order_topic, read_topic(spark, order_topic).schema, run.max_files)
-                     .drop("batch"), "create_ts")
-        paid = timed(topic_stream(spark, payment_topic, read_topic(spark, payment_topic).schema, run.max_files),
-                     "pay_ts")
-        fact = products.fact_measures(facts["favor_info"], facts["cart_info"], wide, paid,
-                                      facts["order_refund_info"], facts["comment_info"])
-        stats = products.product_stats(products.measure_rows(page, fact))
-        return order_jobs.start_enriched_product_stats(stats, run.dims, p["out"], p["checkpoint"], run.trigger)
-
-    p = run._once("product_stats", start)
-    return spark.read.parquet(p["out"]).drop("dt", "batch")
+    """Ten-second product statistics kept up to date from page, impression and fact streams."""
+    return _run(spark, source_dir).product_stats()
 
 
 def start_raw_log_landing(spark: SparkSession, source_dir: str, archive_dir: str, topic_dir: str,

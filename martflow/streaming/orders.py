@@ -20,8 +20,11 @@ from martflow.operators.catalog import fields
 from martflow.operators.cdc import of_table
 from martflow.sources.topics import batch_folder, path_exists, write_batch
 
+# Orders may be recorded hours after their create_time; rows wait this long for their counterpart.
+LATEST = "6 hours"
 
-def fact_stream(db_changes: DataFrame, table: str, time_col: str = "create_time", delay: str = "1 minute",
+
+def fact_stream(db_changes: DataFrame, table: str, time_col: str = "create_time", delay: str = LATEST,
                 fallback_to_record_time: bool = False) -> DataFrame:
     """A table's inserted rows from the change stream, with event time ``rowtime`` watermarked
     ``delay`` behind; re-delivered records are dropped within the watermark."""
@@ -37,7 +40,7 @@ def fact_stream(db_changes: DataFrame, table: str, time_col: str = "create_time"
 
 
 def start_order_wide(db_changes: DataFrame, dims_loader: Callable[[], dict[str, DataFrame]], topic_dir: str,
-                     checkpoint: str, trigger: dict, as_of_ms: int, delay: str = "1 minute"):
+                     checkpoint: str, trigger: dict, as_of_ms: int, delay: str = LATEST):
     """Publish order-wide rows from the change stream (lines within 5 s of their order).
 
     Dimensions are looked up per micro-batch, so a changed row shows from the next batch on.  A batch that was
@@ -57,7 +60,7 @@ def start_order_wide(db_changes: DataFrame, dims_loader: Callable[[], dict[str,
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def payment_wide_stream(db_changes: DataFrame, order_wide_rows: DataFrame, delay: str = "1 minute") -> DataFrame:
+def payment_wide_stream(db_changes: DataFrame, order_wide_rows: DataFrame, delay: str = LATEST) -> DataFrame:
     """Payment-wide rows: payments joined to order-wide rows created 15 minutes before to 5 s after."""
     p = fact_stream(db_changes, "payment_info", delay=delay, fallback_to_record_time=True)
     w = order_wide_rows.withColumn("rowtime", rowtime(F.col("create_ts"))).withWatermark("rowtime", delay)
@@ -68,15 +71,15 @@ def province_stats_stream(order_wide_rows: DataFrame, window: str = "10 seconds"
     return provinces.province_stats(order_wide_rows, window, delay)
 
 
-def start_enriched_product_stats(stats: DataFrame, dims_loader, table_dir: str, checkpoint: str, trigger: dict):
-    """Write windowed product statistics with dimensions looked up per micro-batch, so each
-    batch sees the dimension rows current when it runs."""
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        d = dims_loader()
-        out = products.enrich_product_stats(batch, d["sku_info"], d["spu_info"], d["base_trademark"],
-                                            d["base_category3"])
-        write_batch(out.withColumn("dt", F.to_date(F.substring("stt", 1, 10))), table_dir, batch_id,
-                    partition_by=("dt",))
+def changes_once(db_changes: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """The change stream without records delivered again; a copy comes within ``delay`` of record time."""
+    return (db_changes.withColumn("_recorded", rowtime(F.col("ts_ms"))).withWatermark("_recorded", delay)
+                      .dropDuplicatesWithinWatermark(["seq"]).drop("_recorded"))
 
-    return (stats.writeStream.outputMode("append").foreachBatch(enrich)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+def fact_sums(db_changes: DataFrame) -> DataFrame:
+    """Product measures of the favourites, cart adds, refunds and comments in a batch of changes."""
+    rows = {table: orders.fact_rows(db_changes, table)
+            for table in ("favor_info", "cart_info", "order_refund_info", "comment_info")}
+    return products.measure_rows(facts=products.fact_measures(
+        rows["favor_info"], rows["cart_info"], refunds=rows["order_refund_info"], comments=rows["comment_info"]))

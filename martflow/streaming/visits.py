@@ -1,62 +1,91 @@
 """Visitor jobs on the page stream: daily visits, bounces, ten-second statistics.
 
-* Daily visits: a grouped minimum per ``(mid, UTC day)`` under a watermark.
-  Each micro-batch emits the keys it changed (update mode) and writes them to
-  a folder named for the batch; the visit table is the minimum per key over
-  those folders, so an earlier entry that arrives later still wins, and a
-  replayed batch overwrites its own folder.
+* Daily visits: a table by day to which each micro-batch adds the visits that it
+  begins or brings forward; the visit of a device and day is the earliest of them,
+  so an entry that arrives late still wins.  A replayed batch is skipped.
 * Bounces: each device's undecided entry pages wait in the state store until
   the watermark passes ``entry + timeout``; then the entry bounces unless its
   very next page came within the timeout and was not itself an entry.  Other
   pages wait until the watermark passes them, as their entry may still arrive.
   An event-time timer wakes the device when no new page arrives.
-* Visitor statistics: page views, visits and bounces, each watermarked before
-  the union, aggregated per ten-second window in append mode.
+* Visitor statistics: sums by ten-second window.  A page that changes what was
+  counted, as an earlier entry of the day or as the successor of an entry that had
+  bounced, takes that measure back from its window.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from martflow.functions.timefmt import ms_to_date, rowtime
+from martflow.functions.timefmt import NO_DAY, day_part, rowtime
 from martflow.operators import visits
 from martflow.operators.logs import is_entry
 from martflow.session import ship_package
-from martflow.sources.topics import write_batch
+from martflow.sources.parts import PartTable, values
+from martflow.streaming.sums import MOST_FOLDERS, add_sums, closed_windows
 
+HOUR_MS = 3_600_000
+VISIT_COLUMNS = "mid string, visit_date date, ts bigint, seq bigint, vc string, ch string, ar string, is_new string"
+SEEN_COLUMNS = ["seq", "mid", "ts", "last_page_id", *visits.VISITOR_KEYS]
 BOUNCE_COLUMNS = ["seq", "mid", "ts", "vc", "ch", "ar", "is_new"]
 _BUFFER = ["ts", "seq", "entry", "vc", "ch", "ar", "is_new"]
 _BUFFER_STATE = ("ts array<bigint>, seq array<bigint>, entry array<boolean>, vc array<string>, "
                  "ch array<string>, ar array<string>, is_new array<string>")
 
 
-def unique_visit_updates(pages: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Per device and UTC day, the entry with the smallest ``(ts, seq)`` so far."""
-    entries = pages.where(is_entry()).withColumn("rowtime", rowtime(F.col("ts"))).withWatermark("rowtime", delay)
-    first = (entries.groupBy("mid", F.window("rowtime", "1 day").alias("day"))
-                    .agg(F.min(F.struct("ts", "seq")).alias("f")))
-    return first.select(F.col("f.seq").alias("seq"), "mid", F.to_date(F.col("day.start")).alias("visit_date"),
-                        F.col("f.ts").alias("ts"))
+def _earliest(visits_: DataFrame, name: str) -> DataFrame:
+    return visits_.groupBy("mid", "visit_date").agg(F.min(F.struct("ts", "seq", *visits.VISITOR_KEYS)).alias(name))
 
 
-def start_unique_visits(pages: DataFrame, table_dir: str, checkpoint: str, trigger: dict, delay: str = "1 day"):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+def earliest_visits(visits_: DataFrame) -> DataFrame:
+    """Per device and day the visit with the smallest ``(ts, seq)``."""
+    return _earliest(visits_, "first").select("mid", "visit_date", "first.*")
 
-    return (unique_visit_updates(pages, delay).writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
+def changed_visits(pages: DataFrame, known: DataFrame) -> DataFrame:
+    """Visits (``first``) that new pages begin or bring forward, each with the one that counted before (``replaced``)."""
+    before = _earliest(known, "replaced").select(F.col("mid").alias("_mid"), F.col("visit_date").alias("_date"), "replaced")
+    same = F.col("mid").eqNullSafe(F.col("_mid")) & F.col("visit_date").eqNullSafe(F.col("_date"))
+    return (_earliest(visits.unique_visits(pages), "first").join(before, same, "left")
+            .where(F.col("replaced").isNull() | (F.col("first") < F.col("replaced"))).drop("_mid", "_date"))
 
-def read_unique_visits(spark, table_dir: str) -> DataFrame:
-    """The visit table: per ``(mid, visit_date)`` the smallest ``(ts, seq)`` written so far."""
-    rows = spark.read.parquet(table_dir)
-    best = rows.groupBy("mid", "visit_date").agg(F.min(F.struct("ts", "seq")).alias("f"))
-    return best.select(F.col("f.seq").alias("seq"), "mid", "visit_date", F.col("f.ts").alias("ts"))
+
+def visit_table(spark: SparkSession, table_dir: str) -> PartTable:
+    return PartTable(spark, table_dir, VISIT_COLUMNS)
+
+
+def add_visits(table: PartTable, number: int, pages: DataFrame) -> None:
+    """Take the pages of micro-batch ``number`` into the visit table."""
+    if number > table.last_write:
+        day = day_part(F.col("ts"))
+        known = table.read(values(pages, day))
+        table.write(number, changed_visits(pages, known).select("mid", "visit_date", "first.*"), day)
+
+
+def compact_visits(table: PartTable, most: int = MOST_FOLDERS) -> list[str]:
+    """Merge the files of days in more than ``most`` folders, and drop the visits that an earlier one has replaced."""
+    return table.compact(day_part(F.col("ts")), most, earliest_visits)
+
+
+def start_unique_visits(pages: DataFrame, table_dir: str, checkpoint: str, trigger: dict):
+    """Keep the table of daily visits up to date; its number of files per day stays bounded."""
+    table = visit_table(pages.sparkSession, table_dir)
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        add_visits(table, number, batch)
+        compact_visits(table)
+
+    return (pages.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
+def read_unique_visits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The visit table: one row per ``(mid, visit_date)``."""
+    return earliest_visits(PartTable(spark, table_dir).read()).select("seq", "mid", "visit_date", "ts")
 
 
 def _bounce_processor(timeout_ms: int):
@@ -107,29 +136,64 @@ def bounce_stream(pages: DataFrame, timeout_ms: int = 10_000, delay: str = "2 se
         _bounce_processor(timeout_ms), schema, _BUFFER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def first_visits_stream(pages: DataFrame) -> DataFrame:
-    """Each device's first entry page per day as read, emitted at once (for streaming statistics).
+def _near(pages: DataFrame, others: DataFrame, reach_ms: int) -> DataFrame:
+    """Rows of ``others`` whose device has one of ``pages`` within ``reach_ms``, and a few more."""
+    def slot(ms):
+        return F.floor(ms / F.lit(reach_ms))
+
+    ts = F.col("ts")
+    wanted = pages.select(F.col("mid").alias("_mid"), F.explode(F.array(slot(ts) - 1, slot(ts), slot(ts) + 1)).alias("_slot"))
+    return others.join(wanted.distinct(), F.col("mid").eqNullSafe(F.col("_mid")) & (slot(ts) == F.col("_slot")), "left_semi")
+
+
+def changed_bounces(pages: DataFrame, known: DataFrame, timeout_ms: int = 10_000) -> tuple[DataFrame, DataFrame]:
+    """Entries that bounce now that ``pages`` have joined the ``known`` ones, and entries that no longer do.
+
+    Only pages within the timeout of a new one can change, so no others are looked at.
+    """
+    before = _near(pages, known, timeout_ms)
+    old = visits.bounces(before, timeout_ms)
+    new = visits.bounces(before.unionByName(pages.select(before.columns)), timeout_ms)
+    return new.join(old, "seq", "left_anti"), old.join(new, "seq", "left_anti")
+
+
+def start_visitor_sums(pages: DataFrame, root: str, checkpoint: str, trigger: dict, timeout_ms: int = 10_000):
+    """Keep ten-second sums of page views, visits and bounces under ``root``; see :func:`read_visitor_stats`.
 
-    The dedup key holds the end of the visit's UTC day as a watermarked time, so
-    a device's key for a day is dropped from the state once a later day has
-    started, and this input never holds the shared watermark back.
+    Each batch reads the stored visits of its days and the stored pages of its hours.  The sums are written first and
+    what they were derived from last, so a batch that is interrupted and comes again finds what it found before.
     """
-    day_ms = F.lit(86_400_000)
-    entries = (pages.where(is_entry())
-                    .withColumn("visit_date", ms_to_date(F.col("ts")))
-                    .withColumn("day_end", F.timestamp_millis((F.floor(F.col("ts") / day_ms) + 1) * day_ms))
-                    .withWatermark("day_end", "0 seconds"))
-    return entries.dropDuplicates(["mid", "day_end"]).withColumn("rowtime", rowtime(F.col("ts")))
-
-
-def visitor_stats_stream(pages: DataFrame, visits_: DataFrame, bounces: DataFrame, window: str = "10 seconds",
-                         delay: str = "1 second") -> DataFrame:
-    """Ten-second visitor statistics from three streams, each watermarked before the union."""
-    def timed(df):
-        if "rowtime" in df.columns:  # already watermarked at its source
-            return df
-        return df.withColumn("rowtime", rowtime(F.col("ts"))).withWatermark("rowtime", delay)
-
-    measures = visits.visitor_measures(timed(pages), timed(visits_.withColumn("during_time", F.lit(None))),
-                                       timed(bounces))
-    return visits.visitor_stats(measures, window, delay)
+    spark = pages.sparkSession
+    seen = PartTable(spark, f"{root}/pages", pages.select(*SEEN_COLUMNS).schema)
+    counted = visit_table(spark, f"{root}/visits")
+    sums = PartTable(spark, f"{root}/sums", _visitor_rows(pages, pages, pages).schema)
+    hour = F.coalesce(F.floor(F.col("ts") / HOUR_MS).cast("string"), F.lit(NO_DAY))
+
+    def add(batch: DataFrame, number: int) -> None:
+        batch = batch.where(F.col("ts").isNotNull()).persist()
+        try:
+            if number > sums.last_write:
+                first = changed_visits(batch, counted.read(values(batch, day_part(F.col("ts")))))
+                hours = {str(int(found) + shift) for found in values(batch, hour) for shift in (-1, 0, 1)}
+                bounced, kept = changed_bounces(batch, seen.read(hours), timeout_ms)
+                gained = _visitor_rows(batch, first.select("first.*"), bounced)
+                lost = _visitor_rows(batch.where(F.lit(False)), first.where("replaced is not null").select("replaced.*"), kept)
+                taken_back = lost.withColumns({name: -F.col(name) for name in visits.VISITOR_MEASURES})
+                add_sums(sums, number, gained.unionByName(taken_back), visits.VISITOR_MEASURES)
+            add_visits(counted, number, batch)
+            compact_visits(counted)
+            seen.write(number, batch, hour)
+            seen.compact(hour, MOST_FOLDERS)
+        finally:
+            batch.unpersist()
+
+    return pages.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _visitor_rows(pages: DataFrame, visits_: DataFrame, bounced: DataFrame) -> DataFrame:
+    return visits.visitor_measures(pages, visits_, bounced).drop("source", "seq")
+
+
+def read_visitor_stats(spark: SparkSession, root: str, delay_ms: int = 1_000) -> DataFrame:
+    """Visitor statistics of the windows that closed ``delay_ms`` ago in event time."""
+    return visits.visitor_stats(closed_windows([PartTable(spark, f"{root}/sums")], delay_ms))
