@@ -25,7 +25,8 @@ IMAGE_FIELDS: dict[str, list[tuple[str, str]]] = {
         ("subject", "string"), ("total_amount", MONEY), ("create_time", "string"),
         ("callback_time", "string"),
     ],
-    "cart_info": [("id", "bigint"), ("user_id", "bigint"), ("sku_id", "bigint"), ("create_time", "string")],
+    "cart_info": [("id", "bigint"), ("user_id", "bigint"), ("sku_id", "bigint"), ("sku_num", "bigint"),
+                  ("cart_price", MONEY), ("create_time", "string")],
     "favor_info": [("id", "bigint"), ("user_id", "bigint"), ("sku_id", "bigint"), ("create_time", "string")],
     "order_refund_info": [
         ("id", "bigint"), ("user_id", "bigint"), ("order_id", "bigint"), ("sku_id", "bigint"),

@@ -497,6 +497,28 @@ def order_attribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
                   ("ch", S), ("source_type", S)])
 
 
+def price_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines sold at another price than their SKU had at that time, with the amount lost or gained."""
+    wh = _wh(spark, source_dir)
+    return shape(order_analysis.price_differences(wh.db_changes, wh.facts("order_detail")),
+                 [("seq", B), ("detail_id", B), ("order_id", B), ("sku_id", B), ("order_price", "decimal(16,2)"),
+                  ("list_price", "decimal(16,2)"), ("priced_ms", B), ("diff_amount", "decimal(20,2)")])
+
+
+def cart_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products left in carts without an order since, written as a table for the reminder service."""
+    wh, money = _wh(spark, source_dir), "decimal(16,2)"
+    changes = wh.table_changes("cart_info").where("type = 'delete' or after is not null")
+    carts = cdc.latest_rows(changes, "cart_info", ["user_id", "sku_id", "sku_num", "cart_price", "create_time"])
+    rows = shape(order_analysis.carts_left(carts.where("id is not null"), wh.facts("order_info"), wh.facts("order_detail"),
+                                           wh.dimension("sku_info")),
+                 [("cart_id", B), ("user_id", B), ("sku_id", B), ("sku_num", B), ("cart_price", money), ("create_time", S),
+                  ("sku_price", money), ("price_change", money)])
+    path = f"{run_folder(spark, 'tables')}/cart_reminders"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each SKU, the ten others most often bought in the same order."""
     return shape(order_analysis.bought_together(_wh(spark, source_dir).facts("order_detail")),

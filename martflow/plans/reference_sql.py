@@ -835,6 +835,49 @@ SELECT id, CAST(row_number() OVER v AS INTEGER) AS version, seq AS from_seq, ts_
 FROM marked WHERE earlier IS NULL OR earlier <> state WINDOW v AS (PARTITION BY id ORDER BY seq)
 """
 
+PRICE_AUDIT_JOB_SQL = """
+WITH lines AS (
+  SELECT DISTINCT seq, TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS detail_id,
+    TRY_CAST(json_extract_string(after, '$.order_id') AS BIGINT) AS order_id,
+    TRY_CAST(json_extract_string(after, '$.sku_id') AS BIGINT) AS sku_id,
+    TRY_CAST(json_extract_string(after, '$.order_price') AS DECIMAL(16,2)) AS order_price,
+    TRY_CAST(json_extract_string(after, '$.sku_num') AS BIGINT) AS sku_num,
+    epoch_ms(try_strptime(json_extract_string(after, '$.create_time'), '%Y-%m-%d %H:%M:%S')) AS at
+  FROM db_changes WHERE split_part(topic, '.', 3) = 'order_detail' AND op IN ('r', 'c')),
+prices AS (
+  SELECT DISTINCT seq, ts_ms, TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS sku_id,
+    TRY_CAST(json_extract_string(after, '$.price') AS DECIMAL(16,2)) AS price
+  FROM db_changes WHERE split_part(topic, '.', 3) = 'sku_info' AND op IN ('r', 'c', 'u')),
+listed AS (
+  SELECT l.*, p.price AS list_price, p.ts_ms AS priced_ms,
+    row_number() OVER (PARTITION BY l.seq ORDER BY p.ts_ms DESC, p.seq DESC) AS nth
+  FROM lines l JOIN prices p ON l.sku_id = p.sku_id AND p.ts_ms <= l.at AND p.price IS NOT NULL)
+SELECT seq, detail_id, order_id, sku_id, order_price, list_price, priced_ms,
+  CAST((order_price - list_price) * sku_num AS DECIMAL(20,2)) AS diff_amount
+FROM listed WHERE nth = 1 AND order_price <> list_price
+"""
+
+CART_RECOVERY_JOB_SQL = _CDC + f"""
+, carts AS (
+  SELECT coalesce(TRY_CAST(json_extract_string(after, '$.id') AS BIGINT),
+                  TRY_CAST(json_extract_string(before, '$.id') AS BIGINT)) AS cart_id, type,
+    TRY_CAST(json_extract_string(after, '$.user_id') AS BIGINT) AS user_id,
+    TRY_CAST(json_extract_string(after, '$.sku_id') AS BIGINT) AS sku_id,
+    TRY_CAST(json_extract_string(after, '$.sku_num') AS BIGINT) AS sku_num,
+    TRY_CAST(json_extract_string(after, '$.cart_price') AS DECIMAL(16,2)) AS cart_price,
+    json_extract_string(after, '$.create_time') AS create_time,
+    row_number() OVER (PARTITION BY cart_id ORDER BY seq DESC) AS nth
+  FROM changes WHERE table_name = 'cart_info' AND (type = 'delete' OR after IS NOT NULL))
+SELECT cart_id, user_id, c.sku_id, sku_num, cart_price, create_time, s.price AS sku_price,
+  s.price - cart_price AS price_change
+FROM carts c LEFT JOIN ({DIM_SKU_CURRENT_SQL}) s ON s.id = c.sku_id
+WHERE nth = 1 AND type <> 'delete' AND cart_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM ({_facts('order_detail', [('order_id', 'BIGINT'), ('sku_id', 'BIGINT')])}) l
+  JOIN ({_facts('order_info', [('id', 'BIGINT'), ('user_id', 'BIGINT'), ('create_time', 'VARCHAR')])}) o ON o.id = l.order_id
+  WHERE l.sku_id = c.sku_id AND o.user_id = c.user_id
+    AND try_strptime(o.create_time, '%Y-%m-%d %H:%M:%S') >= try_strptime(c.create_time, '%Y-%m-%d %H:%M:%S'))
+"""
+
 # Approximate quantiles have no fixed value, so only the exact columns are here.
 ORDER_CYCLE_TIME_DAY_SQL = f"""
 WITH created AS (
@@ -990,6 +1033,8 @@ REFERENCE_SQL: dict[str, str] = {
     "device_retention_day": DEVICE_RETENTION_DAY_SQL,
     "user_history_job": USER_HISTORY_JOB_SQL,
     "order_cycle_time_day": ORDER_CYCLE_TIME_DAY_SQL,
+    "price_audit_job": PRICE_AUDIT_JOB_SQL,
+    "cart_recovery_job": CART_RECOVERY_JOB_SQL,
     "order_reconcile_job": ORDER_RECONCILE_JOB_SQL,
     "order_attribution_job": ORDER_ATTRIBUTION_JOB_SQL,
     "bought_together_job": BOUGHT_TOGETHER_JOB_SQL,

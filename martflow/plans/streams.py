@@ -153,6 +153,18 @@ def unique_visit_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return visit_jobs.read_unique_visits(spark, p["out"])
 
 
+def table_compact_job(spark: SparkSession, source_dir: str, portions: int = 4) -> DataFrame:
+    """Keep page logs and daily visits as tables whose files are merged while portions arrive; what each day holds."""
+    run = _run(spark, source_dir)
+    topic = run.split_topic()
+    split = read_topic(spark, topic)
+    each = -(-len(split.where("output = 'page'").inputFiles()) // portions)
+    pages = read_output(topic_stream(spark, f"{topic}/output=page", split.drop("output").schema, max(each, 1))
+                        .withColumn("output", F.lit("page")), "page")
+    p = run._once("page_tables", lambda p: visit_jobs.start_page_tables(pages, p["out"], p["checkpoint"], run.trigger, most=2))
+    return visit_jobs.page_table_days(spark, p["out"])
+
+
 def visitor_stats_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten-second visitor statistics kept up to date from the page stream."""
     return _run(spark, source_dir).visitor_stats()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from martflow.functions.timefmt import NO_DAY, day_part, rowtime
+from martflow.functions.timefmt import NO_DAY, day_part, ms_to_date, rowtime
 from martflow.operators import visits
 from martflow.operators.logs import is_entry
 from martflow.session import ship_package
@@ -83,6 +83,37 @@ def start_unique_visits(pages: DataFrame, table_dir: str, checkpoint: str, trigg
     return (pages.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
+def start_page_tables(pages: DataFrame, root: str, checkpoint: str, trigger: dict, most: int = MOST_FOLDERS):
+    """Append page logs to the table ``page_log`` and keep ``unique_visit`` up to date, both by day.
+
+    Days that have come to lie in more than ``most`` folders are merged after each batch.
+    """
+    spark, day = pages.sparkSession, day_part(F.col("ts"))
+    log, visited = PartTable(spark, f"{root}/page_log", pages.schema), visit_table(spark, f"{root}/unique_visit")
+
+    def add(batch: DataFrame, number: int) -> None:
+        batch = batch.persist()
+        try:
+            log.write(number, batch, day)
+            add_visits(visited, number, batch)
+        finally:
+            batch.unpersist()
+        log.compact(day, most)
+        compact_visits(visited, most)
+
+    return pages.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def page_table_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per table of :func:`start_page_tables` and day: rows, devices and the times of the first and last."""
+    log = PartTable(spark, f"{root}/page_log").read().select("mid", "ts")
+    visited = earliest_visits(PartTable(spark, f"{root}/unique_visit").read()).select("mid", "ts")
+    rows = log.withColumn("table_name", F.lit("page_log")).union(visited.withColumn("table_name", F.lit("unique_visit")))
+    return (rows.groupBy("table_name", ms_to_date(F.col("ts")).alias("dt"))
+                .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("mid").alias("devices"),
+                     F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
 def read_unique_visits(spark: SparkSession, table_dir: str) -> DataFrame:
     """The visit table: one row per ``(mid, visit_date)``."""
     return earliest_visits(PartTable(spark, table_dir).read()).select("seq", "mid", "visit_date", "ts")

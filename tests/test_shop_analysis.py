@@ -156,3 +156,30 @@ def test_keyword_table_holds_all_four_sources(spark, data_dir):
     rows = sm.keyword_sources_job(spark, source)
     assert {r.source for r in rows.select("source").distinct().collect()} == {"SEARCH", "CLICK", "CART", "ORDER"}
     assert rows.where("source = 'SEARCH'").count() == OncePerRun(spark, source).keyword_stats.count()
+
+
+def test_prices_hold_from_their_own_millisecond(spark, folder):
+    """Made-up sales: the SKU costs 10, and 8 from the third second on."""
+    def line(seq, at):
+        return change(seq, "order_detail", "c", {"id": seq, "order_id": 1, "sku_id": 5, "order_price": 10, "sku_num": 3,
+                                                 "create_time": text_time(ms(at))})
+
+    write(db_changes(spark, [change(1, "sku_info", "r", {"id": 5, "price": 10}, ts_ms=ms(0)),
+                             change(2, "sku_info", "u", {"id": 5, "price": 8}, ts_ms=ms(3)), line(3, 2), line(4, 3)]),
+          folder, "db_changes")
+    assert [(row.detail_id, row.diff_amount) for row in q.price_audit_job(spark, folder).collect()] == [(4, Decimal("6.00"))]
+
+
+def test_a_cart_row_is_left_unless_ordered_since(spark, folder):
+    """Made-up carts: the user ordered SKU 1 before and SKU 2 just when it went into the cart."""
+    def cart(seq, sku, op="c"):
+        return change(seq, "cart_info", op, {"id": sku, "user_id": "7", "sku_id": sku, "cart_price": 5,
+                                             "create_time": text_time(ms(10))})
+
+    rows = [cart(1, 1), cart(2, 2), cart(3, 3), change(4, "cart_info", "d", before={"id": 3}),
+            change(5, "sku_info", "r", {"id": 1, "price": 4})]
+    for number, (sku, at) in enumerate([(1, 9), (2, 10)]):
+        rows += [change(10 + number, "order_info", "c", {"id": number, "user_id": 7, "create_time": text_time(ms(at))}),
+                 change(20 + number, "order_detail", "c", {"id": number, "order_id": number, "sku_id": sku})]
+    write(db_changes(spark, rows), folder, "db_changes")
+    assert [(row.cart_id, row.price_change) for row in q.cart_recovery_job(spark, folder).collect()] == [(1, Decimal("-1.00"))]

@@ -5,9 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from martflow.functions.timefmt import ms_to_date
 from martflow.operators import visits
 from martflow.plans import queries as q
-from martflow.plans.streams import StreamRun
+from martflow.plans.streams import StreamRun, table_compact_job
 from martflow.sources.parts import PartTable
 from martflow.sources.topics import read_topic
 from martflow.streaming.logs import read_output
@@ -83,3 +84,13 @@ def test_an_earlier_entry_replaces_the_visit_and_a_late_page_ends_a_bounce(spark
     bounced, kept = changed_bounces(pages(spark, (109_999, "d", False), (210_000, "d", False), (205_000, "e", True)), known)
     assert [row.ts for row in kept.collect()] == [100_000]
     assert [row.ts for row in bounced.collect()] == [205_000]
+
+
+def test_page_tables_are_merged_while_portions_arrive(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    found = sorted(map(str, table_compact_job(spark, source, portions=3).collect()))
+    for name, rows in (("page_log", q.page_logs(spark, source)), ("unique_visit", q.unique_visit_job(spark, source))):
+        days = rows.groupBy(F.lit(name).alias("table_name"), ms_to_date(F.col("ts")).alias("dt")).agg(
+            F.count("*").alias("n_rows"), F.countDistinct("mid").alias("devices"), F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"))
+        assert sorted(map(str, days.collect())) == [row for row in found if f"'{name}'" in row]
