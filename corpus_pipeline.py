@@ -6,7 +6,7 @@ stage's result is written to the shared checkpoint folder and read again, so a
 lost executor never repeats more than one stage.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm import copies, packing, passages, simhash
@@ -18,13 +18,16 @@ from martflow.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and name the language of those that have none given where it is likely.
+    """Drop documents without a letter, and name the language of the others, by which they are packed.
 
-    Short and mixed texts resemble no language much; they stay, as does all text if there is no language to learn from.
+    The text decides where it is plain; else the language given holds, and where none is, the likely one.  Short and
+    mixed texts resemble no language much; they stay, as does all text if there is no language to learn from.
     """
-    likely = F.when((F.col("language.lang") != "und") & (F.col("language.score") >= 0.5), F.col("language.lang"))
+    def at_least(score: float) -> Column:
+        return F.when((F.col("language.lang") != "und") & (F.col("language.score") >= score), F.col("language.lang"))
+
     found = identify_languages(docs.where(r"text rlike '\\p{L}'"))
-    return found.withColumn("lang", F.coalesce("lang", likely)).select(docs.columns)
+    return found.withColumn("lang", F.coalesce(at_least(0.9), "lang", at_least(0.5))).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +50,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 1,024 tokens."""
-    return packing.pack(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
+    """Tokenize the documents and pack them into sequences of 1,024 tokens, each of one language."""
+    return packing.pack(docs, default_tokenizer(), apart="lang").withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -7,7 +7,9 @@ k pieces, so every worker fills its own sequences without looking at others.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count, repeat
 
 import pyarrow as pa
 import tiktoken
@@ -50,21 +52,20 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
 
 
 class Packer:
-    """Fills the sequences of one worker; ``first_id`` starts their numbers.
+    """Fills sequences of one worker; ``numbers`` gives each its own.
 
     At most two capacities' worth of pieces wait for their sequence to fill.
     """
 
-    def __init__(self, capacity: int, first_id: int):
-        self.capacity, self.next_id = capacity, first_id
+    def __init__(self, capacity: int, numbers: Iterator[int]):
+        self.capacity, self.numbers = capacity, numbers
         self.waiting: dict[int, list[tuple]] = {}
 
     def _close(self, pieces: list[tuple]) -> Iterator[tuple]:
-        offset = 0
+        offset, number = 0, next(self.numbers)
         for piece in pieces:
-            yield *piece, self.next_id, offset
+            yield *piece, number, offset
             offset += piece[2]
-        self.next_id += 1
 
     def add(self, piece: tuple) -> Iterator[tuple]:
         """Take a piece (document, start, length, ...); give those of its sequence once that is full."""
@@ -89,7 +90,7 @@ class Packer:
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0,
-         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+         doc_id: str = "doc_id", text: str = "text", apart: str | None = None) -> DataFrame:
     """Tokenize every whole text, end it with ``end_id`` and pack all into sequences.
 
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before
@@ -99,41 +100,48 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0,
     two; ``capacity`` must be a power of two.  Null and empty texts give the end
     id alone.  Repeated rows are packed as often as they occur; other columns of
     ``docs`` are left out.
+
+    Documents that differ in the text column ``apart``, such as their language,
+    never share a sequence; the column is returned as well.  Each of its values
+    has a few shorter sequences per worker.
     """
     if capacity < 1 or capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
     spark = docs.sparkSession
     prepare(spark)
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    own = [F.col(apart).cast("string").alias(apart)] if apart else []
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *own)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     shared, end = spark.sparkContext.broadcast(Vocabulary.load(tokenizer)), end_id.to_bytes(4, "little")
-    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", *([apart] if apart else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(tokenizer, shared.value)
-        packer = Packer(capacity, TaskContext.get().partitionId() << 40)
+        numbers = count(TaskContext.get().partitionId() << 40)
+        packers: dict[str | None, Packer] = defaultdict(lambda: Packer(capacity, numbers))
         kind = pa.int64()
 
         def rows(packed: list[tuple]) -> pa.RecordBatch:
-            ids, start, length, content, total, sequence, offset = zip(*packed)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(ids, kind), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                 pa.array(content, pa.binary()), pa.array(total, pa.int64()), pa.array(sequence, pa.int64()),
-                 pa.array(offset, pa.int64())], names)
+            ids, start, length, content, total, group, sequence, offset = zip(*packed)
+            columns = [pa.array(ids, kind), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
+                       pa.array(content, pa.binary()), pa.array(total, pa.int64()), pa.array(sequence, pa.int64()),
+                       pa.array(offset, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns + ([pa.array(group, pa.string())] if apart else []), names)
 
         for whole in batches:
             kind = whole.schema.field(0).type
             for at in range(0, whole.num_rows, 256):
                 batch, packed = whole.slice(at, 256), []
-                for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                groups = batch.column(2).to_pylist() if apart else repeat(None)
+                for key, text, group in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), groups):
                     ids = token_ids(text or "", encoding, shared.value) + end
                     total = len(ids) // 4
                     for start, length in cut(total, capacity):
-                        packed += packer.add((key, start, length, ids[4 * start:4 * (start + length)], total))
+                        packed += packers[group].add((key, start, length, ids[4 * start:4 * (start + length)], total, group))
                 if packed:
                     yield rows(packed)
-        if packed := list(packer.finish()):
+        if packed := [piece for packer in packers.values() for piece in packer.finish()]:
             yield rows(packed)
 
     return docs.mapInArrow(run, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, "
-                                "sequence_id long, offset long")
+                                "sequence_id long, offset long" + (f", `{apart}` string" if apart else ""))

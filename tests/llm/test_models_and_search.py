@@ -220,6 +220,19 @@ def test_short_texts_stay_without_a_known_language(spark):
     assert {row.doc_id for row in corpus_pipeline.known_languages(spark, docs, FOLDER).collect()} == {1, 2}
 
 
+def test_sequences_hold_the_language_that_the_text_has(spark):
+    docs = spark.read.parquet(f"{FOLDER}/documents.parquet")
+    wrong = docs.where("lang = 'fr'").orderBy(F.length("text").desc()).first().doc_id
+    # A label made wrong for the test.
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") == wrong, "en").otherwise(F.col("lang")))
+    known = stored(corpus_pipeline.known_languages(spark, docs, FOLDER), "known")
+    assert known.where(F.col("doc_id") == wrong).first().lang == "fr"
+    packed = stored(corpus_pipeline.packed_sequences(spark, known, FOLDER), "packed")
+    assert packed.groupBy("sequence_id").agg(F.count_distinct("lang").alias("n")).where("n != 1").count() == 0
+    assert packed.select("doc_id", "lang").distinct().exceptAll(known.select("doc_id", "lang")).count() == 0
+    assert packed.select("lang").distinct().count() > 1
+
+
 def test_pipeline_keeps_clean_documents(spark):
     docs = spark.read.parquet(f"{FOLDER}/documents.parquet")
     kept = docs
