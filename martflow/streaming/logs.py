@@ -3,7 +3,7 @@
 One query reads the raw lines, tags each output row with ``output`` (``dirty``,
 ``start``, ``page`` or ``display``) and appends them to one topic partitioned
 by that tag, so a downstream job reads only its partition.  The repair keeps
-one flag per device in the state store: a device's first claim, in arrival
+the devices that have claimed in the state store: a device's first claim, in arrival
 order, keeps ``is_new = '1'``.  Only claiming lines pass through the stateful
 step; all others keep their flag and never touch the state.
 """
@@ -18,20 +18,21 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from martflow.operators import logs
 from martflow.session import ship_package
+from martflow.sources.parts import bucket_of
 
+DEVICE_BUCKETS = 4096  # whose claims are kept together, as a call for each device would take longer than its work
 SPLIT_OUTPUTS = ("dirty", "start", "page", "display")
 
 
 def _claim_rows(key, batches, state):
-    """Per device and micro-batch: only the device's first claim ever keeps '1'."""
+    """Per bucket of devices and micro-batch: only a device's first claim ever keeps '1'."""
     frame = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    claimed = state.exists and bool(state.get[0])
-    flags = ["0"] * len(frame)
-    if not claimed and len(frame):
-        flags[0] = "1"
-    state.update((True,))
-    frame["is_new"] = flags
-    yield frame
+    claimed = list(state.get[0]) if state.exists else []
+    first = ~frame["mid"].duplicated() & ~frame["mid"].isin(claimed)
+    if first.any():
+        state.update((claimed + frame.loc[first, "mid"].tolist(),))
+    frame["is_new"] = first.map({True: "1", False: "0"})
+    yield frame.drop(columns="bucket")
 
 
 def repair_in_arrival_order(clean: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def repair_in_arrival_order(clean: DataFrame) -> DataFrame:
     others = (clean.where(~F.coalesce(F.col("is_new_raw") == F.lit("1"), F.lit(False)))
                    .withColumn("is_new", F.col("is_new_raw")))
     out_schema = T.StructType(claims.schema.fields + [T.StructField("is_new", T.StringType())])
-    repaired = claims.groupBy("mid").applyInPandasWithState(
-        _claim_rows, out_schema, "claimed boolean", "append", GroupStateTimeout.NoTimeout)
+    repaired = claims.withColumn("bucket", bucket_of("mid", DEVICE_BUCKETS)).groupBy("bucket").applyInPandasWithState(
+        _claim_rows, out_schema, "claimed array<string>", "append", GroupStateTimeout.NoTimeout)
     return others.unionByName(repaired)
 
 

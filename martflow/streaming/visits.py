@@ -7,7 +7,8 @@
   the watermark passes ``entry + timeout``; then the entry bounces unless its
   very next page came within the timeout and was not itself an entry.  Other
   pages wait until the watermark passes them, as their entry may still arrive.
-  An event-time timer wakes the device when no new page arrives.
+  Devices wait in buckets; an event-time timer wakes a bucket when no new page
+  arrives.
 * Visitor statistics: sums by ten-second window.  A page that changes what was
   counted, as an earlier entry of the day or as the successor of an entry that had
   bounced, takes that measure back from its window.
@@ -26,15 +27,16 @@ from martflow.functions.timefmt import NO_DAY, day_part, ms_to_date, rowtime
 from martflow.operators import visits
 from martflow.operators.logs import is_entry
 from martflow.session import ship_package
-from martflow.sources.parts import PartTable, values
+from martflow.sources.parts import PartTable, bucket_of, values
 from martflow.streaming.sums import MOST_FOLDERS, add_sums, closed_windows
 
 HOUR_MS = 3_600_000
 VISIT_COLUMNS = "mid string, visit_date date, ts bigint, seq bigint, vc string, ch string, ar string, is_new string"
 SEEN_COLUMNS = ["seq", "mid", "ts", "last_page_id", *visits.VISITOR_KEYS]
 BOUNCE_COLUMNS = ["seq", "mid", "ts", "vc", "ch", "ar", "is_new"]
-_BUFFER = ["ts", "seq", "entry", "vc", "ch", "ar", "is_new"]
-_BUFFER_STATE = ("ts array<bigint>, seq array<bigint>, entry array<boolean>, vc array<string>, "
+DEVICE_BUCKETS = 1024  # whose pages wait together, as a call for each device would take longer than its work
+_BUFFER = ["mid", "ts", "seq", "entry", "vc", "ch", "ar", "is_new"]
+_BUFFER_STATE = ("mid array<string>, ts array<bigint>, seq array<bigint>, entry array<boolean>, vc array<string>, "
                  "ch array<string>, ar array<string>, is_new array<string>")
 
 
@@ -120,6 +122,7 @@ def read_unique_visits(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _bounce_processor(timeout_ms: int):
+    """Decides the pages of one bucket of devices, all devices at once."""
     def process(key, batches, state):
         frames = [b[_BUFFER] for b in batches]
         if state.exists:
@@ -130,26 +133,29 @@ def _bounce_processor(timeout_ms: int):
             if state.exists:
                 state.remove()
             return
-        buf = pd.concat(frames, ignore_index=True).sort_values(["ts", "seq"], kind="stable").reset_index(drop=True)
+        buf = pd.concat(frames, ignore_index=True)
+        device = pd.factorize(buf["mid"])[0]
+        order = np.lexsort((buf["seq"], buf["ts"], device))
+        buf, device = buf.iloc[order], device[order]
         watermark = state.getCurrentWatermarkMs()
         ts = buf["ts"].to_numpy(dtype="int64")
         entry = buf["entry"].to_numpy(dtype=bool)
         next_ts = np.append(ts[1:], -1)
-        has_next = np.arange(len(buf)) < len(buf) - 1
+        has_next = np.append(device[1:] == device[:-1], False)
         next_entry = np.append(entry[1:], False)
         decided = entry & (ts + timeout_ms <= watermark)
         bounced = decided & (~has_next | (next_ts - ts >= timeout_ms) | next_entry)
-        waiting = np.flatnonzero(entry & ~decided | (ts > watermark))
-        if len(waiting):
-            rest = buf.iloc[waiting[0]:]
+        waiting = entry & ~decided | (ts > watermark)
+        if waiting.any():
+            # Of each device, the first page that waits and all after it.
+            before = np.cumsum(waiting) - waiting
+            rest = buf[waiting | (before > before[np.searchsorted(device, device)])]
             state.update(tuple(rest[c].tolist() for c in _BUFFER))
-            state.setTimeoutTimestamp(int(ts[waiting[0]]) + timeout_ms)
+            state.setTimeoutTimestamp(int(ts[waiting].min()) + timeout_ms)
         elif state.exists:
             state.remove()
-        out = buf[bounced]
-        if len(out):
-            yield pd.DataFrame({"seq": out["seq"], "mid": key[0], "ts": out["ts"], "vc": out["vc"],
-                                "ch": out["ch"], "ar": out["ar"], "is_new": out["is_new"]})
+        if bounced.any():
+            yield buf.loc[bounced, BOUNCE_COLUMNS]
     return process
 
 
@@ -157,13 +163,13 @@ def bounce_stream(pages: DataFrame, timeout_ms: int = 10_000, delay: str = "2 se
     """Bounces from a page stream (one row per bounced entry)."""
     ship_package(pages.sparkSession)
     rows = (pages.select("seq", "mid", "ts", "vc", "ch", "ar", "is_new", is_entry().alias("entry"),
-                         rowtime(F.col("ts")).alias("rowtime"))
+                         rowtime(F.col("ts")).alias("rowtime"), bucket_of("mid", DEVICE_BUCKETS).alias("bucket"))
                  .withWatermark("rowtime", delay))
     schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("mid", T.StringType()),
                            T.StructField("ts", T.LongType()), T.StructField("vc", T.StringType()),
                            T.StructField("ch", T.StringType()), T.StructField("ar", T.StringType()),
                            T.StructField("is_new", T.StringType())])
-    return rows.groupBy("mid").applyInPandasWithState(
+    return rows.groupBy("bucket").applyInPandasWithState(
         _bounce_processor(timeout_ms), schema, _BUFFER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
