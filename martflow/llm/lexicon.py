@@ -180,10 +180,10 @@ def frequent_words(docs: DataFrame, text: str = "text", most: int = 50_000, long
 def merge_words(vocabulary: Vocabulary, words: Iterable[str], known: dict[str, bytes] | None = None) -> list[bytes]:
     """Ids of words outside the lexicon, by exact merges.
 
-    ``known`` remembers them without the signs around them, up to 300,000 at a time.
+    ``known`` remembers them without the signs around them, up to 100,000 at a time.
     """
     known = {} if known is None else known
-    if len(known) > 300_000:
+    if len(known) > 100_000:
         known.clear()
     pieces = [split_words(word) for word in words]
     new = list(set(chain.from_iterable(pieces)).difference(known))

@@ -156,7 +156,7 @@ class TextEncoder:
     """
 
     def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], special: dict[str, int],
-                 remembered: int = 700_000):
+                 remembered: int = 250_000):
         self._encode_new = encode_new
         self._special = {text: i.to_bytes(4, "little") for text, i in special.items()}
         self._cut_special = re.compile("(" + "|".join(map(re.escape, special)) + ")").split if special else None
