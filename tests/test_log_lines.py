@@ -5,6 +5,8 @@ import pytest
 
 from martflow.operators import logs
 from martflow.plans import queries
+from martflow.plans.streams import StreamRun
+from martflow.sources.topics import read_topic
 
 CLEAN = [
     '{"a":1}', ' {"ts":"5","page":{"during_time":"12"}} ', '{"ts":5,"page":{"during_time":12.9}}', '{"page":"home","ts":5}',
@@ -32,6 +34,29 @@ def test_numbers_may_be_quoted_or_have_fractions(parsed):
     assert rows[4].ts == 5 and rows[7].mid == "a] ,{ b"
 
 
+def test_filters_do_not_read_lines_again(parsed):
+    def reads(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+
+    assert reads(parsed.where("is_clean and is_new_raw = '1' and not is_launch")) == reads(parsed)
+
+
+def test_the_split_repairs_claims_however_they_are_written(spark, tmp_path):
+    # Lines made up for the test: one device claims to be new in every spelling that JSON has for it.
+    common = ['{"mid":"a","is_new":"1"}', '{"mid":"a", "is_new" : 1}', r'{"mid":"a","is\u005fnew":"1"}',
+              r'{"mid":"a","is_new":"\u0031"}', '{"mid":"a","is_new":"0"}', '{"mid":"a"}']
+    shown = '[{"item":"7","order":"2"},null]'
+    lines = [(i, '{"common":%s,"displays":%s,"ts":%d}' % (text, shown, i)) for i, text in enumerate(common)] + [(99, "null")]
+    spark.createDataFrame(lines, "seq long, line string").write.parquet(f"{tmp_path}/log_lines.parquet")
+    rows = read_topic(spark, StreamRun(spark, str(tmp_path), f"{tmp_path}/run").split_topic()).collect()
+    assert {row.seq: row.is_new for row in rows if row.output == "page"} == {
+        0: "1", 1: "0", 2: "0", 3: "0", 4: "0", 5: None}
+    assert [(row.seq, row.line) for row in rows if row.output == "dirty"] == [(99, "null")]
+    assert sorted((row.seq, row.pos, row.item, row.display_order) for row in rows if row.output == "display" and row.pos == 1) == [
+        (i, 1, "7", 2) for i in range(6)]
+    assert sum(row.output == "display" and row.pos == 2 and row.item is None for row in rows) == 6
+
+
 def test_a_changed_rule_is_used_at_once(spark, data_dir, tmp_path):
     for name in ("db_changes", "rule_changes"):
         duckdb.sql(f"COPY (FROM '{data_dir}/sf0.001/{name}.parquet') TO '{tmp_path}/{name}.parquet'")
