@@ -113,7 +113,7 @@ class StreamRun:
         inputs = {
             "pages": (lambda: self.topic(self.split_topic()), lambda split: products.measure_rows(
                 products.page_measures(read_output(split, "page"), read_output(split, "display")))),
-            "facts": (lambda: order_jobs.changes_once(self.stream("db_changes")), order_jobs.fact_sums),
+            "facts": (lambda: order_jobs.product_facts(self.stream("db_changes")), order_jobs.fact_sums),
             "orders": (self.order_wide_stream,
                        lambda wide: products.measure_rows(facts=products.fact_measures(order_wide=wide))),
             "payments": (lambda: self.topic(self.payment_wide_topic()),
@@ -121,7 +121,8 @@ class StreamRun:
         tables = []
         for name, (stream, measures) in inputs.items():
             p = self._once(f"product_sums_{name}", lambda p: start_sums(
-                stream(), measures, products.COUNTS + products.AMOUNTS, p["out"], p["checkpoint"], self.trigger))
+                stream(), measures, products.COUNTS + products.AMOUNTS, p["out"], p["checkpoint"], self.trigger,
+                reread=name == "facts"))
             tables.append(PartTable(self.spark, p["out"]))
         dims = self.dims()
         return products.enrich_product_stats(

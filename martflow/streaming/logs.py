@@ -35,29 +35,46 @@ def _claim_rows(key, batches, state):
     yield frame.drop(columns="bucket")
 
 
-def repair_in_arrival_order(clean: DataFrame) -> DataFrame:
-    """Stream form of the new-flag repair: adds ``is_new`` with claims ordered by ``seq``."""
-    claims = clean.where(F.col("is_new_raw") == F.lit("1"))
-    others = (clean.where(~F.coalesce(F.col("is_new_raw") == F.lit("1"), F.lit(False)))
-                   .withColumn("is_new", F.col("is_new_raw")))
+def repair_in_arrival_order(claims: DataFrame) -> DataFrame:
+    """Stream form of the new-flag repair for lines that claim a new device, ordered by ``seq``: adds ``is_new``."""
     out_schema = T.StructType(claims.schema.fields + [T.StructField("is_new", T.StringType())])
-    repaired = claims.withColumn("bucket", bucket_of("mid", DEVICE_BUCKETS)).groupBy("bucket").applyInPandasWithState(
+    return claims.withColumn("bucket", bucket_of("mid", DEVICE_BUCKETS)).groupBy("bucket").applyInPandasWithState(
         _claim_rows, out_schema, "claimed array<string>", "append", GroupStateTimeout.NoTimeout)
-    return others.unionByName(repaired)
+
+
+def _tagged(kept: DataFrame) -> DataFrame:
+    return kept.withColumn("output", F.when(F.col("is_launch"), F.lit("start")).otherwise(F.lit("page")))
 
 
 def split_stream(lines: DataFrame) -> DataFrame:
-    """All outputs of the log split as one tagged stream."""
+    """All outputs of the log split as one tagged stream.
+
+    A line is read once for itself and its impressions, and only those that may claim a new device are read again.
+    """
     ship_package(lines.sparkSession)
+    claiming = F.col("is_new_raw").eqNullSafe(F.lit("1"))
+    # Nothing but punctuation can stand between the flag and its value, unless the line has escapes.
+    may_claim = F.col("line").rlike(r"is_new\W*1|\\")
+    claims = logs.clean_logs(logs.parse_logs(lines.where(may_claim))).where(claiming).drop("displays", "source_type")
+
     parsed = logs.parse_logs(lines)
-    dirty = parsed.where(~F.col("is_clean")).select(F.lit("dirty").alias("output"), "seq", "line")
-    clean = logs.clean_logs(parsed)
-    impressions = (logs.display_impressions(logs.page_rows(clean))
-                   .withColumn("output", F.lit("display")))
-    repaired = repair_in_arrival_order(clean.drop("displays", "source_type"))
-    kept = repaired.withColumn("output", F.when(F.col("is_launch"), F.lit("start")).otherwise(F.lit("page")))
-    return (dirty.unionByName(kept, allowMissingColumns=True)
-                 .unionByName(impressions, allowMissingColumns=True))
+    clean = F.col("is_clean")
+    listed = parsed.schema["displays"].dataType
+    shown = F.coalesce(F.when(clean & ~F.col("is_launch"), F.col("displays")), F.array().cast(listed))
+    # Place 0 is the line itself, the others are its impressions.
+    rows = (parsed.withColumn("is_new", F.col("is_new_raw"))
+                  .select("*", F.posexplode(F.concat(F.array(F.lit(None).cast(listed.elementType)), shown)).alias("pos", "d")))
+    itself = F.col("pos") == 0
+    impression = logs.impression_fields(F.col("d"))
+    others = _tagged(rows.where(~(itself & claiming))).select(
+        F.when(~itself, F.lit("display")).when(~clean, F.lit("dirty")).otherwise(F.col("output")).alias("output"),
+        "seq", F.when(itself & ~clean, F.col("line")).alias("line"), "mid", "page_id", "ts",
+        F.when(~itself, F.col("pos")).alias("pos"),
+        *[F.when(itself, F.col(name)).otherwise(impression[name]).alias(name) for name in ("item", "item_type")],
+        *[F.when(~itself, value).alias(name) for name, value in impression.items() if name not in ("item", "item_type")],
+        *[F.when(itself & clean, F.col(name)).alias(name) for name in (
+            "uid", "is_new_raw", "is_new", "vc", "ch", "ar", "start", "is_launch", "last_page_id", "during_time")])
+    return others.unionByName(_tagged(repair_in_arrival_order(claims)), allowMissingColumns=True)
 
 
 def read_output(split: DataFrame, output: str) -> DataFrame:

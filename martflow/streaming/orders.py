@@ -17,7 +17,7 @@ from martflow.functions.json import typed_image
 from martflow.functions.timefmt import rowtime
 from martflow.operators import orders, products, provinces
 from martflow.operators.catalog import fields
-from martflow.operators.cdc import of_table
+from martflow.operators.cdc import of_table, topic_part
 from martflow.sources.topics import batch_folder, path_exists, write_batch
 
 # Orders may be recorded hours after their create_time; rows wait this long for their counterpart.
@@ -77,9 +77,16 @@ def changes_once(db_changes: DataFrame, delay: str = "1 minute") -> DataFrame:
                       .dropDuplicatesWithinWatermark(["seq"]).drop("_recorded"))
 
 
+PRODUCT_FACTS = ("favor_info", "cart_info", "order_refund_info", "comment_info")
+
+
+def product_facts(db_changes: DataFrame) -> DataFrame:
+    """New favourites, cart adds, refunds and comments of the change stream, each record once."""
+    return changes_once(db_changes.where(topic_part(3).isin(*PRODUCT_FACTS) & F.col("op").isin("c", "r")).drop("before"))
+
+
 def fact_sums(db_changes: DataFrame) -> DataFrame:
     """Product measures of the favourites, cart adds, refunds and comments in a batch of changes."""
-    rows = {table: orders.fact_rows(db_changes, table)
-            for table in ("favor_info", "cart_info", "order_refund_info", "comment_info")}
+    rows = {table: orders.fact_rows(db_changes, table) for table in PRODUCT_FACTS}
     return products.measure_rows(facts=products.fact_measures(
         rows["favor_info"], rows["cart_info"], refunds=rows["order_refund_info"], comments=rows["comment_info"]))

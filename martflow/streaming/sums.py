@@ -38,12 +38,23 @@ def add_sums(table: PartTable, number: int, measures: DataFrame, sums: Sequence[
 
 
 def start_sums(stream: DataFrame, measures: Callable[[DataFrame], DataFrame], sums: Sequence[str], table_dir: str,
-               checkpoint: str, trigger: dict):
-    """Sum what ``measures`` makes of each micro-batch; its rows hold the event time ``ts`` in ms."""
+               checkpoint: str, trigger: dict, reread: bool = False):
+    """Sum what ``measures`` makes of each micro-batch; its rows hold the event time ``ts`` in ms.
+
+    With ``reread`` a batch is kept while it is summed, for measures that read it several times.
+    """
     spark = stream.sparkSession
     table = PartTable(spark, table_dir, measures(spark.createDataFrame([], stream.schema)).schema)
-    return (stream.writeStream.foreachBatch(lambda batch, number: add_sums(table, number, measures(batch), sums))
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+    def add(batch: DataFrame, number: int) -> None:
+        batch = batch.persist() if reread else batch
+        try:
+            add_sums(table, number, measures(batch), sums)
+        finally:
+            if reread:
+                batch.unpersist()
+
+    return stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def closed_windows(tables: Iterable[PartTable], delay_ms: int) -> DataFrame:
