@@ -53,8 +53,9 @@ def split_stream(lines: DataFrame) -> DataFrame:
     """
     ship_package(lines.sparkSession)
     claiming = F.col("is_new_raw").eqNullSafe(F.lit("1"))
-    # Nothing but punctuation can stand between the flag and its value, unless the line has escapes.
-    may_claim = F.col("line").rlike(r"is_new\W*1|\\")
+    # A line that names the flag only to deny it can't claim, unless it has escapes.
+    denied = F.replace("line", F.lit('"is_new":"0"'), F.lit(""))
+    may_claim = denied.contains("is_new") | F.col("line").contains("\\")
     claims = logs.clean_logs(logs.parse_logs(lines.where(may_claim))).where(claiming).drop("displays", "source_type")
 
     parsed = logs.parse_logs(lines)
